@@ -45,6 +45,7 @@ FACT_FIELDS = {
     "anchors": [T.StructField("anchors", T.ArrayType(ANCHOR))],
     "toc": [T.StructField("has_toc", T.BooleanType())],
     "prune": [T.StructField("n_drop", T.IntegerType()), T.StructField("n_drop_parent", T.IntegerType())],
+    "retitled": [T.StructField("section_html", T.StringType())],
 }
 
 CLEAN_FIELDS = [
@@ -209,7 +210,8 @@ def page_facts(pages: DataFrame, parts: Sequence[str], rules: Sequence[Rule] = (
         raise ValueError(f"unknown page facts: {sorted(unknown)}")
     fields = [f for p in parts for f in FACT_FIELDS[p]]
     rules = [tuple(r) for r in rules]
-    inputs = [*keep, "html"] + [c for c in ("lang", "project") if c in pages.columns and c not in keep]
+    wanted = ("lang", "project", "name") if "retitled" in parts else ("lang", "project")
+    inputs = [*keep, "html"] + [c for c in wanted if c in pages.columns and c not in keep]
     passthrough = list(keep)
     headings = dict(LANGUAGE_HEADINGS)
 
@@ -247,6 +249,8 @@ def page_facts(pages: DataFrame, parts: Sequence[str], rules: Sequence[Rule] = (
             drops, parents = rules_for(rules, project, lang, mode)
             d, dp = pruned_elements(doc, drops, parents, range(len(doc)))
             out["n_drop"], out["n_drop_parent"] = len(d), len(dp)
+        if "retitled" in parts:
+            out["section_html"] = retitled_section(doc, r.get("name"), headings.get(lang))
         return out
 
     def run(batches):
@@ -256,6 +260,22 @@ def page_facts(pages: DataFrame, parts: Sequence[str], rules: Sequence[Rule] = (
     return pages.select(*inputs).mapInArrow(run, out_schema)
 
 
+def retitled_section(doc: Document, name: str | None, heading: str | None) -> str | None:
+    """The language section with its heading replaced by one that shows the headword.
+
+    The new heading keeps only the id; its other attributes and content are dropped.
+    """
+    if heading is None or name is None:
+        return None
+    root = doc.language_section(heading)
+    if root < 0:
+        return None
+    h2 = next(j for j in doc.descendants(root)
+              if doc.parent[j] == root and doc.tag[j] == "h2" and doc.attrs[j].get("id") == heading)
+    edits = {doc.start[h2]: (doc.end[h2], f'<h2 id="{heading}">{escape_text(name)}</h2>')}
+    return splice(doc.html, doc.start[root], doc.end[root], [], edits)
+
+
 def clean_page(html: str, name: str, lang: str, project: str, rules: Sequence[Rule], mode: str,
                with_content: bool = True) -> dict:
     """Clean one page for its profile. Status is 'ok', 'failed' or 'no_section'."""

@@ -27,7 +27,9 @@ RUNTIME_CONF = {
 
 def build_session(master: str = "local[*]", app: str = "lexispark", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.driver.memory", conf.pop("spark.driver.memory", "16g")))
     for key, value in {**RUNTIME_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
