@@ -54,3 +54,15 @@ def format_entry(name: Column | str, content: Column | str, prefix: Column | str
 
 
 ENTRY_SEPARATOR = "\n</>\n"
+
+
+# -- DuckDB statements of the same results, used as test oracles ------------------------------
+def ws_sql() -> str:
+    """DuckDB expression of the Python white-space characters."""
+    return " || ".join(f"chr({ord(c)})" for c in PY_WHITESPACE)
+
+
+def fold_sql(col: str) -> str:
+    """DuckDB expression folding the lines of ``col`` like ``fold_lines``."""
+    return (f"array_to_string(list_filter(list_transform(string_split({col}, chr(10)), "
+            f"lambda x: trim(x, {ws_sql()})), lambda x: x <> ''), ' ')")

@@ -57,3 +57,38 @@ def bin_balance(binned: DataFrame) -> DataFrame:
             .select("archive", "n_bins", "n_used", "max_records", "min_records",
                     (F.col("max_records") / (F.col("_total") / F.col("n_bins"))).alias("skew"),
                     "top_identifier", "top_records"))
+
+
+# -- DuckDB statements of the same results, used as test oracles ------------------------------
+def _binned_cte() -> str:
+    from lexispark.operators.records import RECORDS_CTE
+    return RECORDS_CTE + """,
+nb AS (SELECT a.archive, 3 * greatest(coalesce(m.n, 0), 1) AS n_bins
+       FROM (SELECT DISTINCT archive FROM records) AS a
+       LEFT JOIN (SELECT archive, count(DISTINCT member) AS n FROM archive_members
+                  WHERE contains(member, '.ndjson') GROUP BY 1) AS m USING (archive)),
+binned AS (SELECT r.*, CAST(n_bins AS INTEGER) AS n_bins,
+                  CAST(((identifier % n_bins) + n_bins) % n_bins AS INTEGER) AS bin
+           FROM records AS r JOIN nb USING (archive))"""
+
+
+BINNED_CTE = _binned_cte()
+
+ASSIGN_BINS_SQL = f"WITH {BINNED_CTE} SELECT archive, shard, line_no, identifier, n_bins, bin FROM binned"
+
+WRITE_STAGED_BINS_SQL = f"""
+WITH {BINNED_CTE}
+SELECT archive, bin, count(*) AS n_records, count(DISTINCT identifier) AS n_identifiers
+FROM binned GROUP BY 1, 2"""
+
+BIN_BALANCE_SQL = f"""
+WITH {BINNED_CTE},
+per_bin AS (SELECT archive, bin, any_value(n_bins) AS n_bins, count(*) AS n FROM binned GROUP BY 1, 2),
+per_id AS (SELECT archive, identifier, count(*) AS n FROM binned GROUP BY 1, 2),
+top AS (SELECT archive, (list(identifier ORDER BY n DESC, identifier))[1] AS top_identifier,
+               max(n) AS top_records FROM per_id GROUP BY 1)
+SELECT p.archive, CAST(any_value(p.n_bins) AS INTEGER) AS n_bins, CAST(count(*) AS INTEGER) AS n_used,
+       max(p.n) AS max_records, min(p.n) AS min_records,
+       max(p.n) / (sum(p.n) / any_value(p.n_bins)) AS skew,
+       any_value(t.top_identifier) AS top_identifier, any_value(t.top_records) AS top_records
+FROM per_bin AS p JOIN top AS t USING (archive) GROUP BY p.archive"""

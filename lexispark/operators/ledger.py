@@ -91,3 +91,70 @@ def sample_shards(lines: DataFrame, members: DataFrame, n_shards: int = 2, n_lin
     return (lines.where(F.col("line_no") < n_lines)
             .join(F.broadcast(first), ["archive", "shard"], "left_semi")
             .select("archive", "shard", "line_no", "raw"))
+
+
+# -- DuckDB statements of the same results, used as test oracles ------------------------------
+LIST_SHARDS_SQL = """
+SELECT archive, member AS shard, ordinal, size_bytes,
+       ordinal = min(ordinal) OVER (PARTITION BY archive, member) AS first
+FROM archive_members WHERE contains(member, '.ndjson')"""
+
+_SHARDS_CTE = """
+shards AS (SELECT archive, member AS shard, min(ordinal) AS ordinal,
+                  arg_min(size_bytes, ordinal) AS size_bytes
+           FROM archive_members WHERE contains(member, '.ndjson') GROUP BY 1, 2),
+finished AS (SELECT DISTINCT archive, shard FROM ingest_ledger WHERE done)"""
+
+PENDING_SHARDS_SQL = f"""
+WITH {_SHARDS_CTE}
+SELECT archive, shard, ordinal, size_bytes,
+       CAST(row_number() OVER (PARTITION BY archive ORDER BY ordinal, shard) AS INTEGER) AS rank
+FROM shards ANTI JOIN finished USING (archive, shard)"""
+
+INGEST_PROGRESS_SQL = f"""
+WITH {_SHARDS_CTE},
+per_shard AS (SELECT archive, shard, bool_or(done) AS d, sum(run_time) AS t
+              FROM ingest_ledger GROUP BY 1, 2),
+joined AS (SELECT s.archive, coalesce(p.d, false) AS d, p.t FROM shards AS s
+           LEFT JOIN per_shard AS p USING (archive, shard))
+SELECT archive, count(*) FILTER (WHERE d) AS n_done, count(*) FILTER (WHERE NOT d) AS n_left,
+       coalesce(sum(t), 0.0) AS run_time, count(*) FILTER (WHERE NOT d) = 0 AS complete
+FROM joined GROUP BY 1"""
+
+LEDGER_STATE_SQL = """
+SELECT archive, shard, bool_or(done) AS done, count(*) AS attempts, max(batch_id) AS last_batch,
+       (list(run_time ORDER BY done DESC, batch_id DESC, run_time DESC NULLS LAST))[1] AS run_time
+FROM ingest_ledger GROUP BY 1, 2"""
+
+CHECK_DUMP_MANIFEST_SQL = """
+WITH listed AS (SELECT DISTINCT archive, member AS shard FROM archive_members),
+stored AS (SELECT archive, shard, count(*) AS n FROM dump_lines GROUP BY 1, 2)
+SELECT archive, shard, 'unlisted' AS kind, n FROM stored ANTI JOIN listed USING (archive, shard)
+UNION ALL
+SELECT archive, shard, 'empty', CAST(0 AS BIGINT) FROM listed
+WHERE contains(shard, '.ndjson') AND NOT EXISTS (
+  SELECT 1 FROM stored AS s WHERE s.archive = listed.archive AND s.shard = listed.shard)
+UNION ALL
+SELECT archive, member, 'repeated', count(*) FROM archive_members GROUP BY 1, 2 HAVING count(*) > 1
+UNION ALL
+SELECT archive, shard, 'ledger_unknown', count(*) FROM ingest_ledger
+ANTI JOIN listed USING (archive, shard) GROUP BY 1, 2"""
+
+SAMPLE_SHARDS_SQL = f"""
+WITH {_SHARDS_CTE},
+picked AS (SELECT archive, shard FROM (
+  SELECT *, row_number() OVER (PARTITION BY archive ORDER BY ordinal, shard) AS r FROM shards) AS s
+  WHERE r <= 2)
+SELECT archive, shard, line_no, raw FROM dump_lines SEMI JOIN picked USING (archive, shard)
+WHERE line_no < 1000"""
+
+
+def _ingest_pending_sql() -> str:
+    from lexispark.operators.records import RECORDS_CTE
+    return f"""
+WITH {RECORDS_CTE}, {_SHARDS_CTE.strip()},
+pending AS (SELECT archive, shard FROM shards ANTI JOIN finished USING (archive, shard))
+SELECT r.* FROM records AS r SEMI JOIN pending USING (archive, shard)"""
+
+
+INGEST_PENDING_RECORDS_SQL = _ingest_pending_sql()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexispark.functions.text import strip_ws
+from lexispark.functions.text import strip_ws, ws_sql
 from lexispark.operators.skew import salted_join
 
 
@@ -114,3 +114,51 @@ def approx_frequent_words(requests: DataFrame, counters: int = 4000, share: floa
     merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("est_count"))
     return (merged.where(F.col("est_count") >= F.lit(total * share))
             .select("word", F.col("est_count").cast("bigint").alias("est_count")))
+
+
+# -- DuckDB statements of the same results, used as test oracles ------------------------------
+_WS = ws_sql()
+
+
+def _lookup_cte() -> str:
+    from lexispark.operators.revisions import LATEST_CTE
+    return f"""{LATEST_CTE},
+entries AS (SELECT lang, name, identifier FROM latest WHERE project = 'wiktionary'),
+req AS (SELECT request_id, requested_at, CAST(timezone('UTC', requested_at) AS DATE) AS day,
+               lower(trim(lang, {_WS})) AS lang, word FROM lookup_requests),
+hits AS (SELECT req.*, EXISTS (SELECT 1 FROM entries AS e WHERE e.lang = req.lang AND e.name = req.word)
+                AS hit FROM req)"""
+
+
+LOOKUP_CTE = _lookup_cte()
+
+DICTIONARY_LOOKUP_SQL = f"""
+WITH {LOOKUP_CTE}
+SELECT request_id, e.identifier, e.name FROM req
+LEFT JOIN entries AS e ON req.lang = e.lang AND req.word = e.name"""
+
+LOOKUP_HIT_RATE_DAILY_SQL = f"""
+WITH {LOOKUP_CTE}
+SELECT day, lang, count(*) AS n_requests, count(word) AS n_words, count(*) FILTER (WHERE hit) AS n_hits,
+       count(*) FILTER (WHERE hit) / count(*) AS hit_rate
+FROM hits GROUP BY 1, 2"""
+
+TRENDING_LOOKUPS_SQL = f"""
+WITH req AS (SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day,
+                    lower(trim(lang, {_WS})) AS lang, word FROM lookup_requests WHERE word IS NOT NULL),
+counts AS (SELECT day, lang, word, count(*) AS n_requests FROM req GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day, lang ORDER BY n_requests DESC, word) AS r
+           FROM counts)
+SELECT day, lang, CAST(r AS INTEGER) AS rank, word, n_requests FROM ranked WHERE r <= 10"""
+
+MISSED_LOOKUPS_TOP_SQL = f"""
+WITH {LOOKUP_CTE},
+counts AS (SELECT lang, word, count(*) AS n_requests FROM hits WHERE NOT hit AND word IS NOT NULL
+           GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (ORDER BY n_requests DESC, lang, word) AS r FROM counts)
+SELECT CAST(r AS INTEGER) AS rank, lang, word, n_requests FROM ranked WHERE r <= 100"""
+
+LOOKUP_COUNTS_HOURLY_SQL = f"""
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', requested_at))) AS hour,
+       lower(trim(lang, {_WS})) AS lang, count(*) AS n_requests, count(DISTINCT word) AS n_words
+FROM lookup_requests GROUP BY 1, 2"""

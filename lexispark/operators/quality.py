@@ -65,3 +65,38 @@ def section_languages(facts: DataFrame) -> DataFrame:
     """Per dictionary archive and language, the entries carrying that language's section."""
     return (facts.select("archive", "identifier", F.explode("languages").alias("language"))
             .groupBy("archive", "language").agg(F.count(F.lit(1)).alias("n_entries")))
+
+
+# -- DuckDB statements of the same results, used as test oracles ------------------------------
+# Lines that are empty or only Python white space.
+_BLANK = ("regexp_full_match(raw, '[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}"
+          "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]*')")
+
+
+def _shard_quality_sql() -> str:
+    from lexispark.operators.records import DECODED_LINES_CTE
+    return f"""
+WITH {DECODED_LINES_CTE}
+SELECT archive, shard, count(*) AS n_lines, count(*) FILTER (WHERE valid) AS n_valid,
+       count(*) FILTER (WHERE NOT valid) AS n_quarantined, count(*) FILTER (WHERE {_BLANK}) AS n_blank,
+       count(DISTINCT CASE WHEN valid THEN identifier END) AS n_identifiers
+FROM decoded GROUP BY 1, 2"""
+
+
+SHARD_QUALITY_REPORT_SQL = _shard_quality_sql()
+
+REPLAYED_LINES_SQL = f"""
+SELECT archive, sha256(raw) AS digest, count(*) AS n_copies, count(DISTINCT shard) AS n_shards
+FROM dump_lines WHERE NOT {_BLANK} GROUP BY archive, raw HAVING count(*) > 1"""
+
+
+def _collisions_sql() -> str:
+    from lexispark.operators.revisions import LATEST_CTE
+    return f"""
+WITH {LATEST_CTE}
+SELECT archive, name, count(DISTINCT identifier) AS n_identifiers,
+       list_sort(list(DISTINCT identifier)) AS identifiers
+FROM latest GROUP BY 1, 2 HAVING count(DISTINCT identifier) >= 2"""
+
+
+HEADWORD_COLLISIONS_SQL = _collisions_sql()

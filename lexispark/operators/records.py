@@ -73,3 +73,55 @@ def quarantine_records(lines: DataFrame) -> DataFrame:
 def write_quarantine(failed: DataFrame, path: str, mode: str = "append") -> None:
     """Write quarantined lines as a table partitioned by shard."""
     failed.write.mode(mode).partitionBy("shard").parquet(path)
+
+
+# -- DuckDB statements of the same results, used as test oracles ------------------------------
+_DATE_PATTERN = (r"[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?"
+                 r"(Z|[+-][0-9]{2}:[0-9]{2})")
+
+# One row per dump line with its decoded fields and whether it is a valid record.
+DECODED_LINES_CTE = f"""
+decoded AS (
+  SELECT archive, shard, line_no, raw,
+         TRY_CAST(j->>'$.identifier' AS BIGINT) AS identifier,
+         j->>'$.name' AS name,
+         TRY_CAST(j->>'$.date_modified' AS TIMESTAMPTZ) AS modified_at,
+         j->>'$.article_body.html' AS html,
+         regexp_extract(archive, '^(.*?)wik', 1) AS lang,
+         CASE WHEN contains(archive, 'wiktionary') THEN 'wiktionary' ELSE 'wiki' END AS project,
+         coalesce(json_type(j) = 'OBJECT'
+                  AND json_type(j, '$.identifier') IN ('BIGINT', 'UBIGINT')
+                  AND TRY_CAST(j->>'$.identifier' AS BIGINT) IS NOT NULL
+                  AND json_type(j, '$.name') = 'VARCHAR'
+                  AND json_type(j, '$.date_modified') = 'VARCHAR'
+                  AND json_type(j, '$.article_body.html') = 'VARCHAR'
+                  AND regexp_full_match(j->>'$.date_modified', '{_DATE_PATTERN}')
+                  AND TRY_CAST(j->>'$.date_modified' AS TIMESTAMPTZ) IS NOT NULL, false) AS valid
+  FROM (SELECT *, CASE WHEN json_valid(raw) THEN raw END AS j FROM dump_lines) AS l)"""
+
+RECORDS_CTE = DECODED_LINES_CTE + """,
+records AS (
+  SELECT archive, shard, line_no, identifier, name, modified_at, html, lang, project
+  FROM decoded WHERE valid)"""
+
+PARSE_ARTICLES_SQL = f"WITH {RECORDS_CTE} SELECT * FROM records"
+
+READ_DUMP_SQL = """
+SELECT archive, shard, line_no, raw, CAST(length(raw) AS BIGINT) AS n_chars
+FROM dump_lines WHERE contains(shard, '.ndjson')"""
+
+PARSE_MODIFIED_TIMES_SQL = f"""
+SELECT j->>'$.date_modified' AS date_text,
+       CASE WHEN regexp_full_match(j->>'$.date_modified', '{_DATE_PATTERN}')
+            THEN TRY_CAST(j->>'$.date_modified' AS TIMESTAMPTZ) END AS modified_at,
+       count(*) AS n_lines
+FROM (SELECT CASE WHEN json_valid(raw) THEN raw END AS j FROM dump_lines) AS l
+WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.date_modified') = 'VARCHAR'
+GROUP BY 1, 2"""
+
+# Full Unicode lower case maps U+0130 to 'i' plus U+0307; DuckDB's lower() gives 'i'.
+FILTER_HEADWORDS_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT archive, shard, line_no, identifier, name FROM records
+WHERE project = 'wiktionary'
+  AND regexp_full_match(lower(replace(name, chr(304), 'i' || chr(775))), '[a-zùûüÿàâæçéèêëïîôœ''_ -]*')"""

@@ -135,3 +135,83 @@ def merge_revisions(existing: DataFrame, batch: DataFrame, key: Sequence[str] =
 def write_entries(entries: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write an entry table as ZSTD-compressed Parquet."""
     entries.write.mode(mode).option("compression", "zstd").parquet(path)
+
+
+# -- DuckDB statements of the same results, used as test oracles ------------------------------
+def newest_cte(name: str, source: str) -> str:
+    """CTE ``name``: the preferred row per (archive, identifier) of CTE ``source``."""
+    return f"""
+{name} AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY archive, identifier
+                                 ORDER BY modified_at DESC, name, html) AS rn
+    FROM {source}) AS t WHERE rn = 1)"""
+
+
+def _latest_cte() -> str:
+    from lexispark.operators.records import RECORDS_CTE
+    return RECORDS_CTE + "," + newest_cte("best", "records") + """,
+nrev AS (
+  SELECT archive, identifier, count(*) AS n_revisions
+  FROM (SELECT DISTINCT archive, identifier, modified_at, name, html FROM records) AS d
+  GROUP BY ALL),
+latest AS (
+  SELECT b.archive, b.identifier, b.name, b.modified_at, b.html, b.lang, b.project, n.n_revisions
+  FROM best AS b JOIN nrev AS n USING (archive, identifier))"""
+
+
+LATEST_CTE = _latest_cte()
+
+LATEST_REVISIONS_SQL = f"WITH {LATEST_CTE} SELECT * FROM latest"
+
+STREAM_LATEST_REVISIONS_SQL = (f"WITH {LATEST_CTE} SELECT archive, identifier, name, modified_at, html, "
+                               "lang, project FROM latest")
+
+REVISION_HISTORY_SQL = f"""
+WITH {LATEST_CTE},
+copies AS (SELECT archive, identifier, modified_at, name, html, count(*) AS n_copies
+           FROM records GROUP BY ALL),
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY archive, identifier, modified_at
+                                                     ORDER BY name, html) AS rn FROM copies) AS c
+         WHERE rn = 1),
+spans AS (SELECT archive, identifier, modified_at AS valid_from,
+                 lead(modified_at) OVER (PARTITION BY archive, identifier ORDER BY modified_at) AS valid_to,
+                 name, n_copies FROM kept)
+SELECT archive, identifier, valid_from, valid_to, name, valid_to IS NULL AS is_current, n_copies FROM spans"""
+
+LATEST_AS_OF_SQL = f"""
+WITH {LATEST_CTE},
+early AS (SELECT * FROM records WHERE modified_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00'),
+{newest_cte("newest_early", "early").strip()}
+SELECT archive, identifier, name, modified_at FROM newest_early"""
+
+CHANGED_ENTRIES_SINCE_SQL = f"""
+WITH {LATEST_CTE}
+SELECT archive, identifier, name, modified_at,
+       CASE WHEN EXISTS (SELECT 1 FROM records AS r WHERE r.archive = l.archive
+                         AND r.identifier = l.identifier
+                         AND r.modified_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00')
+            THEN 'updated' ELSE 'new' END AS change
+FROM latest AS l WHERE modified_at > TIMESTAMPTZ '2024-07-01 00:00:00+00'"""
+
+MERGE_NEW_REVISIONS_SQL = f"""
+WITH {LATEST_CTE},
+done AS (SELECT DISTINCT archive, shard FROM ingest_ledger WHERE done),
+old_records AS (SELECT r.* FROM records AS r SEMI JOIN done USING (archive, shard)),
+new_records AS (SELECT r.* FROM records AS r ANTI JOIN done USING (archive, shard)),
+{newest_cte("e", "old_records").strip()},
+{newest_cte("n", "new_records").strip()},
+pairs AS (
+  SELECT coalesce(e.archive, n.archive) AS archive, coalesce(e.identifier, n.identifier) AS identifier,
+         e.name AS e_name, e.modified_at AS e_ts, e.html AS e_html,
+         n.name AS n_name, n.modified_at AS n_ts, n.html AS n_html,
+         e.archive IS NULL OR (n.archive IS NOT NULL AND (n.modified_at > e.modified_at
+           OR (n.modified_at = e.modified_at AND n.name < e.name)
+           OR (n.modified_at = e.modified_at AND n.name = e.name AND n.html < e.html))) AS take_new
+  FROM e FULL OUTER JOIN n ON e.archive = n.archive AND e.identifier = n.identifier)
+SELECT archive, identifier,
+       CASE WHEN take_new THEN n_name ELSE e_name END AS name,
+       CASE WHEN take_new THEN n_ts ELSE e_ts END AS modified_at,
+       CASE WHEN take_new THEN n_html ELSE e_html END AS html,
+       CASE WHEN take_new THEN 'new' ELSE 'existing' END AS source
+FROM pairs"""

@@ -46,3 +46,15 @@ def supported_rules(rules: DataFrame) -> list[tuple]:
     if n > MAX_RULES:
         raise ValueError(f"{n} pruning rules exceed the bound of {MAX_RULES}")
     return [tuple(r) for r in usable.orderBy(*RULE_FIELDS).collect()]
+
+
+# -- DuckDB statement of the same result, used as a test oracle ------------------------------
+SELECT_PROFILE_RULES_SQL = """
+SELECT rule_id, action, tag, attr, op, value,
+       coalesce(action IN ('drop', 'drop_parent')
+                AND ((attr IS NULL AND op IS NULL AND value IS NULL AND tag IS NOT NULL)
+                     OR (op IN ('contains', 'equals') AND attr IS NOT NULL AND value IS NOT NULL)),
+                false) AS supported
+FROM prune_rules
+WHERE (project IS NULL OR project = 'wiktionary') AND (lang IS NULL OR lang = 'en')
+  AND (mode IS NULL OR mode = 'greedy')"""

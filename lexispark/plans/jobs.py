@@ -16,6 +16,7 @@ from lexispark import session as sess
 from lexispark import tables as tb
 from lexispark.functions.headwords import good_headword
 from lexispark.functions.text import fold_lines as fold_lines_col
+from lexispark.functions.text import fold_sql
 from lexispark.functions.text import format_entry as format_entry_col
 from lexispark.functions.times import parse_instant
 from lexispark.functions.urls import full_image_url as full_image_url_col
@@ -351,6 +352,15 @@ def fold_lines(spark: SparkSession, root: str) -> DataFrame:
     return Build(spark, root).latest.select(*KEY, fold_lines_col("html").alias("folded"))
 
 
+FOLD_LINES_SQL = f"WITH {rv.LATEST_CTE} SELECT archive, identifier, {fold_sql('html')} AS folded FROM latest"
+
+_HEADER_SQL = ("'<link href=\"' || lang || project || '.css\" rel=\"stylesheet\" type=\"text/css\"/> "
+               "<script src=\"' || lang || project || '.js\" type=\"text/javascript\"></script>'")
+
+FORMAT_ENTRY_SQL = (f"WITH {rv.LATEST_CTE} SELECT archive, identifier, name || chr(10) || {_HEADER_SQL} "
+                    f"|| chr(10) || {fold_sql('html')} || chr(10) || '</>' AS entry FROM latest")
+
+
 def _prefix():
     return F.concat(F.col("lang"), F.col("project"))
 
