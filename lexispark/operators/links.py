@@ -48,48 +48,52 @@ def link_graph(nodes: DataFrame, links: DataFrame, salts: int = 16) -> DataFrame
 
 
 def link_rank(spark, nodes: DataFrame, links: DataFrame, damping: float = 0.85,
-              tol: float = 1e-9, max_iter: int = 200) -> DataFrame:
+              tol: float = 1e-9, max_iter: int = 200, checkpoint_every: int = 10) -> DataFrame:
     """PageRank of every entry in its archive's cross-reference graph.
 
     Uniform teleport over the archive's N entries; entries without out-links spread their
     score evenly over all N. Iterates until the largest per-archive L1 change is below
-    ``tol``. Every iteration's scores are checkpointed reliably in the session's checkpoint
-    folder, which keeps the plan from growing with the iteration count.
+    ``tol``. Each iteration reads the previous scores once; the per-archive dangling mass
+    (one number per archive) is brought back with the convergence check and folded in as a
+    literal, so the plan grows linearly and a reliable checkpoint every ``checkpoint_every``
+    iterations (in the session's checkpoint folder) keeps it short.
     """
     from lexispark.session import checkpoint_root
 
     checkpoint_root(spark)
     v = nodes.select("archive", "identifier").distinct()
-    edges = link_graph(nodes, links).persist()
+    edges = link_graph(nodes, links).checkpoint()
     sizes = broadcast_if_small(v.groupBy("archive").agg(F.count(F.lit(1)).cast("double").alias("n")))
     out_deg = edges.groupBy("archive", "src").agg(F.count(F.lit(1)).cast("double").alias("out_deg"))
     base = (v.join(sizes, "archive")
             .join(out_deg.withColumnRenamed("src", "identifier"), ["archive", "identifier"], "left")
-            .persist())
-    ranks = base.select("archive", "identifier", (F.lit(1.0) / F.col("n")).alias("score"))
-    ranks = ranks.checkpoint()
-    for _ in range(max_iter):
-        state = base.join(ranks, ["archive", "identifier"])
-        # One row per archive, like ``sizes``; adaptive execution broadcasts it.
-        dangling = (state.where(F.col("out_deg").isNull())
-                    .groupBy("archive").agg(F.sum("score").alias("dangling")))
-        contrib = (edges.join(state.select("archive", F.col("identifier").alias("src"),
-                                           (F.col("score") / F.col("out_deg")).alias("share")),
-                              ["archive", "src"])
-                   .groupBy("archive", "dst").agg(F.sum("share").alias("inflow"))
-                   .withColumnRenamed("dst", "identifier"))
-        new = (base.join(contrib, ["archive", "identifier"], "left")
-               .join(dangling, "archive", "left")
-               .select("archive", "identifier",
+            .checkpoint())
+    ranks = base.select("archive", "identifier", "n", "out_deg", (F.lit(1.0) / F.col("n")).alias("score"))
+    dangling = {r[0]: r[1] for r in ranks.where(F.col("out_deg").isNull())
+                .groupBy("archive").agg(F.sum("score")).collect()}
+    for it in range(1, max_iter + 1):
+        shares = (ranks.where(F.col("out_deg").isNotNull())
+                  .select("archive", F.col("identifier").alias("src"), (F.col("score") / F.col("out_deg")).alias("share"))
+                  .join(edges, ["archive", "src"])
+                  .groupBy("archive", F.col("dst").alias("identifier")).agg(F.sum("share").alias("inflow")))
+        # One row per archive, made on the driver: a local relation whose values stay out of
+        # the generated code, so every iteration reuses the compiled plan.
+        lost = spark.createDataFrame([(k, float(d)) for k, d in dangling.items()], "archive string, lost double")
+        new = (ranks.select("archive", "identifier", "n", "out_deg", F.col("score").alias("old"))
+               .join(shares, ["archive", "identifier"], "left")
+               .join(F.broadcast(lost), "archive", "left")
+               .select("archive", "identifier", "n", "out_deg", "old",
                        ((1.0 - damping) / F.col("n")
                         + damping * (F.coalesce(F.col("inflow"), F.lit(0.0))
-                                     + F.coalesce(F.col("dangling"), F.lit(0.0)) / F.col("n"))).alias("score")))
-        new = new.checkpoint()
-        delta = (new.join(ranks.withColumnRenamed("score", "old"), ["archive", "identifier"])
-                 .groupBy("archive").agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("d"))
-                 .agg(F.max("d")).first()[0])
-        ranks = new
-        if delta is None or delta < tol:
+                                     + F.coalesce(F.col("lost"), F.lit(0.0)) / F.col("n"))).alias("score")))
+        new = new.checkpoint() if it % checkpoint_every == 0 else new.persist()
+        stats = (new.groupBy("archive")
+                 .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("d"),
+                      F.sum(F.when(F.col("out_deg").isNull(), F.col("score"))).alias("lost"))
+                 .collect())
+        ranks = new.drop("old")
+        dangling = {r.archive: r.lost for r in stats if r.lost is not None}
+        if not stats or max(r.d for r in stats) < tol:
             break
     in_deg = edges.groupBy("archive", F.col("dst").alias("identifier")).agg(
         F.count(F.lit(1)).alias("in_degree"))

@@ -54,7 +54,7 @@ class Build:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.table(tb.DUMP_LINES)
+        return sess.spread(self.table(tb.DUMP_LINES))
 
     @cached_property
     def members(self) -> DataFrame:
