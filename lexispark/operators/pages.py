@@ -352,8 +352,9 @@ def clean_pages(records: DataFrame, rules: Sequence[Rule], mode: str = "greedy",
     """
     rules = [tuple(r) for r in rules]
     skip = (F.col("project") == "wiktionary") & ~good_headword("name")
-    inputs = [*keep] + [c for c in ("html", "name", "lang", "project") if c not in keep]
-    inputs.append(skip.alias("_skip"))
+    # Rows the headword filter rejects never need their page, so it is not sent to Python.
+    inputs = [*keep] + [c for c in ("name", "lang", "project") if c not in keep]
+    inputs += [F.when(skip, F.lit(None)).otherwise(F.col("html")).alias("html"), skip.alias("_skip")]
     passthrough = list(keep)
 
     def row(r):
