@@ -70,6 +70,23 @@ def quarantine_records(lines: DataFrame) -> DataFrame:
             .select(*LINE_COLUMNS, "raw", "error"))
 
 
+def failed_lines(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Raw dump lines of records that cleaning marked 'failed', with the cleaning error.
+
+    ``outcomes`` holds (archive, shard, line_no, identifier, status, error) per record. Failed
+    records are few, so their positions are broadcast when a count proves them small; the
+    identifier is checked on the matched lines only, and every stored copy of a failed line
+    gives one row.
+    """
+    from lexispark.operators.skew import broadcast_if_small
+
+    failed = (outcomes.where(F.col("status") == "failed")
+              .groupBy(*LINE_COLUMNS, "identifier").agg(F.min("error").alias("error")))
+    at = lines.select(*LINE_COLUMNS, "raw").join(broadcast_if_small(failed), LINE_COLUMNS, "inner")
+    ident = F.try_variant_get(F.try_parse_json(F.col("raw")), "$.identifier", "bigint")
+    return at.where(ident == F.col("identifier")).select(*LINE_COLUMNS, "raw", "error")
+
+
 def write_quarantine(failed: DataFrame, path: str, mode: str = "append") -> None:
     """Write quarantined lines as a table partitioned by shard."""
     failed.write.mode(mode).partitionBy("shard").parquet(path)

@@ -29,7 +29,8 @@ from lexispark.operators import outline as ol
 from lexispark.operators import quality as qa
 from lexispark.operators import revisions as rv
 from lexispark.operators.pages import clean_pages, page_facts
-from lexispark.operators.records import decode_lines, parse_articles as parse_records
+from lexispark.operators.records import decode_lines, failed_lines
+from lexispark.operators.records import parse_articles as parse_records
 from lexispark.operators.records import quarantine_records as quarantine_lines
 from lexispark.operators.records import write_quarantine
 from lexispark.operators.rules import select_profile_rules as select_rules
@@ -329,11 +330,21 @@ def _cleaned(b: Build, records: DataFrame, mode: str = "greedy", with_content: b
     return clean_pages(records, b.rules, mode, keep=keep, with_content=with_content)
 
 
-def record_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """What cleaning does with every valid record, for its archive's profile in greedy mode."""
+def record_outcomes(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """What cleaning does with every valid record, for its archive's profile in greedy mode.
+
+    The outcomes are written once under ``output`` (a fresh folder in the checkpoint folder by
+    default); failed records are then sent to ``{output}/quarantine`` with their raw line, and
+    the written outcomes are returned, so pages are scanned only once.
+    """
     b = Build(spark, root)
+    work = output or b.out_dir("outcomes")
     c = _cleaned(b, b.records, with_content=False)
-    return c.select("archive", "shard", "line_no", "identifier", "status")
+    (c.select("archive", "shard", "line_no", "identifier", "status", "error")
+     .write.mode("overwrite").partitionBy("status").parquet(f"{work}/outcomes"))
+    outcomes = spark.read.parquet(f"{work}/outcomes")
+    write_quarantine(failed_lines(b.lines, outcomes), f"{work}/quarantine", mode="overwrite")
+    return outcomes.select("archive", "shard", "line_no", "identifier", "status")
 
 
 def clean_articles(spark: SparkSession, root: str, profile: Profile = Profile()) -> DataFrame:
@@ -564,11 +575,8 @@ def clean_and_stage_articles(spark: SparkSession, root: str, mode: str = "greedy
     binned = bn.assign_bins(ok.withColumn("html", F.col("content")), b.members)
     bn.write_staged(binned, f"{work}/bins")
     invalid = quarantine_lines(b.lines)
-    raws = b.lines.select("archive", "shard", "line_no", "raw")
-    failed = (staged.where(F.col("status") == "failed")
-              .join(raws, ["archive", "shard", "line_no"], "inner")
-              .select("archive", "shard", "line_no", "raw", "error"))
-    write_quarantine(invalid.unionByName(failed), f"{work}/quarantine", mode="overwrite")
+    write_quarantine(invalid.unionByName(failed_lines(b.lines, staged)), f"{work}/quarantine",
+                     mode="overwrite")
     return (staged.groupBy("archive", "status")
             .agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct("identifier").alias("n_identifiers")))
 

@@ -17,7 +17,7 @@ from lexispark.operators import links as lk
 from lexispark.operators import lookups as lu
 from lexispark.operators import modules as md
 from lexispark.operators import outline as ol
-from lexispark.operators.records import decode_lines, parse_articles
+from lexispark.operators.records import decode_lines, failed_lines, parse_articles
 from lexispark.operators.revisions import latest_revisions
 from lexispark.plans import jobs
 from lexispark.sources import archives
@@ -263,3 +263,33 @@ def test_ingest_restart_equals_single_run(spark, tmp_path):
     once = run(str(tmp_path / "once"), [None])
     stopped = run(str(tmp_path / "stop"), [1, 1, None])
     assert once == stopped and len(once) > 0
+
+
+def test_failed_lines_keep_every_stored_copy(spark):
+    good = json.dumps({"identifier": 5, "name": "x", "date_modified": "2024-01-01T00:00:00Z",
+                       "article_body": {"html": "<p>no head</p>"}})
+    other = json.dumps({"identifier": 6, "name": "y", "date_modified": "2024-01-01T00:00:00Z",
+                        "article_body": {"html": "<p>other</p>"}})
+    lines = spark.createDataFrame(
+        [("a", "s0", 0, good), ("a", "s0", 0, good), ("a", "s0", 0, other), ("a", "s1", 0, good)],
+        "archive string, shard string, line_no long, raw string")
+    outcomes = spark.createDataFrame(
+        [("a", "s0", 0, 5, "failed", "no head"), ("a", "s0", 0, 5, "failed", "no head"),
+         ("a", "s0", 0, 6, "ok", None), ("a", "s1", 0, 5, "ok", None)],
+        "archive string, shard string, line_no long, identifier long, status string, error string")
+    got = sorted(tuple(r) for r in failed_lines(lines, outcomes).collect())
+    assert got == [("a", "s0", 0, good, "no head")] * 2
+
+
+def test_record_outcomes_quarantines_failed(spark, tmp_path):
+    root = data_dir("sf0.01")
+    outcomes = jobs.record_outcomes(spark, root, output=str(tmp_path / "run"))
+    failed = sorted(tuple(r) for r in outcomes.where(F.col("status") == "failed")
+                    .select("archive", "shard", "line_no").collect())
+    assert failed
+    q = spark.read.parquet(str(tmp_path / "run" / "quarantine"))
+    assert sorted(tuple(r) for r in q.select("archive", "shard", "line_no").collect()) == failed
+    raws = {(r.archive, r.shard, r.line_no): r.raw for r in
+            spark.read.parquet(f"{root}/dump_lines.parquet").collect()}
+    assert all(raws[(r.archive, r.shard, r.line_no)] == r.raw for r in q.collect())
+    assert q.where(F.col("error").isNull()).count() == 0
