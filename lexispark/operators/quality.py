@@ -37,9 +37,9 @@ def replayed_lines(lines: DataFrame) -> DataFrame:
 
 def headword_collisions(entries: DataFrame) -> DataFrame:
     """Headwords held by several articles of one archive, compared exactly."""
-    return (entries.groupBy("archive", "name")
-            .agg(F.count_distinct("identifier").alias("n_identifiers"),
-                 F.array_sort(F.collect_set("identifier")).alias("identifiers"))
+    ids = entries.groupBy("archive", "name").agg(F.array_sort(F.collect_set("identifier")).alias("identifiers"))
+    return (ids.select("archive", "name", F.size("identifiers").cast("bigint").alias("n_identifiers"),
+                       "identifiers")
             .where(F.col("n_identifiers") >= 2))
 
 

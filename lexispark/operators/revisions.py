@@ -47,6 +47,20 @@ def newest_per_key(records: DataFrame, key: Sequence[str] = KEY,
                        F.col("_best.html").alias("html"), *others)
 
 
+def newest_names(records: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Headword and instant of every key's newest revision, without its page.
+
+    Revisions are ranked by latest instant, then smallest name. When two revisions share the
+    instant and the name, the page breaks the tie in the full ranking, but the name is the
+    same either way; so this gives the name of ``newest_per_key`` while shuffling a few
+    bytes per record instead of pages. Adds the archive's ``lang`` and ``project``.
+    """
+    rank = F.struct((-F.unix_micros(F.col("modified_at"))).alias("neg_ts"), F.col("name"), F.col("modified_at"))
+    best = records.groupBy(*key).agg(F.min(rank).alias("_b"))
+    return best.select(*key, F.col("_b.name").alias("name"), F.col("_b.modified_at").alias("modified_at"),
+                       archive_lang("archive").alias("lang"), archive_project("archive").alias("project"))
+
+
 def count_revisions(records: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Number of distinct (modified_at, name, html) per key, shuffling digests, not pages."""
     return (records.select(*key, *revision_digest()).distinct()
@@ -56,11 +70,14 @@ def count_revisions(records: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
 def latest_revisions(records: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Newest valid revision of every (archive, identifier), with its revision count.
 
-    Replays are one revision and the result does not depend on row order or shard.
+    Replays are one revision and the result does not depend on row order or shard. The
+    count comes from the same aggregation as the newest row: the set of revision digests of
+    a key (a few dozen bytes per distinct revision, merged map-side) is built next to the
+    running minimum, so the records are read, decoded and shuffled once.
     """
-    best = newest_per_key(records, key)
-    counts = count_revisions(records, key)
-    return (best.join(counts, list(key), "inner")
+    n_revisions = F.size(F.collect_set(F.struct(*revision_digest()))).cast("bigint").alias("n_revisions")
+    best = newest_per_key(records, key, extra=[n_revisions])
+    return (best
             .select(*key, "name", "modified_at", "html",
                     archive_lang("archive").alias("lang"),
                     archive_project("archive").alias("project"),

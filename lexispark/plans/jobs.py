@@ -85,6 +85,10 @@ class Build:
     def latest(self) -> DataFrame:
         return rv.latest_revisions(self.records)
 
+    @cached_property
+    def latest_names(self) -> DataFrame:
+        return rv.newest_names(self.records)
+
     @cached_property
     def rules(self) -> list[tuple]:
         return supported_rules(self.prune_rules)
@@ -237,7 +241,7 @@ def merge_new_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 def headword_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Headwords shared by several articles of one archive."""
-    return qa.headword_collisions(Build(spark, root).latest)
+    return qa.headword_collisions(Build(spark, root).latest_names)
 
 
 def approx_page_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -474,7 +478,7 @@ def flag_back_matter(spark: SparkSession, root: str) -> DataFrame:
 
 # -- look-ups -------------------------------------------------------------------------------
 def _dictionary(b: Build) -> DataFrame:
-    return b.latest.where(F.col("project") == "wiktionary").select("archive", "identifier", "name", "lang")
+    return b.latest_names.where(F.col("project") == "wiktionary").select("archive", "identifier", "name", "lang")
 
 
 def dictionary_lookup(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from lexispark.operators import lookups as lu
 from lexispark.operators import modules as md
 from lexispark.operators import outline as ol
 from lexispark.operators.records import decode_lines, failed_lines, parse_articles
-from lexispark.operators.revisions import latest_revisions
+from lexispark.operators.revisions import latest_revisions, newest_names, newest_per_key
 from lexispark.plans import jobs
 from lexispark.sources import archives
 from lexispark.sources import tables as out
@@ -293,3 +293,24 @@ def test_record_outcomes_quarantines_failed(spark, tmp_path):
             spark.read.parquet(f"{root}/dump_lines.parquet").collect()}
     assert all(raws[(r.archive, r.shard, r.line_no)] == r.raw for r in q.collect())
     assert q.where(F.col("error").isNull()).count() == 0
+
+
+def test_newest_names_agree_with_full_ranking(spark):
+    rng = np.random.default_rng(11)
+    times = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    rows = []
+    for i in range(400):
+        ident = int(rng.integers(0, 40))
+        rows.append(("a", ident, str(rng.choice(["x", "y", "", "X"])), times[int(rng.integers(0, 3))],
+                     str(rng.choice(["<p>1</p>", "<p>2</p>", ""]))))
+    rows += rows[:30]  # repeated lines
+    recs = spark.createDataFrame(rows, "archive string, identifier long, name string, modified_at timestamp, html string")
+    full = {(r.archive, r.identifier): (r.name, r.modified_at) for r in newest_per_key(recs).collect()}
+    light = {(r.archive, r.identifier): (r.name, r.modified_at) for r in newest_names(recs).collect()}
+    assert light == full
+    brute = {}
+    for a, i, n, t, h in rows:
+        best = brute.get((a, i))
+        if best is None or (-t.timestamp(), n, h) < (-best[1].timestamp(), best[0], best[2]):
+            brute[(a, i)] = (n, t, h)
+    assert {k: (v[0], v[1]) for k, v in brute.items()} == full
