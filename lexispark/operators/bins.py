@@ -36,13 +36,25 @@ def staged_bin_report(binned: DataFrame) -> DataFrame:
 def write_staged(binned: DataFrame, path: str) -> None:
     """Append staged records as NDJSON, one folder per archive and bin.
 
-    ``partitionBy`` needs no shuffle: each task writes its rows into the bin folders, so a hot
-    article does not concentrate in one task.
+    The rows are rebalanced on (archive, bin) first, so each bin gets few files rather than
+    one per task; adaptive execution splits a bin that a hot article makes too large over
+    several tasks and merges small ones.
     """
     (binned.select("archive", "bin", "identifier", "name", F.col("modified_at").alias("date_modified"), "html")
+     .hint("rebalance", "archive", "bin")
      .write.mode("append").partitionBy("archive", "bin").json(path))
 
 
+STAGED_SCHEMA = ("identifier bigint, name string, date_modified timestamp, html string, "
+                 "archive string, bin int")
+
+
+def read_staged(spark, path: str) -> DataFrame:
+    """Typed scan of staged bins; the time text becomes an instant, read in the session zone."""
+    return (spark.read.schema(STAGED_SCHEMA).json(path)
+            .select("archive", "bin", "identifier", "name", F.col("date_modified").alias("modified_at"), "html"))
+
+
 def bin_balance(binned: DataFrame) -> DataFrame:
     """How evenly bins share the records of each archive, and its hottest identifier."""
     report = staged_bin_report(binned).join(binned.select("archive", "n_bins").distinct(), "archive")

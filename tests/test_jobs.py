@@ -314,3 +314,30 @@ def test_newest_names_agree_with_full_ranking(spark):
         if best is None or (-t.timestamp(), n, h) < (-best[1].timestamp(), best[0], best[2]):
             brute[(a, i)] = (n, t, h)
     assert {k: (v[0], v[1]) for k, v in brute.items()} == full
+
+
+def test_staged_bins_read_back_typed(spark, tmp_path):
+    from lexispark.operators.bins import read_staged, write_staged
+
+    rows = [("a", 2, -7, "x", dt.datetime(2024, 1, 1, 11), "<p>1</p>"),
+            ("a", 0, 3, "y", dt.datetime(2024, 1, 2), "<p>2</p>")]
+    binned = spark.createDataFrame(rows, "archive string, bin int, identifier long, name string, "
+                                         "modified_at timestamp, html string")
+    write_staged(binned, str(tmp_path / "bins"))
+    write_staged(binned.limit(1), str(tmp_path / "bins"))
+    got = sorted(tuple(r) for r in read_staged(spark, str(tmp_path / "bins")).collect())
+    assert got == sorted(rows + rows[:1])
+
+
+def test_entry_tables_and_lookup(spark, tmp_path):
+    a = spark.createDataFrame([("en", "cat", 1, "x"), ("en", "dog", 2, "x")],
+                              "lang string, name string, identifier long, archive string")
+    b = spark.createDataFrame([("fr", "chat", 3)], "lang string, name string, identifier long")
+    a.write.parquet(str(tmp_path / "r1"))
+    b.write.parquet(str(tmp_path / "r2"))
+    both = out.read_entries(spark, str(tmp_path / "r1"), str(tmp_path / "r2"))
+    assert sorted((r.name, r.archive) for r in both.collect()) == [("cat", "x"), ("chat", None), ("dog", "x")]
+    out.write_lookup_table(both.where(F.col("archive").isNotNull()), str(tmp_path / "lk"), n_partitions=2)
+    assert [r.identifier for r in out.lookup(spark, str(tmp_path / "lk"), ["dog", "eel"]).collect()] == [2]
+    words = spark.createDataFrame([("cat",), ("cat",), (None,)], "word string")
+    assert [r.identifier for r in out.lookup(spark, str(tmp_path / "lk"), words).collect()] == [1]
