@@ -8,10 +8,21 @@ from pyspark.sql import functions as F
 from lexispark.operators.lookups import request_lang
 
 
-def hourly_counts(stream: DataFrame) -> DataFrame:
-    """Per UTC hour and language: requests and the set of distinct words seen."""
-    return (stream.groupBy(F.date_trunc("hour", "requested_at").alias("hour"), request_lang("lang").alias("lang"))
-            .agg(F.count(F.lit(1)).alias("n_requests"), F.collect_set("word").alias("_words")))
+def hourly_word_counts(stream: DataFrame) -> DataFrame:
+    """Requests per UTC hour, language and word (NULL words included).
+
+    This is the streaming state: one small row per distinct word of an hour, hashed over the
+    shuffle partitions, so neither a busy hour nor a hot word becomes one task's group.
+    """
+    return (stream.groupBy(F.date_trunc("hour", "requested_at").alias("hour"),
+                           request_lang("lang").alias("lang"), F.col("word"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def hourly_counts(word_counts: DataFrame) -> DataFrame:
+    """Per hour and language: requests, and distinct non-NULL words."""
+    return (word_counts.groupBy("hour", "lang")
+            .agg(F.sum("n").cast("bigint").alias("n_requests"), F.count("word").alias("n_words")))
 
 
 def lookup_counts_hourly(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -19,9 +30,11 @@ def lookup_counts_hourly(spark: SparkSession, source: str, table: str, checkpoin
                          file_glob: str = "*.parquet") -> None:
     """Count look-ups per hour and language as request files arrive.
 
-    The aggregation state lives in the checkpoint, so a restarted query resumes without
-    counting a row twice. No watermark: late requests of any age still count, and state
-    holds one word set per (hour, language). Every trigger rewrites the small result table.
+    The aggregation state (requests per hour, language and word) lives in the checkpoint, so
+    a restarted query resumes without counting a row twice. No watermark: late requests of
+    any age still count, so state keeps every distinct word of every hour, which exact
+    distinct counts need. Every trigger folds the state into the hourly table with a
+    partially aggregated group-by and rewrites that small table.
     """
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source).schema
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
@@ -29,11 +42,10 @@ def lookup_counts_hourly(spark: SparkSession, source: str, table: str, checkpoin
     done = {"n": 0}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("hour", "lang", "n_requests", F.size("_words").cast("bigint").alias("n_words"))
-         .write.mode("overwrite").parquet(table))
+        hourly_counts(batch).write.mode("overwrite").parquet(table)
         done["n"] += 1
 
-    query = (hourly_counts(stream).writeStream.outputMode("complete").foreachBatch(each_batch)
+    query = (hourly_word_counts(stream).writeStream.outputMode("complete").foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     if max_batches is None:
         query.awaitTermination()
