@@ -31,6 +31,9 @@ LINK = T.StructType([
 HEADING = T.StructType([
     T.StructField("pos", T.IntegerType()), T.StructField("level", T.IntegerType()),
     T.StructField("heading_id", T.StringType()), T.StructField("text", T.StringType())])
+RULE_HIT = T.StructType([
+    T.StructField("rule_id", T.LongType()), T.StructField("n_elements", T.IntegerType()),
+    T.StructField("n_chars", T.LongType())])
 ANCHOR = T.StructType([T.StructField("id", T.StringType()), T.StructField("section_id", T.StringType())])
 
 FACT_FIELDS = {
@@ -46,6 +49,7 @@ FACT_FIELDS = {
     "toc": [T.StructField("has_toc", T.BooleanType())],
     "prune": [T.StructField("n_drop", T.IntegerType()), T.StructField("n_drop_parent", T.IntegerType())],
     "retitled": [T.StructField("section_html", T.StringType())],
+    "rule_hits": [T.StructField("rule_hits", T.ArrayType(RULE_HIT))],
 }
 
 CLEAN_FIELDS = [
@@ -112,6 +116,36 @@ def pruned_elements(doc: Document, drops: list, parents: list, scope: Iterable[i
     return dropped, dropped_parents
 
 
+def rule_hits(doc: Document, drops: list, parents: list) -> list[dict]:
+    """Per rule, the elements it would remove from the whole page and their source length.
+
+    A drop rule removes each element it matches; a drop-parent rule removes each element
+    whose first element child it matches. Nested removals count, so the lengths of one rule
+    may overlap. Rules are identified by their ninth field (``rule_id``) when present, else
+    by their position. Only rules that remove something are listed.
+    """
+    def rid(k: int, r: tuple) -> int:
+        return r[8] if len(r) > 8 else k
+
+    hits: dict[int, list[int]] = {}
+
+    def add(key: int, j: int) -> None:
+        h = hits.setdefault(key, [0, 0])
+        h[0] += 1
+        h[1] += doc.end[j] - doc.start[j]
+
+    for j in range(len(doc)):
+        for k, r in enumerate(drops):
+            if rule_matches(doc, j, r):
+                add(rid(k, r), j)
+        c = doc.first_child[j]
+        if c >= 0:
+            for k, r in enumerate(parents):
+                if rule_matches(doc, c, r):
+                    add(rid(len(drops) + k, r), j)
+    return [{"rule_id": k, "n_elements": v[0], "n_chars": v[1]} for k, v in sorted(hits.items())]
+
+
 def full_image_url(src: str) -> str | None:
     """Python twin of the native image URL rewrite, used when rewriting pages."""
     if not src.strip():
@@ -251,6 +285,9 @@ def page_facts(pages: DataFrame, parts: Sequence[str], rules: Sequence[Rule] = (
             out["n_drop"], out["n_drop_parent"] = len(d), len(dp)
         if "retitled" in parts:
             out["section_html"] = retitled_section(doc, r.get("name"), headings.get(lang))
+        if "rule_hits" in parts:
+            drops, parents = rules_for(rules, project, lang, mode)
+            out["rule_hits"] = rule_hits(doc, drops, parents)
         return out
 
     def run(batches):

@@ -40,12 +40,34 @@ def select_profile_rules(rules: DataFrame, project: str | None = "wiktionary", l
 
 
 def supported_rules(rules: DataFrame) -> list[tuple]:
-    """All supported rules as tuples for the page tasks, after checking the table's size."""
-    usable = rules.where(rule_supported()).select(*RULE_FIELDS)
+    """All supported rules as tuples for the page tasks, after checking the table's size.
+
+    Each tuple holds the ``RULE_FIELDS`` in order, then the rule's ``rule_id``.
+    """
+    usable = rules.where(rule_supported()).select(*RULE_FIELDS, "rule_id")
     n = usable.count()
     if n > MAX_RULES:
         raise ValueError(f"{n} pruning rules exceed the bound of {MAX_RULES}")
-    return [tuple(r) for r in usable.orderBy(*RULE_FIELDS).collect()]
+    return [tuple(r) for r in usable.orderBy(*RULE_FIELDS, "rule_id").collect()]
+
+
+def rule_yield(hits: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per archive and rule: pages it touches, elements it removes and their source length.
+
+    ``hits`` holds a ``rule_hits`` array per page (``page_facts``). Each page lists a rule at
+    most once, so counting array items counts pages. Groups are (archive, rule), few and
+    folded map-side; the rule descriptions join from the small rule table.
+    """
+    from lexispark.operators.skew import broadcast_if_small
+
+    per = (hits.select("archive", F.explode("rule_hits").alias("h"))
+           .groupBy("archive", F.col("h.rule_id").alias("rule_id"))
+           .agg(F.count(F.lit(1)).alias("n_pages"), F.sum("h.n_elements").cast("bigint").alias("n_elements"),
+                F.sum("h.n_chars").cast("bigint").alias("n_chars")))
+    info = broadcast_if_small(rules.select("rule_id", "action", "tag", "attr", "op", "value"))
+    return (per.join(info, "rule_id", "left")
+            .select("archive", "rule_id", "action", "tag", "attr", "op", "value",
+                    "n_pages", "n_elements", "n_chars"))
 
 
 # -- DuckDB statement of the same result, used as a test oracle ------------------------------

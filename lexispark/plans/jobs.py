@@ -34,6 +34,7 @@ from lexispark.operators.records import parse_articles as parse_records
 from lexispark.operators.records import quarantine_records as quarantine_lines
 from lexispark.operators.records import write_quarantine
 from lexispark.operators.rules import select_profile_rules as select_rules
+from lexispark.operators.rules import rule_yield as rule_yield_of
 from lexispark.operators.rules import supported_rules
 from lexispark.profiles import Profile, archive_lang, archive_project
 from lexispark.sources import tables as out
@@ -288,6 +289,19 @@ def prune_sections(spark: SparkSession, root: str) -> DataFrame:
     return f.select(*KEY, F.col("n_drop_parent").alias("n_pruned"))
 
 
+def rule_yield(spark: SparkSession, root: str) -> DataFrame:
+    """What each pruning rule removes from the newest pages of each archive.
+
+    Profile per archive: its project and language in greedy mode, as in the cleaning pass.
+    One row per (archive, rule) that removes anything: the pages it touches, the elements it
+    removes (nested ones counted) and their source length in characters. It shows which
+    rules do the work and which never fire, for whoever edits the rule table.
+    """
+    b = Build(spark, root)
+    f = page_facts(b.latest, ["rule_hits"], rules=b.rules)
+    return rule_yield_of(f, b.prune_rules)
+
+
 def image_table(spark: SparkSession, root: str) -> DataFrame:
     """Every image of the newest entries with its full-resolution URL."""
     f = page_facts(Build(spark, root).latest, ["images"])

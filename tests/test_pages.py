@@ -150,3 +150,29 @@ def test_facts_match_stdlib_parser(spark):
         assert [(h.level, h.heading_id) for h in r.headings] == p.headings, key
         checked += 1
     assert checked > 100
+
+
+def test_rule_yield_counts_each_rule(spark):
+    from lexispark.operators.rules import rule_yield
+
+    rules = [r + (100 + k,) for k, r in enumerate(RULES)]
+    script = '<script>var a="<link>";</script>'
+    thumb = '<div class="thumbinner"><div class="thumb">i</div></div>'
+    section = '<section><h4 id="Translations_2">T</h4><p>x</p></section>'
+    link = ('<link rel="stylesheet" href="/w/load.php?lang=en&amp;modules=a%7Cb&amp;only=styles">')
+    html = page(section + thumb + script)
+    pages = spark.createDataFrame(
+        [("enwiktionary", 1, html, "en", "wiktionary"), ("enwiki", 2, html, "en", "wiki")],
+        "archive string, identifier long, html string, lang string, project string")
+    facts = page_facts(pages, ["rule_hits"], rules=rules)
+    table = spark.createDataFrame([(100 + k, r[3], r[4], r[5], r[6], r[7]) for k, r in enumerate(RULES)],
+                                  "rule_id long, action string, tag string, attr string, op string, value string")
+    got = {(r.archive, r.rule_id): (r.n_pages, r.n_elements, r.n_chars)
+           for r in rule_yield(facts, table).collect()}
+    inner_thumb = '<div class="thumb">i</div>'
+    assert got == {
+        ("enwiktionary", 100): (1, 1, len(script)), ("enwiki", 100): (1, 1, len(script)),
+        ("enwiktionary", 101): (1, 1, len(link)), ("enwiki", 101): (1, 1, len(link)),
+        ("enwiktionary", 103): (1, 2, len(thumb) + len(inner_thumb)),
+        ("enwiktionary", 104): (1, 1, len(section)),
+    }
