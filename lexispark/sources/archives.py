@@ -46,12 +46,13 @@ class _LinesReader(DataSourceReader):
                 handle = tar.extractfile(member)
                 if handle is None:
                     continue
-                data = handle.read().decode("utf-8", errors="replace")
-                pieces = data.split("\n")
-                if pieces and pieces[-1] == "":
-                    pieces.pop()
-                for i, line in enumerate(pieces):
-                    yield (name, member.name, i, line)
+                # Lines are streamed, so a member of any size needs one line of memory. A
+                # newline byte never occurs inside a UTF-8 sequence, so splitting before
+                # decoding gives the same text.
+                for i, line in enumerate(handle):
+                    if line.endswith(b"\n"):
+                        line = line[:-1]
+                    yield (name, member.name, i, line.decode("utf-8", errors="replace"))
 
 
 class _ListingReader(_LinesReader):

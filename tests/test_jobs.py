@@ -195,16 +195,20 @@ def test_archive_reader_round_trip(spark, tmp_path):
     path = tmp_path / "enwiki_namespace_0.tar.gz"
     with tarfile.open(path, "w:gz") as tar:
         for name, body in [("enwiki_namespace_0_0.ndjson", "\n".join(lines) + "\n"),
-                           ("enwiki_namespace_0_0.sha256", "abc")]:
+                           ("enwiki_namespace_0_0.sha256", "abc"),
+                           ("enwiki_namespace_0_1.ndjson", "x\r\n\n\ny")]:
             data = body.encode("utf-8")
             info = tarfile.TarInfo(name)
             info.size = len(data)
             tar.addfile(info, io.BytesIO(data))
-    got = archives.read_archives(spark, [str(path)]).orderBy("line_no").collect()
-    assert [r.raw for r in got] == lines
-    assert {r.shard for r in got} == {"enwiki_namespace_0_0.ndjson"}
+    got = archives.read_archives(spark, [str(path)]).orderBy("shard", "line_no").collect()
+    assert [r.raw for r in got if r.shard.endswith("_0.ndjson")] == lines
+    assert [r.raw for r in got if r.shard.endswith("_1.ndjson")] == ["x\r", "", "", "y"]
+    assert [r.line_no for r in got if r.shard.endswith("_1.ndjson")] == [0, 1, 2, 3]
+    assert {r.shard for r in got} == {"enwiki_namespace_0_0.ndjson", "enwiki_namespace_0_1.ndjson"}
     listing = archives.list_archives(spark, [str(path)]).orderBy("ordinal").collect()
-    assert [r.member for r in listing] == ["enwiki_namespace_0_0.ndjson", "enwiki_namespace_0_0.sha256"]
+    assert [r.member for r in listing] == ["enwiki_namespace_0_0.ndjson", "enwiki_namespace_0_0.sha256",
+                                           "enwiki_namespace_0_1.ndjson"]
 
 
 def test_dictionary_text_round_trip(spark, tmp_path):
