@@ -88,6 +88,7 @@ def sample_shards(lines: DataFrame, members: DataFrame, n_shards: int = 2, n_lin
     w = Window.partitionBy("archive").orderBy("ordinal", "shard")
     first = (distinct_shards(members).withColumn("_r", F.row_number().over(w))
              .where(F.col("_r") <= n_shards).select("archive", "shard"))
+    # ``first`` holds at most n_shards rows per archive, so broadcasting it is bounded.
     return (lines.where(F.col("line_no") < n_lines)
             .join(F.broadcast(first), ["archive", "shard"], "left_semi")
             .select("archive", "shard", "line_no", "raw"))

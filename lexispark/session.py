@@ -70,14 +70,17 @@ def ship_package(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only when the
-    session has none, as in local tests, a private folder is created and registered.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only a local
+    session without one, as in tests, gets a private folder; on a cluster a machine-local
+    folder would not be shared by the executors, so the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="lexispark-ckpt-")
     spark.sparkContext.setCheckpointDir(root)
     return root
