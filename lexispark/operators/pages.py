@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,16 +104,82 @@ def rules_for(rules: Sequence[Rule], project: str, lang: str, mode: str) -> tupl
     return ([r for r in picked if r[3] == "drop"], [r for r in picked if r[3] == "drop_parent"])
 
 
-def pruned_elements(doc: Document, drops: list, parents: list, scope: Iterable[int]) -> tuple[list[int], list[int]]:
+class Matcher:
+    """Whether an element matches any of a list of rules, indexed by tag and attribute name.
+
+    Built once per profile and task, so an element is tested only against the rules that
+    name its tag or one of its attributes; several substring tests of one attribute become
+    one regular expression.
+    """
+
+    __slots__ = ("every", "tags", "tag_tests", "attr_tests", "size")
+
+    def __init__(self, rules: Sequence[Rule]) -> None:
+        self.every = False
+        self.tags: set[str] = set()
+        self.tag_tests: dict[str, list] = {}
+        grouped: dict[str, tuple[list[str], list[str]]] = {}
+        for r in rules:
+            tag, attr, op, value = r[4], r[5], r[6], r[7]
+            if attr is None:
+                if tag is None:
+                    self.every = True
+                else:
+                    self.tags.add(tag)
+            elif tag is None:
+                equals, contains = grouped.setdefault(attr, ([], []))
+                (equals if op == "equals" else contains).append(value)
+            else:
+                self.tag_tests.setdefault(tag, []).append((attr, op, value))
+        self.attr_tests = [(attr, frozenset(eq), re.compile("|".join(map(re.escape, co))) if co else None)
+                           for attr, (eq, co) in grouped.items()]
+        self.size = len(rules)
+
+    def __bool__(self) -> bool:
+        return self.size > 0
+
+    def __call__(self, tag: str, attrs: dict[str, str]) -> bool:
+        if self.every or tag in self.tags:
+            return True
+        tests = self.tag_tests.get(tag)
+        if tests:
+            for attr, op, value in tests:
+                v = attrs.get(attr)
+                if v is not None and (v == value if op == "equals" else value in v):
+                    return True
+        if attrs:
+            for attr, equals, contains in self.attr_tests:
+                v = attrs.get(attr)
+                if v is not None and (v in equals or (contains is not None and contains.search(v))):
+                    return True
+        return False
+
+
+def profile_matchers(rules: Sequence[Rule], project: str, lang: str, mode: str,
+                     cache: dict | None = None) -> tuple[Matcher, Matcher]:
+    """Drop and drop-parent matchers of a profile, kept in ``cache`` for the next page."""
+    key = (project, lang, mode)
+    if cache is not None and key in cache:
+        return cache[key]
+    drops, parents = rules_for(rules, project, lang, mode)
+    found = (Matcher(drops), Matcher(parents))
+    if cache is not None:
+        cache[key] = found
+    return found
+
+
+def pruned_elements(doc: Document, drop: Matcher, parent: Matcher,
+                    scope: Iterable[int]) -> tuple[list[int], list[int]]:
     """Elements matching a drop rule, and elements whose first element child matches a
     drop-parent rule, all matched on the unmodified tree."""
     dropped, dropped_parents = [], []
+    tags, attrs, first = doc.tag, doc.attrs, doc.first_child
     for j in scope:
-        if drops and any(rule_matches(doc, j, r) for r in drops):
+        if drop and drop(tags[j], attrs[j]):
             dropped.append(j)
-        if parents:
-            c = doc.first_child[j]
-            if c >= 0 and any(rule_matches(doc, c, r) for r in parents):
+        if parent:
+            c = first[j]
+            if c >= 0 and parent(tags[c], attrs[c]):
                 dropped_parents.append(j)
     return dropped, dropped_parents
 
@@ -248,6 +316,7 @@ def page_facts(pages: DataFrame, parts: Sequence[str], rules: Sequence[Rule] = (
     inputs = [*keep, "html"] + [c for c in wanted if c in pages.columns and c not in keep]
     passthrough = list(keep)
     headings = dict(LANGUAGE_HEADINGS)
+    matchers: dict = {}
 
     def row(r):
         html = r["html"] or ""
@@ -280,8 +349,8 @@ def page_facts(pages: DataFrame, parts: Sequence[str], rules: Sequence[Rule] = (
         if "toc" in parts:
             out["has_toc"] = has_toc(doc)
         if "prune" in parts:
-            drops, parents = rules_for(rules, project, lang, mode)
-            d, dp = pruned_elements(doc, drops, parents, range(len(doc)))
+            drop, parent = profile_matchers(rules, project, lang, mode, matchers)
+            d, dp = pruned_elements(doc, drop, parent, range(len(doc)))
             out["n_drop"], out["n_drop_parent"] = len(d), len(dp)
         if "retitled" in parts:
             out["section_html"] = retitled_section(doc, r.get("name"), headings.get(lang))
@@ -314,8 +383,11 @@ def retitled_section(doc: Document, name: str | None, heading: str | None) -> st
 
 
 def clean_page(html: str, name: str, lang: str, project: str, rules: Sequence[Rule], mode: str,
-               with_content: bool = True) -> dict:
-    """Clean one page for its profile. Status is 'ok', 'failed' or 'no_section'."""
+               with_content: bool = True, matchers: dict | None = None) -> dict:
+    """Clean one page for its profile. Status is 'ok', 'failed' or 'no_section'.
+
+    ``matchers`` caches the compiled rules of each profile across the pages of a task.
+    """
     doc = Document(html)
     base, module = stylesheet_links(doc, lang)
     res = {"status": "ok", "error": None, "base_url": base, "module_url": module,
@@ -335,8 +407,8 @@ def clean_page(html: str, name: str, lang: str, project: str, rules: Sequence[Ru
         root = -1
         scope = range(len(doc))
         lo, hi = 0, len(html)
-    drops, parents = rules_for(rules, project, lang, mode)
-    dropped, dropped_parents = pruned_elements(doc, drops, parents, scope)
+    drop, parent = profile_matchers(rules, project, lang, mode, matchers)
+    dropped, dropped_parents = pruned_elements(doc, drop, parent, scope)
     removed_roots = sorted(set(dropped) | set(dropped_parents))
     res["n_pruned"] = len(removed_roots)
     removed = [(doc.start[j], doc.end[j]) for j in removed_roots]
@@ -393,12 +465,14 @@ def clean_pages(records: DataFrame, rules: Sequence[Rule], mode: str = "greedy",
     inputs = [*keep] + [c for c in ("name", "lang", "project") if c not in keep]
     inputs += [F.when(skip, F.lit(None)).otherwise(F.col("html")).alias("html"), skip.alias("_skip")]
     passthrough = list(keep)
+    matchers: dict = {}
 
     def row(r):
         if r["_skip"]:
             return {"status": "bad_headword", "error": "headword uses characters outside the alphabet",
                     "base_url": None, "module_url": None, "n_pruned": 0, "content": None}
-        return clean_page(r["html"] or "", r["name"], r["lang"], r["project"], rules, mode, with_content)
+        return clean_page(r["html"] or "", r["name"], r["lang"], r["project"], rules, mode, with_content,
+                          matchers)
 
     def run(batches):
         return _run_rows(batches, passthrough, CLEAN_FIELDS, row)

@@ -176,3 +176,28 @@ def test_rule_yield_counts_each_rule(spark):
         ("enwiktionary", 103): (1, 2, len(thumb) + len(inner_thumb)),
         ("enwiktionary", 104): (1, 1, len(section)),
     }
+
+
+def test_matcher_agrees_with_each_rule():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from lexispark.operators.pages import Matcher, rule_matches
+
+    tags = st.sampled_from(["div", "h4", "td", "section", "span"])
+    attrs = st.sampled_from(["id", "class", "title"])
+    values = st.sampled_from(["a", "ab", "b", "thumb", "thumbinner", "", "a b"])
+    rule = st.tuples(st.none(), st.none(), st.none(), st.just("drop"), st.one_of(st.none(), tags),
+                     st.one_of(st.none(), attrs), st.sampled_from(["contains", "equals"]), values)
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(rule, max_size=6), tags, st.dictionaries(attrs, values, max_size=3))
+    def check(rules, tag, element_attrs):
+        rules = [r if r[5] is not None else r[:6] + (None, None) for r in rules]
+        rules = [r for r in rules if r[4] is not None or r[5] is not None]
+        blob = "".join(f' {k}="{v}"' for k, v in element_attrs.items())
+        doc = Document(f"<{tag}{blob}></{tag}>")
+        expected = any(rule_matches(doc, 0, r) for r in rules)
+        assert Matcher(rules)(doc.tag[0], doc.attrs[0]) == expected
+
+    check()
