@@ -25,6 +25,11 @@ CLOSES_P = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section summary table ul "
     "li dd dt".split())
 SCOPE = frozenset("html body table td th caption button object applet marquee template".split())
+# Open elements that stop the search for an element an implied end tag would close.
+LI_STOPS = SCOPE | {"ul", "ol"}
+DD_STOPS = SCOPE | {"dl"}
+TR_STOPS = frozenset({"table"})
+TD_STOPS = frozenset({"tr", "table"})
 
 _TOKEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|(/)?([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|![^>]*>|\?[^>]*>)",
@@ -39,15 +44,14 @@ def parse_attrs(blob: str) -> dict[str, str]:
     The first of repeated attributes wins.
     """
     attrs: dict[str, str] = {}
-    for m in _ATTR.finditer(blob):
-        name = m.group(1).lower()
+    if not blob or blob.isspace():
+        return attrs
+    # A group that did not take part reads as '', and at most one value group takes part.
+    for name, dq, sq, bare in _ATTR.findall(blob):
+        name = name.lower()
         if name in attrs:
             continue
-        raw = m.group(2)
-        if raw is None:
-            raw = m.group(3)
-        if raw is None:
-            raw = m.group(4)
+        raw = dq or sq or bare
         attrs[name] = unescape(raw) if raw else ""
     return attrs
 
@@ -56,7 +60,7 @@ class Document:
     """Flat element table of one HTML page."""
 
     __slots__ = ("html", "tag", "attrs", "parent", "start", "open_end", "close_start", "end",
-                 "last", "first_child", "raw_end", "text_start", "text_end", "text_parent",
+                 "last", "first_child", "text_start", "text_end", "text_parent",
                  "text_raw")
 
     def __init__(self, html: str) -> None:
@@ -70,7 +74,6 @@ class Document:
         self.end: list[int] = []
         self.last: list[int] = []
         self.first_child: list[int] = []
-        self.raw_end: list[bool] = []
         self.text_start: list[int] = []
         self.text_end: list[int] = []
         self.text_parent: list[int] = []
@@ -115,7 +118,6 @@ class Document:
         self.end.append(b)
         self.last.append(i)
         self.first_child.append(-1)
-        self.raw_end.append(False)
         if parent >= 0 and self.first_child[parent] < 0:
             self.first_child[parent] = i
         return i
@@ -126,18 +128,24 @@ class Document:
         stack: list[int] = []
         pos = 0
         search = _TOKEN.search
+        text_start, text_end = self.text_start.append, self.text_end.append
+        text_parent, text_raw = self.text_parent.append, self.text_raw.append
         while pos < n:
             m = search(html, pos)
             if m is None:
                 break
             a, b = m.span()
-            self._add_text(pos, a, stack[-1] if stack else -1)
+            if a > pos:
+                text_start(pos)
+                text_end(a)
+                text_parent(stack[-1] if stack else -1)
+                text_raw(False)
             pos = b
-            name = m.group(2)
+            closing, name, blob = m.groups()
             if name is None:
                 continue  # comment, declaration or processing instruction
             name = name.lower()
-            if m.group(1):  # end tag
+            if closing:  # end tag
                 k = self._find_open(stack, (name,), ())
                 if k >= 0:
                     self._close(stack, k, a, b)
@@ -148,22 +156,21 @@ class Document:
                 if k >= 0:
                     self._close(stack, k, a, a)
             if name == "li":
-                k = self._find_open(stack, ("li",), SCOPE | {"ul", "ol"})
+                k = self._find_open(stack, ("li",), LI_STOPS)
                 if k >= 0:
                     self._close(stack, k, a, a)
             elif name in ("dd", "dt"):
-                k = self._find_open(stack, ("dd", "dt"), SCOPE | {"dl"})
+                k = self._find_open(stack, ("dd", "dt"), DD_STOPS)
                 if k >= 0:
                     self._close(stack, k, a, a)
             elif name == "tr":
-                k = self._find_open(stack, ("tr",), {"table"})
+                k = self._find_open(stack, ("tr",), TR_STOPS)
                 if k >= 0:
                     self._close(stack, k, a, a)
             elif name in ("td", "th"):
-                k = self._find_open(stack, ("td", "th"), {"tr", "table"})
+                k = self._find_open(stack, ("td", "th"), TD_STOPS)
                 if k >= 0:
                     self._close(stack, k, a, a)
-            blob = m.group(3)
             i = self._open(stack, name, parse_attrs(blob), a, b)
             if name in VOID or blob.rstrip().endswith("/"):
                 continue
