@@ -9,6 +9,7 @@ import tarfile
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
@@ -345,3 +346,33 @@ def test_entry_tables_and_lookup(spark, tmp_path):
     assert [r.identifier for r in out.lookup(spark, str(tmp_path / "lk"), ["dog", "eel"]).collect()] == [2]
     words = spark.createDataFrame([("cat",), ("cat",), (None,)], "word string")
     assert [r.identifier for r in out.lookup(spark, str(tmp_path / "lk"), words).collect()] == [1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, folder):
+    root = data_dir(folder)
+    exact = {r.archive: (r.n, r.i) for r in jobs.parse_articles(spark, root).groupBy("archive")
+             .agg(F.count_distinct("name").alias("n"), F.count_distinct("identifier").alias("i")).collect()}
+    got = {r.archive: (r.names_est, r.ids_est) for r in jobs.approx_distinct_headwords(spark, root).collect()}
+    assert set(got) == set(exact)
+    for a, (n, i) in exact.items():
+        assert abs(got[a][0] - n) <= 0.05 * n
+        assert abs(got[a][1] - i) <= 0.05 * i
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_page_size_quantiles_within_one_percent_of_rank(spark, folder):
+    root = data_dir(folder)
+    sizes = {}
+    for r in jobs.latest_revisions(spark, root).select("archive", F.length("html").alias("s")).collect():
+        sizes.setdefault(r.archive, []).append(r.s)
+    got = {r.archive: r for r in jobs.approx_page_size_quantiles(spark, root).collect()}
+    assert set(got) == set(sizes)
+    for a, values in sizes.items():
+        values.sort()
+        n = len(values)
+        row = got[a]
+        assert row.n_pages == n and row.max_size == values[-1]
+        for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            lo, hi = max(0, int(q * n - 0.01 * n) - 1), min(n - 1, int(q * n + 0.01 * n) + 1)
+            assert v in values[lo:hi + 1]
