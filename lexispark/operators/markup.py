@@ -63,7 +63,10 @@ class Document:
                  "last", "first_child", "text_start", "text_end", "text_parent",
                  "text_raw")
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, stop=None) -> None:
+        """Scan ``html``. ``stop(doc, i)``, called after each start tag, may end the scan
+        early; the table then holds only the elements opened so far, which suits facts read
+        from the head of a page."""
         self.html = html
         self.tag: list[str] = []
         self.attrs: list[dict[str, str]] = []
@@ -78,7 +81,7 @@ class Document:
         self.text_end: list[int] = []
         self.text_parent: list[int] = []
         self.text_raw: list[bool] = []
-        self._scan()
+        self._scan(stop)
 
     # -- building -------------------------------------------------------------------------
     def _add_text(self, a: int, b: int, parent: int, raw: bool = False) -> None:
@@ -122,7 +125,7 @@ class Document:
             self.first_child[parent] = i
         return i
 
-    def _scan(self) -> None:
+    def _scan(self, stop=None) -> None:
         html = self.html
         n = len(html)
         stack: list[int] = []
@@ -172,6 +175,9 @@ class Document:
                 if k >= 0:
                     self._close(stack, k, a, a)
             i = self._open(stack, name, parse_attrs(blob), a, b)
+            if stop is not None and stop(self, i):
+                pos = n
+                break
             if name in VOID or blob.rstrip().endswith("/"):
                 continue
             if name in RAW_TEXT:

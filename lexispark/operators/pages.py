@@ -84,6 +84,24 @@ def stylesheet_links(doc: Document, lang: str | None) -> tuple[str | None, str |
     return base, module
 
 
+def head_links_found(lang: str | None):
+    """A scan stop for ``stylesheet_links``: true once the first <base> and the first
+    stylesheet link to the language's loader have both been opened."""
+    mark = f"load.php?lang={lang}&modules="
+    seen = [False, False]
+
+    def stop(doc: Document, i: int) -> bool:
+        t = doc.tag[i]
+        if t == "base":
+            seen[0] = True
+        elif t == "link" and not seen[1]:
+            a = doc.attrs[i]
+            href = a.get("href")
+            seen[1] = a.get("rel") == "stylesheet" and href is not None and mark in href
+        return seen[0] and seen[1]
+    return stop
+
+
 def rule_matches(doc: Document, j: int, rule: Rule) -> bool:
     tag, attr, op, value = rule[4], rule[5], rule[6], rule[7]
     if tag is not None and doc.tag[j] != tag:
@@ -318,11 +336,14 @@ def page_facts(pages: DataFrame, parts: Sequence[str], rules: Sequence[Rule] = (
     headings = dict(LANGUAGE_HEADINGS)
     matchers: dict = {}
 
+    head_only = parts == ("modules",)
+
     def row(r):
         html = r["html"] or ""
-        doc = Document(html)
-        out = {}
         lang, project = r.get("lang"), r.get("project")
+        # Module links sit in the page head, so that fact alone needs no full scan.
+        doc = Document(html, head_links_found(lang) if head_only else None)
+        out = {}
         if "modules" in parts:
             out["base_url"], out["module_url"] = stylesheet_links(doc, lang)
         if "section" in parts:

@@ -201,3 +201,15 @@ def test_matcher_agrees_with_each_rule():
         assert Matcher(rules)(doc.tag[0], doc.attrs[0]) == expected
 
     check()
+
+
+def test_head_scan_finds_the_same_links():
+    from lexispark.operators.pages import head_links_found, stylesheet_links
+
+    pages = [page("<p>x</p>"), page("").replace("<base", "<!-- <base --><base"),
+             '<script>"<base href=a>"</script><link rel="stylesheet" href="/w/load.php?lang=en&modules=z">'
+             '<base href="b"><base href="c">',
+             "<p>no head at all", ""]
+    for html in pages:
+        full = stylesheet_links(Document(html), "en")
+        assert stylesheet_links(Document(html, head_links_found("en")), "en") == full
