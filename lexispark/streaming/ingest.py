@@ -52,7 +52,11 @@ def ingest_pending(spark: SparkSession, lines: DataFrame, members: DataFrame, le
         batch_id = (current.agg(F.max("batch_id")).first()[0] or 0) + 1
         started = time.time()
         picked = spark.createDataFrame(chosen, "archive string, shard string")
-        decoded = decode_lines(lines.join(F.broadcast(picked), ["archive", "shard"], "left_semi")).persist()
+        # Literal name lists (at most shards_per_batch each) reach the Parquet scan, so row
+        # groups of other shards are skipped; the semi join keeps exactly the chosen pairs.
+        candidates = lines.where(F.col("archive").isin(sorted({a for a, _ in chosen}))
+                                 & F.col("shard").isin(sorted({s for _, s in chosen})))
+        decoded = decode_lines(candidates.join(F.broadcast(picked), ["archive", "shard"], "left_semi")).persist()
         (decoded.where(F.col("error").isNull()).select(*RECORD_COLUMNS)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("archive", "shard").parquet(output))
