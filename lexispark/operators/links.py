@@ -36,6 +36,21 @@ def top_link_targets(links: DataFrame, n: int = 50) -> DataFrame:
             .select("archive", F.col("rank").cast("int").alias("rank"), "target", "n_pages", "n_links"))
 
 
+def broken_targets(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Cross-reference targets that no entry of the same archive has as its headword.
+
+    Targets are counted per archive first, so partial aggregation folds a popular target
+    map-side and the anti join then compares one row per distinct target with one row per
+    distinct headword; no key repeats on either side. ``n_pages`` counts linking pages and
+    ``n_links`` every link, repeats included.
+    """
+    per_target = (link_targets(links).groupBy("archive", "target")
+                  .agg(F.count_distinct("identifier").alias("n_pages"), F.count(F.lit(1)).alias("n_links")))
+    names = nodes.select("archive", F.col("name").alias("target")).distinct()
+    return (per_target.join(names, ["archive", "target"], "left_anti")
+            .select("archive", "target", "n_pages", "n_links"))
+
+
 def link_graph(nodes: DataFrame, links: DataFrame, salts: int = 16) -> DataFrame:
     """Edges (archive, src, dst): page src links to an entry dst whose name equals the target.
 

@@ -329,6 +329,18 @@ def top_link_targets(spark: SparkSession, root: str) -> DataFrame:
     return lk.top_link_targets(lk.link_table(f))
 
 
+def broken_cross_references(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-reference targets of the newest entries that match no headword of their archive.
+
+    These are the dead links of the finished dictionary, with how many pages link to each,
+    so editors can fix the most visible first. Each newest page is scanned once; its links
+    and headword are kept for the two sides of the anti join.
+    """
+    b = Build(spark, root)
+    facts = page_facts(b.latest, ["links"], keep=("archive", "identifier", "name")).persist()
+    return lk.broken_targets(lk.link_table(facts), facts.select("archive", "identifier", "name"))
+
+
 def link_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of every newest entry in its archive's cross-reference graph."""
     b = Build(spark, root)

@@ -376,3 +376,24 @@ def test_page_size_quantiles_within_one_percent_of_rank(spark, folder):
         for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             lo, hi = max(0, int(q * n - 0.01 * n) - 1), min(n - 1, int(q * n + 0.01 * n) + 1)
             assert v in values[lo:hi + 1]
+
+
+def test_broken_targets_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    names = ["cat", "dog", "Cat", "", "cat "]
+    nodes = [("a", i, names[i % len(names)]) for i in range(8)] + [("b", 20, "eel")]
+    links = []
+    for i in range(8):
+        for t in rng.choice(["cat", "dog", "eel", "owl", "", "Cat", "x:y"], size=rng.integers(0, 5)):
+            links.append(("a", i, len(links), "entry://" + str(t)))
+    links += [("a", 1, 99, "./plain"), ("b", 20, 100, "entry://cat"), ("b", 20, 101, "entry://cat")]
+    node_df = spark.createDataFrame(nodes, "archive string, identifier long, name string")
+    link_df = spark.createDataFrame(links, "archive string, identifier long, pos int, href string")
+    got = {(r.archive, r.target): (r.n_pages, r.n_links) for r in lk.broken_targets(link_df, node_df).collect()}
+    heads = {(a, n) for a, _, n in nodes}
+    expected = {}
+    for a, i, _, href in links:
+        if href.startswith("entry://") and (a, href[8:]) not in heads:
+            pages, n = expected.get((a, href[8:]), (set(), 0))
+            expected[(a, href[8:])] = (pages | {i}, n + 1)
+    assert got == {k: (len(p), n) for k, (p, n) in expected.items()}
