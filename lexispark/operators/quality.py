@@ -61,6 +61,26 @@ def approx_page_size_quantiles(entries: DataFrame, accuracy: int = 10_000) -> Da
                     "max_size"))
 
 
+def entry_size_report(entries: DataFrame, nearly_empty: float = 0.05, accuracy: int = 10_000) -> DataFrame:
+    """Per archive, how much of each page its cleaned entry keeps.
+
+    ``entries`` holds archive, raw_chars (the page) and clean_chars (the entry text), one row
+    per entry. kept_share is clean over raw characters for the whole archive; p10/p50/p90
+    estimate the per-entry share (rank error under 1/accuracy); n_nearly_empty counts
+    entries that keep less than ``nearly_empty`` of their page.
+    """
+    share = F.when(F.col("raw_chars") > 0, F.col("clean_chars") / F.col("raw_chars"))
+    q = F.percentile_approx(share, [0.1, 0.5, 0.9], accuracy)
+    return (entries.groupBy("archive")
+            .agg(F.count(F.lit(1)).alias("n_entries"), F.sum("raw_chars").cast("bigint").alias("raw_chars"),
+                 F.sum("clean_chars").cast("bigint").alias("clean_chars"), q.alias("_q"),
+                 F.count_if(share < nearly_empty).alias("n_nearly_empty"))
+            .select("archive", "n_entries", "raw_chars", "clean_chars",
+                    (F.col("clean_chars") / F.col("raw_chars")).alias("kept_share"),
+                    F.col("_q")[0].alias("p10_kept"), F.col("_q")[1].alias("p50_kept"),
+                    F.col("_q")[2].alias("p90_kept"), "n_nearly_empty"))
+
+
 def section_languages(facts: DataFrame) -> DataFrame:
     """Per dictionary archive and language, the entries carrying that language's section."""
     return (facts.select("archive", "identifier", F.explode("languages").alias("language"))

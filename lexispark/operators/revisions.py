@@ -38,13 +38,22 @@ def revision_digest(ts: str = "modified_at", name: str = "name", html: str = "ht
 
 
 def newest_per_key(records: DataFrame, key: Sequence[str] = KEY,
-                   extra: Sequence[Column] = ()) -> DataFrame:
-    """One row per key holding the preferred revision's name, modified_at and html."""
-    best = records.groupBy(*key).agg(F.min(revision_rank()).alias("_best"), *extra)
+                   extra: Sequence[Column] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """One row per key holding the preferred revision's name, modified_at and html.
+
+    ``carry`` names further columns taken from the preferred row; they follow the ranking
+    fields, so they never change which row is preferred. ``extra`` are more aggregates.
+    """
+    rank = revision_rank()
+    if carry:
+        rank = F.struct(*[rank.getField(f).alias(f) for f in ("neg_ts", "name", "html", "modified_at")],
+                        *[F.col(c).alias(c) for c in carry])
+    best = records.groupBy(*key).agg(F.min(rank).alias("_best"), *extra)
     others = [c for c in best.columns if c not in (*key, "_best")]
     return best.select(*key, F.col("_best.name").alias("name"),
                        F.col("_best.modified_at").alias("modified_at"),
-                       F.col("_best.html").alias("html"), *others)
+                       F.col("_best.html").alias("html"),
+                       *[F.col(f"_best.{c}").alias(c) for c in carry], *others)
 
 
 def newest_names(records: DataFrame, key: Sequence[str] = KEY) -> DataFrame:

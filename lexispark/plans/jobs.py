@@ -611,11 +611,27 @@ def clean_and_stage_articles(spark: SparkSession, root: str, mode: str = "greedy
             .agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct("identifier").alias("n_identifiers")))
 
 
-def _newest_clean_entries(b: Build, mode: str = "greedy") -> DataFrame:
-    cleaned = _cleaned(b, b.records, mode).where(F.col("status") == "ok")
-    content = cleaned.select("archive", "identifier", "name", "modified_at",
+def _newest_clean_entries(b: Build, mode: str = "greedy", with_raw_size: bool = False) -> DataFrame:
+    records = b.records.withColumn("raw_chars", F.length("html")) if with_raw_size else b.records
+    keep = ["archive", "shard", "line_no", "identifier", "name", "modified_at", "lang", "project"]
+    keep += ["raw_chars"] if with_raw_size else []
+    cleaned = clean_pages(records, b.rules, mode, keep=keep).where(F.col("status") == "ok")
+    carry = ["raw_chars"] if with_raw_size else []
+    content = cleaned.select("archive", "identifier", "name", "modified_at", *carry,
                              fold_lines_col("content").alias("html"))
-    return rv.newest_per_key(content)
+    return rv.newest_per_key(content, carry=carry)
+
+
+def entry_size_report(spark: SparkSession, root: str, mode: str = "greedy") -> DataFrame:
+    """Per archive, how much of each newest page its cleaned dictionary entry keeps.
+
+    Entries are those of the dictionary text (newest revision among the records that clean
+    successfully, content folded onto one line); sizes are characters of the page and of the
+    entry content. A page whose entry keeps almost nothing points at a rule or a page layout
+    that removes the article itself.
+    """
+    newest = _newest_clean_entries(Build(spark, root), mode, with_raw_size=True)
+    return qa.entry_size_report(newest.select("archive", "raw_chars", F.length("html").alias("clean_chars")))
 
 
 def export_dictionary_text(spark: SparkSession, root: str, mode: str = "greedy") -> DataFrame:

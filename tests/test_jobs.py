@@ -397,3 +397,28 @@ def test_broken_targets_match_brute_force(spark):
             pages, n = expected.get((a, href[8:]), (set(), 0))
             expected[(a, href[8:])] = (pages | {i}, n + 1)
     assert got == {k: (len(p), n) for k, (p, n) in expected.items()}
+
+
+def test_entry_size_report_operator(spark):
+    from lexispark.operators.quality import entry_size_report
+
+    rows = [("a", 100, 50), ("a", 200, 4), ("a", 0, 0), ("a", 10, 12), ("b", 7, 7)]
+    df = spark.createDataFrame(rows, "archive string, raw_chars long, clean_chars long")
+    got = {r.archive: r for r in entry_size_report(df).collect()}
+    a = got["a"]
+    assert (a.n_entries, a.raw_chars, a.clean_chars, a.n_nearly_empty) == (4, 310, 66, 1)
+    assert abs(a.kept_share - 66 / 310) < 1e-12
+    assert a.p50_kept in (0.5, 1.2) and a.p10_kept == 0.02 and a.p90_kept == 1.2
+    assert got["b"].kept_share == 1.0 and got["b"].n_nearly_empty == 0
+
+
+def test_entry_size_report_matches_dictionary_text(spark):
+    root = data_dir("sf0.01")
+    blocks = jobs.export_dictionary_text(spark, root).collect()
+    per = {}
+    for r in blocks:
+        content = r.entry.rsplit("\n", 2)[-2]
+        n, c = per.get(r.archive, (0, 0))
+        per[r.archive] = (n + 1, c + len(content))
+    got = {r.archive.split("=")[-1]: (r.n_entries, r.clean_chars) for r in jobs.entry_size_report(spark, root).collect()}
+    assert {k.split("=")[-1]: v for k, v in per.items()} == got
