@@ -461,9 +461,9 @@ def stylesheet_request_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- outlines -------------------------------------------------------------------------------
-def _outline(b: Build, outer: bool = False) -> DataFrame:
-    facts = page_facts(b.latest, ["headings", "toc"])
-    return ol.outline(ol.explode_headings(facts, outer=outer))
+def _page_outlines(b: Build, parts: tuple[str, ...] = ("headings",)) -> DataFrame:
+    """Each newest page's folded outline, computed in the page's own row (no shuffle)."""
+    return ol.page_outlines(page_facts(b.latest, list(parts)))
 
 
 def extract_headings(spark: SparkSession, root: str) -> DataFrame:
@@ -474,24 +474,22 @@ def extract_headings(spark: SparkSession, root: str) -> DataFrame:
 
 def number_headings(spark: SparkSession, root: str) -> DataFrame:
     """Hierarchical section number of every heading."""
-    f = page_facts(Build(spark, root).latest, ["headings"])
-    return ol.number_headings(ol.explode_headings(f)).select(*KEY, "pos", "level", "number")
+    return ol.explode_outline(_page_outlines(Build(spark, root))).select(*KEY, "pos", "level", "number")
 
 
 def nest_headings(spark: SparkSession, root: str) -> DataFrame:
     """Parent of every heading and whether the table of contents lists it."""
-    f = page_facts(Build(spark, root).latest, ["headings"])
-    return ol.nest_headings(ol.explode_headings(f)).select(*KEY, "pos", "listed", "parent_pos")
+    return ol.explode_outline(_page_outlines(Build(spark, root))).select(*KEY, "pos", "listed", "parent_pos")
 
 
 def build_toc(spark: SparkSession, root: str) -> DataFrame:
     """Numbered table of contents of pages with enough headings and no contents box."""
-    return ol.build_toc(_outline(Build(spark, root)))
+    return ol.toc_of_pages(_page_outlines(Build(spark, root), ("headings", "toc")))
 
 
 def outline_depth_profile(spark: SparkSession, root: str) -> DataFrame:
     """Pages per archive by number of listed outline levels."""
-    return ol.outline_depth_profile(_outline(Build(spark, root), outer=True))
+    return ol.depth_profile_of_pages(_page_outlines(Build(spark, root), ("headings", "toc")))
 
 
 def flag_back_matter(spark: SparkSession, root: str) -> DataFrame:

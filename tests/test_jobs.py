@@ -422,3 +422,21 @@ def test_entry_size_report_matches_dictionary_text(spark):
         per[r.archive] = (n + 1, c + len(content))
     got = {r.archive.split("=")[-1]: (r.n_entries, r.clean_chars) for r in jobs.entry_size_report(spark, root).collect()}
     assert {k.split("=")[-1]: v for k, v in per.items()} == got
+
+
+def test_page_fold_agrees_with_windows(spark):
+    rng = np.random.default_rng(17)
+    pages = [[int(x) for x in rng.integers(2, 5, size=rng.integers(1, 10))] for _ in range(80)]
+    pages += [[2, 3, 3, 4, 2, 4, 3], [3, 2, 3], [4, 3, 2, 4], [2]]
+    rows = headings_df(spark, pages)
+    windows = {(r.identifier, r.pos): (r.number, r.listed, r.parent_pos) for r in ol.outline(rows).collect()}
+    facts = (rows.groupBy("archive", "identifier")
+             .agg(F.collect_list(F.struct("pos", "level", "heading_id", "text")).alias("headings"))
+             .withColumn("has_toc", F.lit(False)))
+    outlined = ol.page_outlines(facts)
+    folded = {(r.identifier, r.pos): (r.number, r.listed, r.parent_pos)
+              for r in ol.explode_outline(outlined).collect()}
+    assert folded == windows
+    by_windows = {r.identifier: r for r in ol.build_toc(ol.outline(rows).withColumn("has_toc", F.lit(False))).collect()}
+    by_fold = {r.identifier: r for r in ol.toc_of_pages(outlined).collect()}
+    assert by_fold == by_windows
