@@ -35,6 +35,7 @@ from lexispark.operators.records import quarantine_records as quarantine_lines
 from lexispark.operators.records import write_quarantine
 from lexispark.operators.rules import select_profile_rules as select_rules
 from lexispark.operators.rules import rule_yield as rule_yield_of
+from lexispark.operators.skew import broadcast_if_small
 from lexispark.operators.rules import supported_rules
 from lexispark.profiles import Profile, archive_lang, archive_project
 from lexispark.sources import tables as out
@@ -228,9 +229,9 @@ def changed_entries_since(spark: SparkSession, root: str, since: str = "2024-07-
 def merge_new_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Upsert records of unfinished shards into the entry table built from finished ones."""
     b = Build(spark, root)
-    done = lg.done_shards(b.ledger)
-    old = b.records.join(F.broadcast(done), ["archive", "shard"], "left_semi")
-    new = b.records.join(F.broadcast(done), ["archive", "shard"], "left_anti")
+    done = broadcast_if_small(lg.done_shards(b.ledger))
+    old = b.records.join(done, ["archive", "shard"], "left_semi")
+    new = b.records.join(done, ["archive", "shard"], "left_anti")
     table = b.out_dir("entry-table")
     out.write_entry_table(rv.newest_per_key(old), table)
     staged = out.upsert_entries(spark, new, table, b.out_dir("staging"))
