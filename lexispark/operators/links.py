@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexispark.functions.urls import ENTRY_SCHEME, entry_href
-from lexispark.operators.skew import broadcast_if_small, salted_join
+from lexispark.operators.skew import broadcast_if_small, skew_join
 
 KEY = ("archive", "identifier")
 
@@ -51,14 +51,15 @@ def broken_targets(links: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("archive", "target", "n_pages", "n_links"))
 
 
-def link_graph(nodes: DataFrame, links: DataFrame, salts: int = 16) -> DataFrame:
+def link_graph(nodes: DataFrame, links: DataFrame, share: float = 0.001) -> DataFrame:
     """Edges (archive, src, dst): page src links to an entry dst whose name equals the target.
 
-    Many pages link to a few popular headwords, so the name join is salted.
+    Many pages link to a few popular headwords, so targets holding ``share`` of the links
+    join by broadcast and the rest by shuffle (``skew_join``).
     """
     targets = link_targets(links).select("archive", F.col("identifier").alias("src"), "target").distinct()
     names = nodes.select("archive", F.col("name").alias("target"), F.col("identifier").alias("dst"))
-    edges = salted_join(targets, names, ["archive", "target"], "inner", salts)
+    edges = skew_join(targets, names, ["archive", "target"], "inner", share)
     return edges.where(F.col("src") != F.col("dst")).select("archive", "src", "dst").distinct()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexispark.functions.text import strip_ws, ws_sql
-from lexispark.operators.skew import salted_join
+from lexispark.operators.skew import skew_join
 
 
 def request_lang(lang="lang"):
@@ -23,22 +23,23 @@ def dictionary_keys(entries: DataFrame) -> DataFrame:
     return entries.select("lang", F.col("name").alias("word"), "identifier", "name")
 
 
-def dictionary_lookup(requests: DataFrame, entries: DataFrame, salts: int = 16) -> DataFrame:
+def dictionary_lookup(requests: DataFrame, entries: DataFrame, share: float = 0.001) -> DataFrame:
     """Entries whose headword equals the requested word exactly, in the requested language.
 
     A request without a match (or without a word) gives one row with NULL identifier and
-    name. A tenth of requests may ask for one word, so the join is salted.
+    name. A tenth of requests may ask for one word, so words holding ``share`` of the
+    requests join by broadcast and the rest by shuffle (``skew_join``).
     """
     req = requests.select("request_id", request_lang("lang").alias("lang"), "word")
-    return (salted_join(req, dictionary_keys(entries), ["lang", "word"], "left", salts)
+    return (skew_join(req, dictionary_keys(entries), ["lang", "word"], "left", share)
             .select("request_id", "identifier", "name"))
 
 
-def request_hits(requests: DataFrame, entries: DataFrame, salts: int = 16) -> DataFrame:
+def request_hits(requests: DataFrame, entries: DataFrame, share: float = 0.001) -> DataFrame:
     """Every request with its day, language and whether any entry answers it."""
     keys = dictionary_keys(entries).select("lang", "word").distinct().withColumn("_hit", F.lit(True))
     req = requests.select("request_id", "requested_at", request_lang("lang").alias("lang"), "word")
-    return (salted_join(req, keys, ["lang", "word"], "left", salts)
+    return (skew_join(req, keys, ["lang", "word"], "left", share)
             .select("request_id", F.to_date("requested_at").alias("day"), "lang", "word",
                     F.coalesce(F.col("_hit"), F.lit(False)).alias("hit")))
 

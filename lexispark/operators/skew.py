@@ -17,16 +17,39 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left",
-                salts: int = 16) -> DataFrame:
-    """Equi-join where a few keys of ``big`` may hold a large share of its rows.
+def _all_not_null(on: Sequence[str]):
+    cond = F.col(on[0]).isNotNull()
+    for c in on[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
-    Every ``big`` row gets a pseudo-random salt in [0, salts) and every ``small`` row is
-    repeated once per salt, so one hot key is spread over ``salts`` tasks instead of one.
-    ``how`` must keep all ``big`` rows at most once ('inner', 'left', 'left_semi', 'left_anti').
+
+def hot_keys(df: DataFrame, on: Sequence[str], share: float = 0.001) -> DataFrame:
+    """Keys that hold at least ``share`` of the rows of ``df``; NULL keys are never hot.
+
+    At most 1/share keys can pass, so the result has a proven size bound. The per-key counts
+    fold map-side before their shuffle, so the count itself is not skewed.
+    """
+    counts = df.where(_all_not_null(on)).groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.count()
+    return counts.where(F.col("_n") >= F.lit(max(1.0, share * total))).select(*on)
+
+
+def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left",
+              share: float = 0.001) -> DataFrame:
+    """Equi-join where a few keys may hold a large share of ``big``'s rows.
+
+    Keys holding at least ``share`` of ``big`` (at most 1/share of them) are split off: their
+    rows of ``big`` join ``small``'s matching rows by broadcast, when a count proves those
+    small, so a hot key is spread over every map task. All other rows join by an ordinary
+    shuffle, and nothing is replicated for them. ``how`` must keep every ``big`` row at most
+    once per match ('inner', 'left', 'left_outer', 'left_semi', 'left_anti').
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
-        raise ValueError(f"salted_join does not support how={how!r}")
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)).cast("int"))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")
+        raise ValueError(f"skew_join does not support how={how!r}")
+    on = list(on)
+    hot = F.broadcast(hot_keys(big, on, share))
+    big_hot = big.join(hot, on, "left_semi")
+    big_cold = big.join(hot, on, "left_anti")
+    small_hot = broadcast_if_small(small.join(hot, on, "left_semi"))
+    return big_hot.join(small_hot, on, how).unionByName(big_cold.join(small, on, how))

@@ -440,3 +440,17 @@ def test_page_fold_agrees_with_windows(spark):
     by_windows = {r.identifier: r for r in ol.build_toc(ol.outline(rows).withColumn("has_toc", F.lit(False))).collect()}
     by_fold = {r.identifier: r for r in ol.toc_of_pages(outlined).collect()}
     assert by_fold == by_windows
+
+
+def test_skew_join_equals_plain_join(spark):
+    from lexispark.operators.skew import skew_join
+
+    rng = np.random.default_rng(23)
+    keys = ["hot"] * 300 + [f"k{i}" for i in rng.integers(0, 50, size=200)] + [None] * 20
+    big = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id long, k string")
+    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("k7", 4), (None, 5), ("zz", 6)],
+                                  "k string, v long")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        got = sorted(map(tuple, skew_join(big, small, ["k"], how, share=0.1).collect()), key=repr)
+        want = sorted(map(tuple, big.join(small, ["k"], how).collect()), key=repr)
+        assert got == want, how
