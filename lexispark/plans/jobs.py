@@ -343,11 +343,14 @@ def broken_cross_references(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_rank(spark: SparkSession, root: str) -> DataFrame:
-    """PageRank of every newest entry in its archive's cross-reference graph."""
+    """PageRank of every newest entry in its archive's cross-reference graph.
+
+    Each newest page is scanned once; its links and headword (not the page) are kept for the
+    nodes, the hot-target check and the edges.
+    """
     b = Build(spark, root)
-    latest = b.latest.persist()
-    f = page_facts(latest, ["links"])
-    return lk.link_rank(spark, latest.select("archive", "identifier", "name"), lk.link_table(f))
+    facts = page_facts(b.latest, ["links"], keep=("archive", "identifier", "name")).persist()
+    return lk.link_rank(spark, facts.select("archive", "identifier", "name"), lk.link_table(facts))
 
 
 def section_languages(spark: SparkSession, root: str) -> DataFrame:
