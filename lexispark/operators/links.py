@@ -64,72 +64,61 @@ def link_graph(nodes: DataFrame, links: DataFrame, share: float = 0.001) -> Data
 
 
 def link_rank(spark, nodes: DataFrame, links: DataFrame, damping: float = 0.85,
-              tol: float = 1e-9, max_iter: int = 200, checkpoint_every: int = 10) -> DataFrame:
+              tol: float = 1e-10, max_iter: int = 400, check_every: int = 10) -> DataFrame:
     """PageRank of every entry in its archive's cross-reference graph.
 
     Uniform teleport over the archive's N entries; entries without out-links spread their
-    score evenly over all N. Iterates until the largest per-archive L1 change is below
-    ``tol``.
-
-    The state holds one row per entry with its out-link list, so an iteration is a single
-    ``explode`` and ``groupBy``: every entry sends its share along each out-link and a copy
-    of itself, and the shuffle on (archive, identifier) rebuilds the state. There is no
-    join, the state is read once per iteration so the plan grows linearly, and partial
-    aggregation folds the links to a popular entry before they are shuffled. The dangling
-    mass (one number per archive) comes back with the convergence check. The state is cut
-    by a reliable checkpoint (in the session's checkpoint folder) every ``checkpoint_every``
-    iterations, and kept cached in between.
+    score evenly over all N. Both terms are multiples of the all-ones vector, so the scores
+    are proportional to the solution y of y = damping * P^T y + 1 (P the link matrix, rows of
+    entries without out-links zero), normalised to sum 1 per archive at the end. Iterating y
+    needs no per-iteration total, so ``check_every`` iterations run as one job of chained
+    shuffles. Each iteration is one ``explode`` and ``groupBy``: every entry sends its share
+    along each out-link and a copy of itself (carrying its out-link list, bounded by the
+    links written on the page); partial aggregation folds the links to a popular entry
+    before the shuffle. At every check the state is cut by a reliable checkpoint (in the
+    session's checkpoint folder), and iteration stops once each archive's L1 change,
+    relative to its total, is below ``tol``; the error in L1 is then at most
+    damping / (1 - damping) times that change.
     """
     from lexispark.session import checkpoint_root
 
     checkpoint_root(spark)
     v = nodes.select("archive", "identifier").distinct()
     edges = link_graph(nodes, links).checkpoint()
-    # One row per archive: the number of archives bounds it.
-    sizes = broadcast_if_small(v.groupBy("archive").agg(F.count(F.lit(1)).cast("double").alias("n")))
-    # A page's out-link list is bounded by the links written on that page.
     adjacency = edges.groupBy("archive", F.col("src").alias("identifier")).agg(
         F.array_sort(F.collect_list("dst")).alias("out"))
-    state = (v.join(sizes, "archive").join(adjacency, ["archive", "identifier"], "left")
-             .select("archive", "identifier", "n", "out", (F.lit(1.0) / F.col("n")).alias("score"))
+    state = (v.join(adjacency, ["archive", "identifier"], "left")
+             .select("archive", "identifier", "out", F.lit(None).cast("double").alias("old"),
+                     F.lit(1.0).alias("y"))
              .checkpoint())
-    dangling = {r[0]: r[1] for r in state.where(F.col("out").isNull())
-                .groupBy("archive").agg(F.sum("score")).collect()}
-    part = "struct<id:bigint,share:double,old:double,n:double,out:array<bigint>>"
-    for it in range(1, max_iter + 1):
-        # One row per archive, made on the driver: a local relation whose values stay out of
-        # the generated code, so every iteration reuses the compiled plan.
-        lost = spark.createDataFrame([(k, float(d)) for k, d in dangling.items()],
-                                     "archive string, lost double")
-        me = F.struct(F.col("identifier").alias("id"), F.lit(0.0).alias("share"),
-                      F.col("score").alias("old"), F.col("n").alias("n"), F.col("out").alias("out"))
-        sends = F.transform(F.coalesce(F.col("out"), F.array().cast("array<bigint>")),
-                            lambda d: F.struct(d.alias("id"), (F.col("score") / F.size("out")).alias("share"),
-                                               F.lit(None).cast("double").alias("old"),
-                                               F.lit(None).cast("double").alias("n"),
-                                               F.lit(None).cast("array<bigint>").alias("out")))
-        parts = state.select("archive", F.explode(F.concat(F.array(me.cast(part)), sends.cast(f"array<{part}>")))
-                             .alias("p"))
-        gathered = (parts.groupBy("archive", F.col("p.id").alias("identifier"))
-                    .agg(F.sum("p.share").alias("inflow"), F.max("p.old").alias("old"),
-                         F.max("p.n").alias("n"), F.max("p.out").alias("out")))
-        new = (gathered.join(F.broadcast(lost), "archive", "left")
-               .select("archive", "identifier", "n", "out", "old",
-                       ((1.0 - damping) / F.col("n")
-                        + damping * (F.col("inflow") + F.coalesce(F.col("lost"), F.lit(0.0)) / F.col("n")))
-                       .alias("score")))
-        new = new.checkpoint() if it % checkpoint_every == 0 else new.persist()
-        stats = (new.groupBy("archive")
-                 .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("d"),
-                      F.sum(F.when(F.col("out").isNull(), F.col("score"))).alias("lost"))
+    part = "struct<id:bigint,share:double,old:double,out:array<bigint>>"
+    done = 0
+    while done < max_iter:
+        for _ in range(min(check_every, max_iter - done)):
+            me = F.struct(F.col("identifier").alias("id"), F.lit(0.0).alias("share"),
+                          F.col("y").alias("old"), F.col("out").alias("out"))
+            sends = F.transform(F.coalesce(F.col("out"), F.array().cast("array<bigint>")),
+                                lambda d: F.struct(d.alias("id"), (F.col("y") / F.size("out")).alias("share"),
+                                                   F.lit(None).cast("double").alias("old"),
+                                                   F.lit(None).cast("array<bigint>").alias("out")))
+            parts = state.select("archive", F.explode(F.concat(F.array(me.cast(part)), sends.cast(f"array<{part}>")))
+                                 .alias("p"))
+            state = (parts.groupBy("archive", F.col("p.id").alias("identifier"))
+                     .agg(F.sum("p.share").alias("inflow"), F.max("p.old").alias("old"),
+                          F.max("p.out").alias("out"))
+                     .select("archive", "identifier", "out", "old",
+                             (F.lit(1.0) + damping * F.col("inflow")).alias("y")))
+            done += 1
+        state = state.checkpoint()
+        stats = (state.groupBy("archive")
+                 .agg((F.sum(F.abs(F.col("y") - F.col("old"))) / F.sum("y")).alias("d"))
                  .collect())
-        state.unpersist()
-        state = new.drop("old")
-        dangling = {r.archive: r.lost for r in stats if r.lost is not None}
         if not stats or max(r.d for r in stats) < tol:
             break
+    # One row per archive: the number of archives bounds it.
+    totals = broadcast_if_small(state.groupBy("archive").agg(F.sum("y").alias("_total")))
     in_deg = edges.groupBy("archive", F.col("dst").alias("identifier")).agg(
         F.count(F.lit(1)).alias("in_degree"))
-    return (state.join(in_deg, ["archive", "identifier"], "left")
-            .select("archive", "identifier", "score",
+    return (state.join(totals, "archive").join(in_deg, ["archive", "identifier"], "left")
+            .select("archive", "identifier", (F.col("y") / F.col("_total")).alias("score"),
                     F.coalesce(F.col("in_degree"), F.lit(0)).cast("bigint").alias("in_degree")))
