@@ -56,18 +56,21 @@ def newest_per_key(records: DataFrame, key: Sequence[str] = KEY,
                        *[F.col(f"_best.{c}").alias(c) for c in carry], *others)
 
 
-def newest_names(records: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+def newest_names(records: DataFrame, key: Sequence[str] = KEY, extra: Sequence[Column] = ()) -> DataFrame:
     """Headword and instant of every key's newest revision, without its page.
 
     Revisions are ranked by latest instant, then smallest name. When two revisions share the
     instant and the name, the page breaks the tie in the full ranking, but the name is the
     same either way; so this gives the name of ``newest_per_key`` while shuffling a few
-    bytes per record instead of pages. Adds the archive's ``lang`` and ``project``.
+    bytes per record instead of pages. Adds the archive's ``lang`` and ``project``, and any
+    ``extra`` aggregates.
     """
     rank = F.struct((-F.unix_micros(F.col("modified_at"))).alias("neg_ts"), F.col("name"), F.col("modified_at"))
-    best = records.groupBy(*key).agg(F.min(rank).alias("_b"))
+    best = records.groupBy(*key).agg(F.min(rank).alias("_b"), *extra)
+    others = [c for c in best.columns if c not in (*key, "_b")]
     return best.select(*key, F.col("_b.name").alias("name"), F.col("_b.modified_at").alias("modified_at"),
-                       archive_lang("archive").alias("lang"), archive_project("archive").alias("project"))
+                       archive_lang("archive").alias("lang"), archive_project("archive").alias("project"),
+                       *others)
 
 
 def count_revisions(records: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
@@ -96,7 +99,7 @@ def latest_revisions(records: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
 def latest_as_of(records: DataFrame, cutoff: str, key: Sequence[str] = KEY) -> DataFrame:
     """The dictionary as it stood at ``cutoff``: newest revision not after that instant."""
     at = F.lit(cutoff).cast("timestamp")
-    return (newest_per_key(records.where(F.col("modified_at") <= at), key)
+    return (newest_names(records.where(F.col("modified_at") <= at), key)
             .select(*key, "name", "modified_at"))
 
 
@@ -104,7 +107,7 @@ def changed_since(records: DataFrame, since: str, key: Sequence[str] = KEY) -> D
     """Articles whose newest revision is after ``since``: 'updated' if one existed before."""
     at = F.lit(since).cast("timestamp")
     had_old = F.max((F.col("modified_at") <= at).cast("int")).alias("_had_old")
-    best = newest_per_key(records, key, extra=[had_old])
+    best = newest_names(records, key, extra=[had_old])
     return (best.where(F.col("modified_at") > at)
             .select(*key, "name", "modified_at",
                     F.when(F.col("_had_old") == 1, F.lit("updated")).otherwise(F.lit("new"))
