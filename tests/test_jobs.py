@@ -454,3 +454,13 @@ def test_skew_join_equals_plain_join(spark):
         got = sorted(map(tuple, skew_join(big, small, ["k"], how, share=0.1).collect()), key=repr)
         want = sorted(map(tuple, big.join(small, ["k"], how).collect()), key=repr)
         assert got == want, how
+
+
+def test_hot_keys_are_the_frequent_ones(spark):
+    from lexispark.operators.skew import hot_keys
+
+    keys = ["a"] * 500 + ["b"] * 120 + [f"k{i}" for i in range(300)] + [None] * 200
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = sorted(r.k for r in hot_keys(df, ["k"], share=0.1).collect())
+    assert got == ["a", "b"]  # 500 and 120 of 1120 rows; NULL (200 rows) is never hot
+    assert len(hot_keys(df, ["k"], share=0.01).collect()) <= 100
