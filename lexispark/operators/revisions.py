@@ -122,7 +122,9 @@ def revision_history(records: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """
     copies = (records.groupBy(*key, "modified_at", "name", "html")
               .agg(F.count(F.lit(1)).alias("n_copies")))
-    per_instant = (copies.groupBy(*key, "modified_at")
+    # One row per distinct revision is left, so hashing by article is not skewed; the
+    # per-instant aggregation and the window then reuse that partitioning.
+    per_instant = (copies.repartition(*key).groupBy(*key, "modified_at")
                    .agg(F.min(F.struct("name", "html", "n_copies")).alias("_k"))
                    .select(*key, F.col("modified_at").alias("valid_from"),
                            F.col("_k.name").alias("name"), F.col("_k.n_copies").alias("n_copies")))
