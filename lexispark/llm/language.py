@@ -107,9 +107,8 @@ class SuffixTree:
         other = seen - np.bincount(which, n, len(codes)) + kinds
         parent = 10 ** self.log_probability([context % SYMBOLS ** d for d in range(1, len(self.states) + 1)], symbol)
         p = (n + other[which] * parent) / (seen + kinds)[which]
-        gain = np.bincount(which, n * np.log(p / parent), len(codes))
-        rest = seen - np.bincount(which, n, len(codes))
-        gain += np.where(rest > 0, rest * np.log(np.maximum(other, 1e-9) / (seen + kinds)), 0)
+        rest = other - kinds
+        gain = np.bincount(which, n * np.log(p / parent), len(codes)) + rest * np.log(np.maximum(other, 1) / (seen + kinds))
         state = gain > kinds
         self.states.append(codes[state])
         self.backoff.append(np.log10(other[state] / (seen + kinds)[state]))
@@ -182,13 +181,14 @@ def _root(counts: DataFrame) -> SuffixTree:
     order = np.argsort(words)
     words, n = words[order], n[order]
     np.subtract.at(sums, (words & np.uint64(CLASSES - 1)).astype(np.int64), n + 1)
-    with np.errstate(divide="ignore"):
-        root = np.log10(np.concatenate([sums, n + 1]) / max(total + distinct, 1))
+    root = np.log10(np.maximum(np.concatenate([sums, n + 1]) / max(total + distinct, 1), 1e-300))
     return SuffixTree(words, total, distinct, root)
 
 
 def learn_tree(training: DataFrame, tree: SuffixTree) -> SuffixTree:
     """Add states to ``tree``, one pass over the training texts (column text) per depth."""
+    if not tree.total:
+        return tree
     candidates = np.arange(CLASSES + len(tree.words), dtype=np.int64)
     for depth in range(1, DEPTH + 1):
         shared = training.sparkSession.sparkContext.broadcast((tree, candidates))
