@@ -9,6 +9,8 @@ from lexispark.operators.ledger import NDJSON
 from lexispark.operators.skew import broadcast_if_small
 
 BINS_PER_SHARD = 3
+# Times are staged to the microsecond, so revisions keep their order.
+STAGED_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def bin_counts(members: DataFrame, archives: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def write_staged(binned: DataFrame, path: str) -> None:
     """
     (binned.select("archive", "bin", "identifier", "name", F.col("modified_at").alias("date_modified"), "html")
      .hint("rebalance", "archive", "bin")
-     .write.mode("append").partitionBy("archive", "bin").json(path))
+     .write.mode("append").option("timestampFormat", STAGED_TIME).partitionBy("archive", "bin").json(path))
 
 
 STAGED_SCHEMA = ("identifier bigint, name string, date_modified timestamp, html string, "
@@ -51,7 +53,7 @@ STAGED_SCHEMA = ("identifier bigint, name string, date_modified timestamp, html
 
 def read_staged(spark, path: str) -> DataFrame:
     """Typed scan of staged bins; the time text becomes an instant, read in the session zone."""
-    return (spark.read.schema(STAGED_SCHEMA).json(path)
+    return (spark.read.schema(STAGED_SCHEMA).option("timestampFormat", STAGED_TIME).json(path)
             .select("archive", "bin", "identifier", "name", F.col("date_modified").alias("modified_at"), "html"))
 
 
@@ -63,8 +65,8 @@ def bin_balance(binned: DataFrame) -> DataFrame:
                         F.max("n_records").alias("max_records"), F.min("n_records").alias("min_records"),
                         F.sum("n_records").alias("_total")))
     top = (binned.groupBy("archive", "identifier").agg(F.count(F.lit(1)).alias("n"))
-           .groupBy("archive").agg(F.max(F.struct(F.col("n"), -F.col("identifier"))).alias("_t"))
-           .select("archive", (-F.col("_t.col2")).alias("top_identifier"), F.col("_t.n").alias("top_records")))
+           .groupBy("archive").agg(F.max(F.struct(F.col("n"), F.bitwise_not("identifier").alias("not_id"))).alias("_t"))
+           .select("archive", F.bitwise_not("_t.not_id").alias("top_identifier"), F.col("_t.n").alias("top_records")))
     return (per_archive.join(top, "archive")
             .select("archive", "n_bins", "n_used", "max_records", "min_records",
                     (F.col("max_records") / (F.col("_total") / F.col("n_bins"))).alias("skew"),

@@ -63,8 +63,14 @@ def link_graph(nodes: DataFrame, links: DataFrame, share: float = 0.001) -> Data
     return edges.where(F.col("src") != F.col("dst")).select("archive", "src", "dst").distinct()
 
 
+def orphans(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Entries (archive, identifier and more) that no other entry of their archive links to."""
+    linked = link_graph(entries, links).select("archive", F.col("dst").alias("identifier")).distinct()
+    return entries.join(linked, ["archive", "identifier"], "left_anti")
+
+
 def link_rank(spark, nodes: DataFrame, links: DataFrame, damping: float = 0.85,
-              tol: float = 1e-10, max_iter: int = 400, check_every: int = 10) -> DataFrame:
+              tol: float = 1e-10, check_every: int = 10) -> DataFrame:
     """PageRank of every entry in its archive's cross-reference graph.
 
     Uniform teleport over the archive's N entries; entries without out-links spread their
@@ -92,9 +98,8 @@ def link_rank(spark, nodes: DataFrame, links: DataFrame, damping: float = 0.85,
                      F.lit(1.0).alias("y"))
              .checkpoint())
     part = "struct<id:bigint,share:double,old:double,out:array<bigint>>"
-    done = 0
-    while done < max_iter:
-        for _ in range(min(check_every, max_iter - done)):
+    while True:  # each iteration shrinks the change by the damping factor at least
+        for _ in range(check_every):
             me = F.struct(F.col("identifier").alias("id"), F.lit(0.0).alias("share"),
                           F.col("y").alias("old"), F.col("out").alias("out"))
             sends = F.transform(F.coalesce(F.col("out"), F.array().cast("array<bigint>")),
@@ -108,7 +113,6 @@ def link_rank(spark, nodes: DataFrame, links: DataFrame, damping: float = 0.85,
                           F.max("p.out").alias("out"))
                      .select("archive", "identifier", "out", "old",
                              (F.lit(1.0) + damping * F.col("inflow")).alias("y")))
-            done += 1
         state = state.checkpoint()
         stats = (state.groupBy("archive")
                  .agg((F.sum(F.abs(F.col("y") - F.col("old"))) / F.sum("y")).alias("d"))

@@ -32,7 +32,7 @@ TR_STOPS = frozenset({"table"})
 TD_STOPS = frozenset({"tr", "table"})
 
 _TOKEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(/)?([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|![^>]*>|\?[^>]*>)",
+    r"<(?:!--.*?(?:-->|\Z)|(/)?([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|![^>]*>|\?[^>]*>)",
     re.S)
 _ATTR = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+)))?""")
 _RAW_END = {t: re.compile(r"</" + t + r"(?=[\s/>])[^>]*>?", re.I) for t in RAW_TEXT}

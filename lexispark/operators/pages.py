@@ -49,7 +49,8 @@ FACT_FIELDS = {
     "headings": [T.StructField("headings", T.ArrayType(HEADING))],
     "anchors": [T.StructField("anchors", T.ArrayType(ANCHOR))],
     "toc": [T.StructField("has_toc", T.BooleanType())],
-    "prune": [T.StructField("n_drop", T.IntegerType()), T.StructField("n_drop_parent", T.IntegerType())],
+    "prune_drop": [T.StructField("n_pruned", T.IntegerType()), T.StructField("pruned_html", T.StringType())],
+    "prune_drop_parent": [T.StructField("n_pruned", T.IntegerType()), T.StructField("pruned_html", T.StringType())],
     "retitled": [T.StructField("section_html", T.StringType())],
     "rule_hits": [T.StructField("rule_hits", T.ArrayType(RULE_HIT))],
 }
@@ -369,10 +370,11 @@ def page_facts(pages: DataFrame, parts: Sequence[str], rules: Sequence[Rule] = (
             out["anchors"] = anchors_of(doc)
         if "toc" in parts:
             out["has_toc"] = has_toc(doc)
-        if "prune" in parts:
+        if "prune_drop" in parts or "prune_drop_parent" in parts:
             drop, parent = profile_matchers(rules, project, lang, mode, matchers)
-            d, dp = pruned_elements(doc, drop, parent, range(len(doc)))
-            out["n_drop"], out["n_drop_parent"] = len(d), len(dp)
+            gone = pruned_elements(doc, drop, parent, range(len(doc)))["prune_drop_parent" in parts]
+            out["n_pruned"] = len(gone)
+            out["pruned_html"] = splice(html, 0, len(html), [(doc.start[j], doc.end[j]) for j in gone], {})
         if "retitled" in parts:
             out["section_html"] = retitled_section(doc, r.get("name"), headings.get(lang))
         if "rule_hits" in parts:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.functions.text import strip_ws
@@ -10,10 +10,27 @@ from lexispark.functions.times import parse_instant
 from lexispark.profiles import archive_lang, archive_project
 
 LINE_COLUMNS = ["archive", "shard", "line_no"]
+QUARANTINE_COLUMNS = [*LINE_COLUMNS, "raw", "error"]
 RECORD_COLUMNS = ["archive", "shard", "line_no", "identifier", "name", "modified_at", "html",
                   "lang", "project"]
 
 
+def with_value(lines: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, raw among them, with the one JSON value that raw holds as the variant ``_v``.
+
+    _v is NULL for anything else. The parser stops after the first value, so the text is parsed
+    as the first of two elements of an array, the second being its hash: text after the value
+    breaks that array. One-element inlines are plan barriers, below which no filter on a decoded
+    field can be pushed, so each line is parsed once instead of once per check.
+    """
+    code = F.xxhash64("raw")
+    pair = F.try_parse_json(F.concat(F.lit("["), "raw", F.lit(","), code.cast("string"), F.lit("]")))
+    parsed = lines.select(*columns, F.inline(F.array(F.struct(pair.alias("_pair")))))
+    whole = F.try_variant_get("_pair", "$[1]", "bigint") == code
+    value = F.when(whole, F.variant_get("_pair", "$[0]", "variant"))
+    return parsed.select(*columns, F.inline(F.array(F.struct(value.alias("_v")))))
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Attach the decoded record fields and an ``error`` to every line, in one narrow pass.
 
@@ -22,10 +39,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     and ``article_body.html`` is a JSON string. ``error`` names the first failed check and is
     NULL for records. Other fields are ignored.
     """
-    # The one-element inline is a plan barrier: filters on the decoded fields cannot be pushed
-    # below it, so each line is parsed exactly once instead of once per check.
-    parsed = lines.select(*LINE_COLUMNS, "raw",
-                          F.inline(F.array(F.struct(F.try_parse_json(F.col("raw")).alias("_v")))))
+    parsed = with_value(lines, *LINE_COLUMNS, "raw")
     v = F.col("_v")
     id_t = F.schema_of_variant(F.variant_get(v, "$.identifier", "variant"))
     name_t = F.schema_of_variant(F.variant_get(v, "$.name", "variant"))
@@ -83,13 +97,23 @@ def failed_lines(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
     failed = (outcomes.where(F.col("status") == "failed")
               .groupBy(*LINE_COLUMNS, "identifier").agg(F.min("error").alias("error")))
     at = lines.select(*LINE_COLUMNS, "raw").join(broadcast_if_small(failed), LINE_COLUMNS, "inner")
-    ident = F.try_variant_get(F.try_parse_json(F.col("raw")), "$.identifier", "bigint")
-    return at.where(ident == F.col("identifier")).select(*LINE_COLUMNS, "raw", "error")
+    read = with_value(at, *at.columns)
+    return read.where(F.try_variant_get("_v", "$.identifier", "bigint") == F.col("identifier")).select(*LINE_COLUMNS, "raw", "error")
 
 
 def write_quarantine(failed: DataFrame, path: str, mode: str = "append") -> None:
-    """Write quarantined lines as a table partitioned by shard."""
-    failed.write.mode(mode).partitionBy("shard").parquet(path)
+    """Write quarantined lines in one folder per shard.
+
+    The files hold the shard's name too, since a folder's name doesn't keep every text intact.
+    """
+    (failed.select(*QUARANTINE_COLUMNS, F.col("shard").alias("shard_folder")).hint("rebalance", "shard_folder")
+     .write.mode(mode).partitionBy("shard_folder").parquet(path))
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a quarantine table, which may be empty."""
+    schema = "archive string, shard string, line_no bigint, raw string, error string"
+    return spark.read.schema(schema).parquet(path)
 
 
 # -- DuckDB statements of the same results, used as test oracles ------------------------------

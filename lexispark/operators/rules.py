@@ -9,10 +9,6 @@ from lexispark.operators.pages import SUPPORTED_ACTIONS
 
 RULE_FIELDS = ["project", "lang", "mode", "action", "tag", "attr", "op", "value"]
 
-# Rule tables are small, fixed catalogues. They are collected to be compiled into the page
-# tasks only below this bound; anything larger is refused rather than shipped to every task.
-MAX_RULES = 10_000
-
 
 def _applies(c: str, value: str | None) -> Column:
     if value is None:
@@ -40,14 +36,11 @@ def select_profile_rules(rules: DataFrame, project: str | None = "wiktionary", l
 
 
 def supported_rules(rules: DataFrame) -> list[tuple]:
-    """All supported rules as tuples for the page tasks, after checking the table's size.
+    """All supported rules as tuples for the page tasks, to which Spark broadcasts them.
 
-    Each tuple holds the ``RULE_FIELDS`` in order, then the rule's ``rule_id``.
+    Rules are written by hand, so their number doesn't grow with the dump. Each tuple holds the ``RULE_FIELDS`` in order, then the rule's ``rule_id``.
     """
     usable = rules.where(rule_supported()).select(*RULE_FIELDS, "rule_id")
-    n = usable.count()
-    if n > MAX_RULES:
-        raise ValueError(f"{n} pruning rules exceed the bound of {MAX_RULES}")
     return [tuple(r) for r in usable.orderBy(*RULE_FIELDS, "rule_id").collect()]
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Largest row count a side may have to be broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
+# Tasks that share a hot key whose matching rows are too many to broadcast.
+SALTS = 64
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -41,8 +43,9 @@ def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "l
 
     Keys holding at least ``share`` of ``big`` (at most 1/share of them) are split off: their
     rows of ``big`` join ``small``'s matching rows by broadcast, when a count proves those
-    small, so a hot key is spread over every map task. All other rows join by an ordinary
-    shuffle, and nothing is replicated for them. ``how`` must keep every ``big`` row at most
+    small, so a hot key is spread over every map task; else they are dealt over SALTS tasks, each
+    of which gets a copy of the matching rows. All other rows join by an ordinary shuffle, and
+    nothing is replicated for them. ``how`` must keep every ``big`` row at most
     once per match ('inner', 'left', 'left_outer', 'left_semi', 'left_anti').
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
@@ -51,5 +54,11 @@ def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "l
     hot = F.broadcast(hot_keys(big, on, share))
     big_hot = big.join(hot, on, "left_semi")
     big_cold = big.join(hot, on, "left_anti")
-    small_hot = broadcast_if_small(small.join(hot, on, "left_semi"))
-    return big_hot.join(small_hot, on, how).unionByName(big_cold.join(small, on, how))
+    small_hot = small.join(hot, on, "left_semi")
+    if small_hot.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        joined = big_hot.join(F.broadcast(small_hot), on, how)
+    else:
+        salted = big_hot.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(SALTS)).cast("int"))
+        copies = small_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        joined = salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return joined.unionByName(big_cold.join(small, on, how))

@@ -32,7 +32,7 @@ from lexispark.operators.pages import clean_pages, page_facts
 from lexispark.operators.records import decode_lines, failed_lines
 from lexispark.operators.records import parse_articles as parse_records
 from lexispark.operators.records import quarantine_records as quarantine_lines
-from lexispark.operators.records import write_quarantine
+from lexispark.operators.records import read_quarantine, with_value, write_quarantine
 from lexispark.operators.rules import select_profile_rules as select_rules
 from lexispark.operators.rules import rule_yield as rule_yield_of
 from lexispark.operators.skew import broadcast_if_small
@@ -57,7 +57,7 @@ class Build:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return sess.spread(self.table(tb.DUMP_LINES))
+        return self.table(tb.DUMP_LINES)
 
     @cached_property
     def members(self) -> DataFrame:
@@ -120,14 +120,13 @@ def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
     b = Build(spark, root)
     path = b.out_dir("quarantine")
     write_quarantine(quarantine_lines(b.lines), path, mode="overwrite")
-    return spark.read.parquet(path).select("archive", "shard", "line_no", "raw", "error")
+    return read_quarantine(spark, path)
 
 
 def parse_modified_times(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct date_modified text of JSON objects with the instant it names."""
     b = Build(spark, root)
-    v = F.try_parse_json("raw")
-    objects = b.lines.select(F.inline(F.array(F.struct(v.alias("v")))))
+    objects = with_value(b.lines, "raw").select(F.col("_v").alias("v"))
     typed = objects.where(F.schema_of_variant("v").startswith("OBJECT")).select(
         F.schema_of_variant(F.variant_get("v", "$.date_modified", "variant")).alias("t"),
         F.try_variant_get("v", "$.date_modified", "string").alias("date_text"))
@@ -235,7 +234,7 @@ def merge_new_revisions(spark: SparkSession, root: str) -> DataFrame:
     table = b.out_dir("entry-table")
     out.write_entry_table(rv.newest_per_key(old), table)
     staged = out.upsert_entries(spark, new, table, b.out_dir("staging"))
-    merged = spark.read.parquet(table).select(*out.ENTRY_COLUMNS)
+    merged = out.read_entry_table(spark, table).select(*out.ENTRY_COLUMNS)
     sources = staged.select(*KEY, "source")
     return (merged.join(sources, KEY, "left")
             .select(*out.ENTRY_COLUMNS, F.coalesce("source", F.lit("existing")).alias("source")))
@@ -276,18 +275,22 @@ def retitle_section(spark: SparkSession, root: str) -> DataFrame:
     return f.where(F.col("section_html").isNotNull()).select(*KEY, "name", "section_html")
 
 
+def _pruned(b: Build, action: str) -> DataFrame:
+    """Write every newest page as one kind of rule leaves it; return the counts of removed elements."""
+    pages = page_facts(b.latest, [f"prune_{action}"], rules=b.rules)
+    path = b.out_dir(f"pages-{action}")
+    pages.write.parquet(path)
+    return b.spark.read.schema(pages.schema).parquet(path).select(*KEY, "n_pruned")
+
+
 def prune_elements(spark: SparkSession, root: str) -> DataFrame:
-    """Elements each newest page loses to the profile's drop rules."""
-    b = Build(spark, root)
-    f = page_facts(b.latest, ["prune"], rules=b.rules)
-    return f.select(*KEY, F.col("n_drop").alias("n_pruned"))
+    """Newest pages without the elements that the profile's drop rules match, and how many those were."""
+    return _pruned(Build(spark, root), "drop")
 
 
 def prune_sections(spark: SparkSession, root: str) -> DataFrame:
-    """Elements each newest page loses because their first child element is boilerplate."""
-    b = Build(spark, root)
-    f = page_facts(b.latest, ["prune"], rules=b.rules)
-    return f.select(*KEY, F.col("n_drop_parent").alias("n_pruned"))
+    """Newest pages without the elements whose first child element is boilerplate, and how many those were."""
+    return _pruned(Build(spark, root), "drop_parent")
 
 
 def rule_yield(spark: SparkSession, root: str) -> DataFrame:
@@ -342,6 +345,16 @@ def broken_cross_references(spark: SparkSession, root: str) -> DataFrame:
     return lk.broken_targets(lk.link_table(facts), facts.select("archive", "identifier", "name"))
 
 
+def orphan_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Newest entries that no other entry of their archive links to."""
+    b = Build(spark, root)
+    path = b.out_dir("link-facts")
+    facts = page_facts(b.latest, ["links"], keep=("archive", "identifier", "name", "modified_at"))
+    facts.write.parquet(path)
+    facts = spark.read.schema(facts.schema).parquet(path)
+    return lk.orphans(facts.select("archive", "identifier", "name", "modified_at"), lk.link_table(facts))
+
+
 def link_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of every newest entry in its archive's cross-reference graph.
 
@@ -376,7 +389,8 @@ def record_outcomes(spark: SparkSession, root: str, output: str | None = None) -
     c = _cleaned(b, b.records, with_content=False)
     (c.select("archive", "shard", "line_no", "identifier", "status", "error")
      .write.mode("overwrite").partitionBy("status").parquet(f"{work}/outcomes"))
-    outcomes = spark.read.parquet(f"{work}/outcomes")
+    outcomes = spark.read.schema("archive string, shard string, line_no bigint, identifier bigint, error string, "
+                                 "status string").parquet(f"{work}/outcomes")
     write_quarantine(failed_lines(b.lines, outcomes), f"{work}/quarantine", mode="overwrite")
     return outcomes.select("archive", "shard", "line_no", "identifier", "status")
 
@@ -415,6 +429,8 @@ def format_entry(spark: SparkSession, root: str) -> DataFrame:
     b = Build(spark, root)
     blocks = b.latest.select(*KEY, format_entry_col("name", fold_lines_col("html"), _prefix()).alias("entry"))
     path = b.out_dir("entry-text")
+    blocks.write.parquet(f"{path}-blocks")
+    blocks = spark.read.schema(blocks.schema).parquet(f"{path}-blocks")
     out.write_dictionary_text(blocks, path)
     return blocks
 
@@ -574,9 +590,9 @@ def stream_latest_revisions(spark: SparkSession, root: str) -> DataFrame:
 
     b = Build(spark, root)
     work = b.out_dir("stream-entries")
-    run(spark, root, f"{work}/entries", f"{work}/quarantine", f"{work}/checkpoint",
-        file_glob=f"{tb.DUMP_LINES}.parquet")
-    entries = spark.read.parquet(f"{work}/entries")
+    source, files = tb.stream_source(spark, root, tb.DUMP_LINES)
+    run(spark, source, f"{work}/entries", f"{work}/quarantine", f"{work}/checkpoint", file_glob=files)
+    entries = out.read_entry_table(spark, f"{work}/entries")
     return entries.select(*out.ENTRY_COLUMNS, archive_lang("archive").alias("lang"),
                           archive_project("archive").alias("project"))
 
@@ -587,7 +603,8 @@ def lookup_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
 
     b = Build(spark, root)
     work = b.out_dir("hourly-lookups")
-    run(spark, root, f"{work}/counts", f"{work}/checkpoint", file_glob=f"{tb.LOOKUP_REQUESTS}.parquet")
+    source, files = tb.stream_source(spark, root, tb.LOOKUP_REQUESTS)
+    run(spark, source, f"{work}/counts", f"{work}/checkpoint", file_glob=files)
     return spark.read.parquet(f"{work}/counts")
 
 
@@ -602,9 +619,9 @@ def clean_and_stage_articles(spark: SparkSession, root: str, mode: str = "greedy
     work = b.out_dir("stage")
     cleaned = _cleaned(b, b.records, mode)
     cleaned.write.mode("overwrite").partitionBy("status").parquet(f"{work}/cleaned")
-    staged = spark.read.parquet(f"{work}/cleaned")
+    staged = spark.read.schema(cleaned.schema).parquet(f"{work}/cleaned")
     ok = staged.where(F.col("status") == "ok")
-    binned = bn.assign_bins(ok.withColumn("html", F.col("content")), b.members)
+    binned = bn.assign_bins(ok.withColumn("html", fold_lines_col("content")), b.members)
     bn.write_staged(binned, f"{work}/bins")
     invalid = quarantine_lines(b.lines)
     write_quarantine(invalid.unionByName(failed_lines(b.lines, staged)), f"{work}/quarantine",

@@ -22,6 +22,8 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A record may repeat a field that nothing reads.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -90,15 +92,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job's outputs."""
     base = checkpoint_root(spark).rstrip("/")
     return f"{base}/lexispark/{name}-{uuid.uuid4().hex[:12]}"
-
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than that.
-
-    Page cleaning is CPU-bound per row, so an input that arrives as a few large splits (one
-    big row group, say) would leave cores idle. Inputs that already have enough partitions,
-    as any large table does, are returned unchanged, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

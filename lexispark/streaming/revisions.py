@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexispark.operators.records import decode_lines
+from lexispark.operators.records import decode_lines, write_quarantine
 from lexispark.operators.revisions import newest_per_key
 from lexispark.sources.tables import DEFAULT_BUCKETS, upsert_entries
 
@@ -35,8 +35,7 @@ def stream_latest_revisions(spark: SparkSession, source: str, table: str, quaran
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_lines(batch).persist()
-        (decoded.where(F.col("error").isNotNull()).select("archive", "shard", "line_no", "raw", "error")
-         .write.mode("overwrite").partitionBy("shard").parquet(f"{quarantine}/batch_id={batch_id}"))
+        write_quarantine(decoded.where(F.col("error").isNotNull()), f"{quarantine}/batch_id={batch_id}", mode="overwrite")
         valid = decoded.where(F.col("error").isNull())
         newest = newest_per_key(valid)
         upsert_entries(spark, newest, table, f"{checkpoint}/_staging", n_buckets)

@@ -49,30 +49,23 @@ def test_numbers_and_listing(spark):
     assert len(first.toc) == 6
 
 
-def build_list(levels):
-    """Brute-force reading of the nested list the contents box shows."""
-    listed = {}
-
-    def walk(items, depth, parent):
-        i = 0
-        while i < len(items):
-            pos, lvl = items[i]
-            if lvl < depth:
-                break
-            if lvl == depth:
-                listed[pos] = parent
-                j = i + 1
-                kids = []
-                while j < len(items) and items[j][1] > depth:
-                    kids.append(items[j])
-                    j += 1
-                walk(kids, depth + 1, pos)
-                i = j
-            else:
-                i += 1
-    items = list(enumerate(levels))
-    walk(items, levels[0], None)
-    return listed
+def listed_parents(levels):
+    """The listed headings of a page and the heading each one stands under.
+
+    A heading stands under the nearest earlier listed one of a smaller level, if it is exactly one
+    level deeper and nothing between them is as shallow. A heading above the first one's level ends
+    the list.
+    """
+    parents = {0: None}
+    for pos, level in enumerate(levels):
+        if level < levels[0]:
+            break
+        above = max((p for p in parents if p < pos and levels[p] < level), default=None)
+        if level == levels[0]:
+            parents[pos] = None
+        elif above is not None and level - levels[above] == 1 and min(levels[above + 1:pos], default=9) > levels[above]:
+            parents[pos] = above
+    return parents
 
 
 def test_listing_matches_brute_force(spark):
@@ -80,7 +73,7 @@ def test_listing_matches_brute_force(spark):
     pages = [[int(x) for x in rng.integers(2, 5, size=rng.integers(1, 9))] for _ in range(60)]
     got = ol.nest_headings(headings_df(spark, pages)).collect()
     for i, levels in enumerate(pages):
-        expected = build_list([int(x) for x in levels])
+        expected = listed_parents([int(x) for x in levels])
         rows = sorted((r for r in got if r.identifier == i), key=lambda r: r.pos)
         assert {r.pos: r.parent_pos for r in rows if r.listed} == expected, levels
 

@@ -85,8 +85,8 @@ def test_scanner_messy_markup():
 
 def test_no_rules_no_change(spark):
     recs = jobs.Build(spark, data_dir("sf0.01")).records.limit(40)
-    f = page_facts(recs, ["prune"], rules=[])
-    assert f.agg(F.sum("n_drop"), F.sum("n_drop_parent")).first() == (0, 0)
+    f = page_facts(recs, ["prune_drop"], rules=[])
+    assert f.where("n_pruned <> 0").count() == 0
 
 
 # -- brute force with html.parser ------------------------------------------------------------
