@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexispark.llm.common import pieces, stored
-from lexispark.llm.tokens import Encoder
+from lexispark.llm.tokens import worker_encoder
 
 # Pieces packed together. Each such block leaves at most about one sequence half empty.
 PACKED_TOGETHER = 10_000
@@ -81,7 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int,
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer, end_id)
+        encoder = worker_encoder(tokenizer, end_id)
         for batch in batches:
             for part in pieces(batch, "text"):
                 out = []

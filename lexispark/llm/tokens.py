@@ -6,6 +6,7 @@ ids of a text are those of its pieces in order, and each different piece needs e
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -24,8 +25,12 @@ from lexispark.llm.common import pieces
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # White space other than one space or line break between two words; such texts take SPLIT.
 IRREGULAR = re.compile(r"\s\s|[^\S \n]|^\s|\s\Z|\0")
-# Pieces that one worker remembers, about 200 MB. The first ones seen are the frequent ones.
-REMEMBERED = 800_000
+# Pieces that one worker remembers, about 130 MB. The first ones seen are the frequent ones.
+REMEMBERED = 500_000
+# The letters that byte-level vocabularies write for the 256 bytes: printable ones for themselves,
+# the others, in order, from code point 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: b if b in PRINTABLE else 256 + b - sum(p < b for p in PRINTABLE) for b in range(256)}
 
 
 def load_tokenizer(path: str) -> str:
@@ -39,6 +44,12 @@ def default_tokenizer() -> str:
     return load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+@functools.lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str, end_id: int) -> Encoder:
+    """The encoder of this worker process, which keeps what it learned from one task to the next."""
+    return Encoder(tokenizer, end_id)
+
+
 class Encoder:
     """Encodes texts to the bytes of their ids (little-endian, unsigned, 32 bits each)."""
 
@@ -47,14 +58,15 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.end = b"" if end_id is None else np.uint32(end_id).astype("<u4").tobytes()
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, "<u4").tobytes() for m in ".,"}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Null texts count as empty."""
         cut = [self._cut(text) if text else [] for text in texts]
         new = list(set().union(*cut).difference(self.known))
-        ids = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {piece: np.array(e.ids, "<u4").tobytes() for piece, e in zip(new, ids)}
+        fresh = self._encode_new(new)
         if len(self.known) + len(fresh) <= REMEMBERED:
             self.known.update(fresh)
             fresh = {}
@@ -63,6 +75,22 @@ class Encoder:
             return [b"".join(map(known.__getitem__, c)) + self.end for c in cut]
         return [b"".join([known.get(p) or fresh[p] for p in c]) + self.end for c in cut]
 
+    def _encode_new(self, new: list[str]) -> dict[str, bytes]:
+        """Words of letters, with or without a full stop or comma, go straight to the merge model."""
+        fresh, rest = {}, []
+        for piece in new:
+            mark = self.marks.get(piece[-1:], b"")
+            word = piece[:-1] if mark else piece
+            if (word[1:] if word[:1] == " " else word).isalpha():
+                ids = self.known.get(word) or np.array([t.id for t in self.model.tokenize(
+                    word.encode().decode("latin-1").translate(BYTE_LETTERS))], "<u4").tobytes()
+                fresh[piece] = ids + mark
+            else:
+                rest.append(piece)
+        encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        fresh.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(rest, encoded))
+        return fresh
+
     @staticmethod
     def _cut(text: str) -> list[str]:
         """Parts that the tokenizer encodes independently; a word keeps the space before it."""
@@ -75,7 +103,7 @@ def _ids(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col: st
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer, end_id)
+        encoder = worker_encoder(tokenizer, end_id)
         for batch in batches:
             for part in pieces(batch, "text"):
                 ids = encoder.encode(part["text"].to_pylist())
