@@ -118,7 +118,7 @@ def runs(raw: np.ndarray, at: np.ndarray, inside: np.ndarray) -> tuple[np.ndarra
         return starts, ends, np.zeros(0, np.uint64), starts
     size = ends - starts
     begin = np.cumsum(size) - size
-    place = np.arange(size.sum()) - np.repeat(begin, size)
+    place = np.arange(size.sum(), dtype=np.int32) - np.repeat(begin.astype(np.int32), size)
     codes = BYTE_CODES[raw[inside]] * powers(int(size.max()))[place]
     hashes = mix64(np.add.reduceat(codes, begin) + size.astype(np.uint64))
     return starts, ends, hashes, np.searchsorted(at, starts, "right") - 1

@@ -196,7 +196,7 @@ def learn_tree(training: DataFrame, tree: SuffixTree) -> SuffixTree:
         def count(batches: Iterator[pa.RecordBatch], depth: int = depth, shared=shared) -> Iterator[pa.RecordBatch]:
             tree, candidates = shared.value
             for batch in batches:
-                for part in pieces(batch, "text", 16 << 20):
+                for part in pieces(batch, "text"):
                     word, place, _ = tokens(*text_bytes(part["text"]))
                     symbol = tree.symbols(word)
                     context = contexts_of(symbol, place, depth, tree.end)[-1]
@@ -229,7 +229,7 @@ def score_language(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_
     count each. Without training rows both scores are 0.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("text"))
-    dealt, _ = blocks(rows, F.col("doc_id"), per_partition=2)
+    dealt, _ = blocks(rows, F.col("doc_id"))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = stored(dealt.groupBy("block").applyInArrow(_count_words, "word long, block int, n long").repartition(
         n, "word").mapInArrow(_add_up, "kind int, word long, block int, total long"), "word-counts")
