@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexispark.profiles import archive_lang, archive_project
+from lexispark.session import stored
 
 KEY = ("archive", "identifier")
 
@@ -79,21 +80,23 @@ def count_revisions(records: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
             .groupBy(*key).agg(F.count(F.lit(1)).alias("n_revisions")))
 
 
+def newest_entries(records: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Newest valid revision of every (archive, identifier) with the archive's lang and project.
+
+    The result does not depend on row order or shard; the records are read and shuffled once.
+    """
+    return newest_per_key(records, key).select(
+        *key, "name", "modified_at", "html", archive_lang("archive").alias("lang"),
+        archive_project("archive").alias("project"))
+
+
 def latest_revisions(records: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """Newest valid revision of every (archive, identifier), with its revision count.
+    """:func:`newest_entries` with the number of distinct revisions of each article.
 
-    Replays are one revision and the result does not depend on row order or shard. The
-    count comes from the same aggregation as the newest row: the set of revision digests of
-    a key (a few dozen bytes per distinct revision, merged map-side) is built next to the
-    running minimum, so the records are read, decoded and shuffled once.
+    Replays are one revision. Counting reads the records a second time but shuffles only digests,
+    spread by revision, so an article with very many revisions is never held by one task.
     """
-    n_revisions = F.size(F.collect_set(F.struct(*revision_digest()))).cast("bigint").alias("n_revisions")
-    best = newest_per_key(records, key, extra=[n_revisions])
-    return (best
-            .select(*key, "name", "modified_at", "html",
-                    archive_lang("archive").alias("lang"),
-                    archive_project("archive").alias("project"),
-                    "n_revisions"))
+    return newest_entries(records, key).join(count_revisions(records, key), list(key))
 
 
 def latest_as_of(records: DataFrame, cutoff: str, key: Sequence[str] = KEY) -> DataFrame:
@@ -118,22 +121,49 @@ def revision_history(records: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Validity intervals of every article's revisions, the current one marked.
 
     Per key and instant the preferred record is kept; ``n_copies`` counts the input lines
-    equal to it. Each interval ends at the key's next later instant.
+    equal to it. Each interval ends at the key's next later instant. Digests stand in for the
+    pages, which are compared only where two revisions share their instant and name.
     """
-    copies = (records.groupBy(*key, "modified_at", "name", "html")
-              .agg(F.count(F.lit(1)).alias("n_copies")))
-    # One row per distinct revision is left, so hashing by article is not skewed; the
-    # per-instant aggregation and the window then reuse that partitioning.
-    per_instant = (copies.repartition(*key).groupBy(*key, "modified_at")
-                   .agg(F.min(F.struct("name", "html", "n_copies")).alias("_k"))
-                   .select(*key, F.col("modified_at").alias("valid_from"),
-                           F.col("_k.name").alias("name"), F.col("_k.n_copies").alias("n_copies")))
-    w = Window.partitionBy(*key).orderBy("valid_from")
-    return (per_instant.withColumn("valid_to", F.lead("valid_from").over(w))
+    instant = [*key, "modified_at"]
+    copies = records.groupBy(*key, *revision_digest()).agg(F.count(F.lit(1)).alias("n_copies"))
+    names = copies.groupBy(*instant, "name").agg(F.count(F.lit(1)).alias("n_pages"),
+                                                 F.min("n_copies").alias("n_copies"))
+    kept = stored(names.groupBy(*instant).agg(F.min(F.struct("name", "n_pages", "n_copies")).alias("_k"))
+                  .select(*instant, "_k.*"), "instants")
+    # Stored on its own, this mostly tiny table has a known size, so Spark can broadcast it.
+    tied = stored(kept.where("n_pages > 1").select(*instant, "name"), "tied-instants")
+    settled = (records.join(tied, [*instant, "name"], "left_semi")
+               .groupBy(*instant, "name", "html").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy(*instant).agg(F.min(F.struct("html", "n")).getField("n").alias("_n")))
+    per_instant = kept.join(settled, instant, "left").select(
+        *key, F.col("modified_at").alias("valid_from"), "name", F.coalesce("_n", "n_copies").alias("n_copies"))
+    return (with_next(per_instant, key, "valid_from", "valid_to")
             .select(*key, "valid_from", "valid_to", "name",
                     F.col("valid_to").isNull().alias("is_current"), "n_copies"))
 
 
+def with_next(rows: DataFrame, key: Sequence[str], at: str, following: str) -> DataFrame:
+    """Add the next later value of ``at`` within ``key``; rows are unique on both.
+
+    Rows are stored in files that each cover a range of (key, at), so a key with very many rows
+    is spread over files. The next value is found within a file, or else is the first of the
+    next file.
+    """
+    order = [*key, at]
+    ranged = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order), "ranges")
+    ranged = ranged.withColumn("_file", F.col("_metadata.file_path"))
+    first = ranged.groupBy("_file").agg(F.min(F.struct(*order)).alias("_first"))
+    # One row per file, so a single task orders them.
+    borders = first.select("_file", F.lead("_first").over(Window.orderBy("_first")).alias("_next"))
+    same_key = F.lit(True)
+    for c in key:
+        same_key &= F.col(c).eqNullSafe(F.col("_next").getField(c))
+    inside = F.lead(at).over(Window.partitionBy("_file", *key).orderBy(at))
+    return (ranged.withColumn(following, inside).join(F.broadcast(borders), "_file")
+            .withColumn(following, F.coalesce(following, F.when(same_key, F.col("_next").getField(at))))
+            .drop("_file", "_next"))
+
+
 def _better(a_ts: Column, a_name: Column, a_html: Column,
             b_ts: Column, b_name: Column, b_html: Column) -> Column:
     """True when revision b is strictly preferred over revision a."""

@@ -85,7 +85,7 @@ class Build:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return rv.latest_revisions(self.records)
+        return rv.newest_entries(self.records)
 
     @cached_property
     def latest_names(self) -> DataFrame:
@@ -203,7 +203,7 @@ def latest_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Newest valid revision of every article, written as a ZSTD Parquet entry table."""
     b = Build(spark, root)
     path = b.out_dir("entries")
-    rv.write_entries(b.latest, path)
+    rv.write_entries(rv.latest_revisions(b.records), path)
     return spark.read.parquet(path)
 
 

@@ -92,3 +92,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job's outputs."""
     base = checkpoint_root(spark).rstrip("/")
     return f"{base}/lexispark/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    This cuts the lineage: a lost executor costs a re-read of files, not a recomputation. The
+    schema is passed on, so an empty result reads back as an empty table.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

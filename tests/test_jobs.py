@@ -457,3 +457,27 @@ def test_hot_keys_are_the_frequent_ones(spark):
     got = sorted(r.k for r in hot_keys(df, ["k"], share=0.1).collect())
     assert got == ["a", "b"]  # 500 and 120 of 1120 rows; NULL (200 rows) is never hot
     assert len(hot_keys(df, ["k"], share=0.01).collect()) <= 100
+
+
+def test_history_of_a_hot_article_spans_files(spark):
+    """One article's revisions lie in several files; ties on the instant go by name, then page."""
+    from lexispark.operators.revisions import revision_history
+
+    a = "enwiktionary_namespace_0.tar.gz"
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    times = [start + dt.timedelta(seconds=i) for i in range(400)]
+    rows = [(a, 977, t, "set", "page") for t in times]
+    rows += [(a, 977, times[5], "set", "later page"), (a, 977, times[5], "set", "later page"),
+             (a, 977, times[6], "a set", "z"), (a, 978, times[0], "other", "page")]
+    records = spark.createDataFrame(rows, "archive string, identifier long, modified_at timestamp, name string, html string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = revision_history(records.repartition(4)).orderBy("identifier", "valid_from").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    hot = [r for r in found if r.identifier == 977]
+    assert len(hot) == 400 and len(found) == 401
+    assert [r.valid_to for r in hot] == [r.valid_from for r in hot[1:]] + [None]
+    assert [r.is_current for r in hot] == [False] * 399 + [True]
+    assert (hot[5].name, hot[5].n_copies) == ("set", 2) and (hot[6].name, hot[6].n_copies) == ("a set", 1)
+    assert found[-1].is_current and found[-1].valid_to is None
