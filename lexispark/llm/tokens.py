@@ -10,6 +10,7 @@ import functools
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,7 @@ REMEMBERED = 500_000
 # the others, in order, from code point 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LETTERS = {b: b if b in PRINTABLE else 256 + b - sum(p < b for p in PRINTABLE) for b in range(256)}
+SPACE_LETTER = chr(BYTE_LETTERS[ord(" ")])
 
 
 def load_tokenizer(path: str) -> str:
@@ -50,46 +52,44 @@ def worker_encoder(tokenizer: str, end_id: int) -> Encoder:
     return Encoder(tokenizer, end_id)
 
 
+class Pieces(dict[str, bytes]):
+    """The ids of pieces that a tokenizer encodes independently; a new piece is encoded when asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.merge = tokenizer.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        """Words of letters go straight to the merge model, and a full stop or comma after one is its own piece."""
+        word = piece[1:] if piece[0] == " " else piece
+        if word.isalpha():
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            found = self.merge(SPACE_LETTER + letters if word is not piece else letters)
+            ids = array("I", [token.id for token in found]).tobytes()
+        elif piece[-1] in ".," and word[:-1].isalpha():
+            ids = self[piece[:-1]] + self[piece[-1]]
+        else:
+            ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(self) < REMEMBERED:
+            self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts to the bytes of their ids (little-endian, unsigned, 32 bits each)."""
 
     def __init__(self, tokenizer: str, end_id: int | None = None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        loaded = Tokenizer.from_str(tokenizer)
+        loaded.encode_special_tokens = True
         self.end = b"" if end_id is None else np.uint32(end_id).astype("<u4").tobytes()
-        self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
-        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, "<u4").tobytes() for m in ".,"}
+        self.known = Pieces(loaded)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Null texts count as empty."""
-        cut = [self._cut(text) if text else [] for text in texts]
-        new = list(set().union(*cut).difference(self.known))
-        fresh = self._encode_new(new)
-        if len(self.known) + len(fresh) <= REMEMBERED:
-            self.known.update(fresh)
-            fresh = {}
-        known = self.known
-        if not fresh:
-            return [b"".join(map(known.__getitem__, c)) + self.end for c in cut]
-        return [b"".join([known.get(p) or fresh[p] for p in c]) + self.end for c in cut]
-
-    def _encode_new(self, new: list[str]) -> dict[str, bytes]:
-        """Words of letters, with or without a full stop or comma, go straight to the merge model."""
-        fresh, rest = {}, []
-        for piece in new:
-            mark = self.marks.get(piece[-1:], b"")
-            word = piece[:-1] if mark else piece
-            if (word[1:] if word[:1] == " " else word).isalpha():
-                ids = self.known.get(word) or np.array([t.id for t in self.model.tokenize(
-                    word.encode().decode("latin-1").translate(BYTE_LETTERS))], "<u4").tobytes()
-                fresh[piece] = ids + mark
-            else:
-                rest.append(piece)
-        encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        fresh.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(rest, encoded))
-        return fresh
+        known = self.known.__getitem__
+        return [b"".join(map(known, self._cut(text))) + self.end if text else self.end for text in texts]
 
     @staticmethod
     def _cut(text: str) -> list[str]:
