@@ -35,7 +35,7 @@ from lexispark.operators.records import quarantine_records as quarantine_lines
 from lexispark.operators.records import read_quarantine, with_value, write_quarantine
 from lexispark.operators.rules import select_profile_rules as select_rules
 from lexispark.operators.rules import rule_yield as rule_yield_of
-from lexispark.operators.skew import broadcast_if_small
+from lexispark.operators.skew import broadcast_if_small, skew_join
 from lexispark.operators.rules import supported_rules
 from lexispark.profiles import Profile, archive_lang, archive_project
 from lexispark.sources import tables as out
@@ -395,6 +395,20 @@ def record_outcomes(spark: SparkSession, root: str, output: str | None = None) -
     return outcomes.select("archive", "shard", "line_no", "identifier", "status")
 
 
+def publication_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Articles whose newest revision cleaning rejects, and the older revision published instead, if any.
+
+    Only the newest pages are cleaned first; older ones are read just for the rejected articles.
+    """
+    b = Build(spark, root)
+    newest = clean_pages(rv.newest_entries(b.records), b.rules, keep=[*KEY, "name", "modified_at"], with_content=False)
+    rejected = sess.stored(newest.where(F.col("status") != "ok").select(*KEY, "name", "modified_at", "status"), "rejected")
+    older = _cleaned(b, skew_join(b.records, rejected.select(*KEY), KEY, "left_semi"), with_content=False)
+    published = rv.newest_names(older.where(F.col("status") == "ok")).select(
+        *KEY, F.col("name").alias("published_name"), F.col("modified_at").alias("published_at"))
+    return rejected.join(published, KEY, "left")
+
+
 def clean_articles(spark: SparkSession, root: str, profile: Profile = Profile()) -> DataFrame:
     """Every record of one profile's archives cleaned in one pass, with its status."""
     b = Build(spark, root)

@@ -107,3 +107,17 @@ def test_hot_keys_beyond_the_broadcast_bound(spark, monkeypatch):
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("warm", 3)], "k string, v int")
     rows = lambda df: sorted(map(tuple, df.select("k", "i", "v").collect()), key=repr)
     assert rows(skew.skew_join(big, small, ["k"], "left", share=0.1)) == rows(big.join(small, "k", "left"))
+
+
+def test_publication_gaps(spark, folder):
+    """An article is listed when its newest revision fails, with the newest older one that is clean."""
+    bad, day = "<html><body>no head</body></html>", "2024-01-0{}T00:00:00Z"
+    made = [line(1, "old", date=day.format(1)), line(1, "shown", date=day.format(2)), line(1, "new", bad, day.format(3)),
+            line(2, "never", bad, day.format(1)),
+            line(3, "was bad", bad, day.format(1)), line(3, "fine", date=day.format(2)),
+            # Same instant and name: the smaller page is the newest revision, and it fails.
+            line(4, "tie", bad, day.format(1)), line(4, "tie", date=day.format(1))]
+    root = folder([(ARCHIVE, "a_0.ndjson", i, raw) for i, raw in enumerate(made + made[:3])])
+    rows = {r.identifier: (r.name, r.status, r.published_name, r.published_at and r.published_at.day)
+            for r in jobs.publication_gaps(spark, root).collect()}
+    assert rows == {1: ("new", "failed", "shown", 2), 2: ("never", "failed", None, None), 4: ("tie", "failed", "tie", 1)}
