@@ -142,8 +142,28 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def smallest_reached(hit: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row and each column of ``hit`` leads to over any number of hits.
+
+    ``left`` and ``right`` are the ids of the rows and of the columns.
+    """
+    to_left, to_right, todo = left.copy(), right.copy(), hit.any(1)
+    while todo.any():
+        rows, columns = np.zeros(len(left), bool), np.zeros(len(right), bool)
+        new = np.array([todo.argmax()])
+        while len(new):
+            rows[new] = True
+            new = np.flatnonzero(hit[new].any(0) & ~columns)
+            columns[new] = True
+            new = np.flatnonzero(hit.T[new].any(0) & ~rows)
+        to_left[rows] = to_right[columns] = min(left[rows].min(), right[columns].min())
+        todo &= ~rows
+    return to_left, to_right
+
+
 def _compare(threshold: float):
-    """Per cell (two blocks of one group): each set's similar documents, and one link to a smaller id."""
+    """Per cell (two blocks of one group): each set's similar documents, and a link to the smallest
+    id that it is connected with inside the cell."""
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("root", "ascending"), ("i", "ascending"), ("j", "ascending"), ("id", "ascending")])
         root, i, j, own, ids, copies = (table[c].to_numpy() for c in ("root", "i", "j", "own", "id", "copies"))
@@ -161,12 +181,13 @@ def _compare(threshold: float):
             common = overlaps([values[at[r]:at[r + 1]] for r in left], [values[at[r]:at[r + 1]] for r in right])
             similar = common >= threshold * (size[left][:, None] + size[right][None, :] - common) - 1e-3
             similar &= ids[left][:, None] != ids[right][None, :]
-            sides = [(left, right, similar)] + ([(right, left, similar.T)] if i[a] != j[a] else [])
-            for me, other, hit in sides:
+            to_left, to_right = smallest_reached(similar, ids[left], ids[right])
+            sides = [(left, right, similar, to_left)] + ([(right, left, similar.T, to_right)] if i[a] != j[a] else [])
+            for me, other, hit, to in sides:
                 some = hit.any(1)
                 out_id.append(ids[me][some])
                 out_links.append((hit @ copies[other])[some])
-                out_to.append(ids[other][hit.argmax(1)][some])  # ids ascend: the smallest similar one
+                out_to.append(to[some])
         join = lambda x: np.concatenate(x).astype(np.int64) if x else np.zeros(0, np.int64)
         return pa.table({"id": join(out_id), "links": join(out_links), "to": join(out_to)})
     return run

@@ -235,6 +235,14 @@ def test_similar_documents(docs, empty):
     assert similar.similar_documents(empty).count() == 0
 
 
+def test_a_chain_of_edits_is_one_class(spark):
+    # Only neighbours in the chain 1-3-4-2 are similar: each text drops five words and gains five.
+    words = [f"w{k}" for k in range(80)]
+    rows = [(i, " ".join(words[5 * k:5 * k + 64])) for k, i in enumerate([1, 3, 4, 2])]
+    got = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), recall=0.9999).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {1: (1, 1), 3: (1, 2), 4: (1, 2), 2: (1, 1)}
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in similar.components(edges).collect()} == {**{i: 0 for i in range(41)}, 90: 90, 95: 90, 100: 90}
