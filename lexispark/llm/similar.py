@@ -73,21 +73,24 @@ def leaves(hashes: np.ndarray, at: np.ndarray, threshold: float, depth: int, n_r
     """The leaf ids that each row's set reaches, and their rows.
 
     A node picks the shingles whose hash lies in an arc that starts at a place drawn from the path
-    so far; the arc is as long as 1/threshold shingles of the set take up on average. Hashes are
-    sorted, so a pick is a binary search.
+    so far; the arc is as long as 1/threshold shingles of the set take up on average and goes on at
+    the lowest hash where it passes the highest. Hashes are sorted, so a pick is a binary search.
     """
     size = np.diff(at)
     rows = np.flatnonzero(size)
-    bits = np.uint64(40)
+    bits, whole = np.uint64(40), np.uint64(1 << 40)
     keys = (np.repeat(np.arange(len(size)), size).astype(np.uint64) << bits) | (hashes >> np.uint64(24))
     arc = np.minimum((1 << 40) / (threshold * np.maximum(size, 1)), float((1 << 40) - 1)).astype(np.uint64)
     row = np.tile(rows, n_runs)
     path = np.repeat(mix64(np.arange(1, n_runs + 1, dtype=np.uint64) * GOLDEN), len(rows))
     for _ in range(depth):
         start = mix64(path + GOLDEN) >> np.uint64(24)
-        stop = np.minimum(start + arc[row], np.uint64((1 << 40) - 1))
-        base = row.astype(np.uint64) << bits
-        lo, hi = np.searchsorted(keys, base | start), np.searchsorted(keys, base | stop)
+        stop, base = start + arc[row], row.astype(np.uint64) << bits
+        lo, hi = np.searchsorted(keys, base + start), np.searchsorted(keys, base + np.minimum(stop, whole))
+        over = np.flatnonzero(stop > whole)
+        lo = np.concatenate([lo, np.searchsorted(keys, base[over])])
+        hi = np.concatenate([hi, np.searchsorted(keys, base[over] + stop[over] - whole)])
+        path, row = np.concatenate([path, path[over]]), np.concatenate([row, row[over]])
         picks = hi - lo
         total = np.cumsum(picks)
         pick = np.arange(total[-1] if len(total) else 0) - np.repeat(total - picks - lo, picks)

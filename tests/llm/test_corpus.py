@@ -243,6 +243,19 @@ def test_a_chain_of_edits_is_one_class(spark):
     assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {1: (1, 1), 3: (1, 2), 4: (1, 2), 2: (1, 1)}
 
 
+@pytest.mark.parametrize("size", [5, 10])
+def test_short_similar_sets_meet(size):
+    # Pairs of sets at a similarity of exactly 0.8: the second lacks a fifth of the first's shingles.
+    n, depth = 4000, 7
+    whole = np.random.default_rng(2).integers(0, 1 << 64, (n, size), np.uint64)
+    reached = []
+    for part in (whole, whole[:, size // 5:]):
+        at = np.arange(n + 1) * part.shape[1]
+        leaf, row = similar.leaves(np.sort(part, 1).ravel(), at, 0.8, depth, similar.runs_needed(depth, 0.99))
+        reached.append(set(zip(leaf.tolist(), row.tolist())))
+    assert len({row for _, row in reached[0] & reached[1]}) >= 0.985 * n
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in similar.components(edges).collect()} == {**{i: 0 for i in range(41)}, 90: 90, 95: 90, 100: 90}
