@@ -15,12 +15,22 @@ from pyspark.sql import functions as F
 from lexispark.llm.common import SALTS, SPACE_RUN, attach, stored
 
 
-def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _texts(docs: DataFrame, id_col: str, text_col: str, *others: str) -> DataFrame:
     body = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), SPACE_RUN, " ")
-    return docs.select(F.col(id_col).alias("doc_id"), body.alias("body")).withColumn(
+    return docs.select(F.col(id_col).alias("doc_id"), *others, body.alias("body")).withColumn(
         "text_sha256", F.sha2("body", 256))
 
 
+def _members(texts: DataFrame) -> DataFrame:
+    """Every row of ``texts`` without its body, with the keep_id and group_size of its text."""
+    salted = texts.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(SALTS))).groupBy(
+        "text_sha256", "salt", "body").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
+    groups = salted.groupBy("text_sha256", "body").agg(
+        F.min("doc_id").alias("keep_id"), F.sum("n").alias("group_size")).drop("body")
+    return attach(texts.drop("body"), stored(groups, "copy-groups"), "text_sha256", "group_size", "doc_id").withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+
+
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: which document of its group of equal texts stays.
 
@@ -29,18 +39,18 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     each towards group_size and share one verdict. A row without an id gives way to any that has
     one. An empty table gives no rows; other columns are ignored.
     """
-    texts = _texts(docs, id_col, text_col)
-    salted = texts.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(SALTS))).groupBy(
-        "text_sha256", "salt", "body").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
-    groups = salted.groupBy("text_sha256", "body").agg(
-        F.min("doc_id").alias("keep_id"), F.sum("n").alias("group_size")).drop("body")
-    members = attach(texts.drop("body"), stored(groups, "copy-groups"), "text_sha256",
-                     "group_size", "doc_id")
-    return members.select("doc_id", "keep_id", "group_size",
-                          F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    return _members(_texts(docs, id_col, text_col)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text an earlier id already holds; columns unchanged."""
-    lost = copy_groups(docs, id_col, text_col).where("NOT kept").select(F.col("doc_id").alias("_lost"))
-    return docs.join(lost, docs[id_col].eqNullSafe(lost["_lost"]), "left_anti")
+    """``docs`` with one row of every group of equal texts; columns unchanged.
+
+    The row with the smallest id stays, and one of them if several have it or none has an id. Ids
+    may be missing or repeat, so rows are told apart by a key that is stored with them.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    copies = stored(_members(_texts(keyed, id_col, text_col, "_row")).where("group_size > 1").select(
+        "_row", "text_sha256", "kept"), "copies")
+    winners = copies.where("kept").groupBy("text_sha256").agg(F.min("_row").alias("_row"))
+    lost = copies.join(winners, "_row", "left_anti").select("_row")
+    return keyed.join(lost, "_row", "left_anti").drop("_row")

@@ -71,6 +71,12 @@ def test_copy_groups(docs, empty):
     assert exact.copy_groups(empty).count() == 0
 
 
+def test_drop_copies_with_missing_and_repeated_ids(spark):
+    rows = [(1, "a"), (None, "a"), (None, "b"), (None, "c"), (None, "c"), (2, "a"), (2, "d"), (3, "e"), (3, "e")]
+    left = exact.drop_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, left), key=lambda r: r[1]) == [(1, "a"), (None, "b"), (None, "c"), (2, "d"), (3, "e")]
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mixing.mix(docs).collect()
     assert len(rows) == len(corpus())
