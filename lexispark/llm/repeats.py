@@ -25,6 +25,8 @@ GRAM = 32
 SPLIT_ABOVE = 5_000
 # Windows sorted at once by one task; more are sorted in several turns.
 SORTED_TOGETHER = 4_000_000
+# Low bits of a gram's hash that give way to its position. Longer texts are looked at in parts.
+PLACE_BITS = 22
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,28 +48,36 @@ def window_codes(gram: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
     return h
 
 
-def digits(raw: np.ndarray, at: np.ndarray, gram: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one digit: first start, number of windows, digit, row.
+def smallest_grams(gram: np.ndarray, span: int) -> np.ndarray:
+    """For every ``span`` consecutive grams, the position of the one with the smallest hash.
 
-    The low bits of a gram's hash are replaced by its position: that tells where in the window the
-    smallest one lies, and of equal grams the first counts, so equal windows that overlap have
-    digits of their own.
+    The low bits of a hash are replaced by its position in the part: that tells where the smallest
+    one lies, and of equal grams the first counts, so equal windows that overlap have digits of
+    their own. Parts overlap, so that no position exceeds its bits and no window is cut.
     """
-    span = length - GRAM + 1
+    low = np.uint64((1 << PLACE_BITS) - 1)
+    found = np.empty(max(len(gram) - span + 1, 0), np.int64)
+    step = (1 << PLACE_BITS) - span + 1
+    for begin in range(0, len(found), step):
+        part = gram[begin:begin + step + span - 1]
+        least, width = (part & ~low) | np.arange(len(part), dtype=np.uint64), 1
+        while 2 * width <= span:
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width
+        if span > width:
+            least = np.minimum(least[:-(span - width)], least[span - width:])
+        found[begin:begin + step] = (least & low).astype(np.int64) + begin
+    return found
+
+
+def digits(raw: np.ndarray, at: np.ndarray, gram: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one digit: first start, number of windows, digit, row."""
     room = np.maximum(np.diff(at) - length + 1, 0)
     if not room.sum():
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(0, np.uint64), none
-    low = np.uint64((1 << 28) - 1)
-    place = np.arange(len(gram), dtype=np.uint64)
-    least, width = (gram & ~low) | (place & low), 1
-    while 2 * width <= span:
-        least, width = np.minimum(least[:-width], least[width:]), 2 * width
-    if span > width:
-        least = np.minimum(least[:-(span - width)], least[span - width:])
     row = np.repeat(np.arange(len(room)), room)
     starts = np.arange(len(row)) + np.repeat(at[:-1] - (np.cumsum(room) - room), room)
-    chosen = (least[starts] & low).astype(np.int64)
+    chosen = smallest_grams(gram, length - GRAM + 1)[starts]
     first = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (row[1:] != row[:-1])]))
     return starts[first], np.diff(np.append(first, len(starts))), gram[chosen[first]], row[first]
 

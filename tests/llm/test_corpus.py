@@ -285,6 +285,14 @@ def test_cut_repeats(docs, empty, monkeypatch, split_above):
     assert repeats.cut_repeats(empty).count() == 0
 
 
+def test_digits_of_texts_longer_than_positions_reach(monkeypatch):
+    monkeypatch.setattr(repeats, "PLACE_BITS", 8)
+    gram = np.random.default_rng(4).integers(0, 1 << 64, 2000, np.uint64)
+    gram[700:1300] = np.tile(gram[700:720], 30)
+    wanted = [k + int(gram[k:k + 69].argmin()) for k in range(2000 - 68)]
+    assert repeats.smallest_grams(gram, 69).tolist() == wanted
+
+
 def test_language_scores(spark, docs, empty):
     learn = F.col("doc_id") % 2 == 0
     words = {i: [*(t or "").encode().lower().split(), b""] for i, t, _ in corpus()}
