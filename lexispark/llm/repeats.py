@@ -1,11 +1,10 @@
-"""Removing passages that repeat anywhere in the corpus, by a depth-limited radix sort of suffixes.
-
-A passage repeats when ``length`` bytes equal ``length`` bytes that start earlier. Only the first
-``length`` bytes of each suffix matter, so suffixes are sorted no deeper. The first pass sorts by a
-digit that the bytes themselves choose: of the 32-byte grams in a window, the one with the smallest
-hash. Neighbouring windows share their digit, so a run of them travels as one row, and digits that
-occur once end the sort for their windows. The second pass sorts the rest by all their bytes;
-windows that are equal there are exactly the repeated ones.
+"""Removing passages that repeat anywhere in the corpus, by grouping windows of bytes in two passes.
+
+A passage repeats when ``length`` bytes equal ``length`` bytes that start earlier. The first pass
+groups these windows by a digit that the bytes themselves choose: of the 32-byte grams in a window,
+the one with the smallest hash. Neighbouring windows share their digit, so a run of them travels as
+one row, and windows whose digit occurs once are done. The second pass groups the rest by a 64-bit
+hash of all their bytes. Windows with equal hashes count as equal; their bytes are not compared.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from lexispark.llm.common import BYTE_CODES, STEP, blocks, mix64, pieces, text_bytes
 
 GRAM = 32
-# A digit with more occurrences is split: its windows are dealt out one by one by all their bytes.
+# A digit with more occurrences is split: its windows are dealt out one by one by a hash of all their bytes.
 SPLIT_ABOVE = 5_000
 # Windows sorted at once by one task; more are sorted in several turns.
 SORTED_TOGETHER = 4_000_000
@@ -112,7 +111,7 @@ def _ordered(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndar
     return table, ids, *text_bytes(table["text"])
 
 
-# Rows between the passes. With bytes: a run of windows to sort by them. Without: bytes lo to hi of
+# Rows between the passes. With bytes: a run of windows to group by them. Without: bytes lo to hi of
 # a document that are known to repeat. A document is named by its block and its place in there.
 BETWEEN = "digit long, doc_id long, block int, row int, lo long, hi long, bytes binary"
 
@@ -200,7 +199,7 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text
     runs = dealt.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(open_runs, BETWEEN)
 
     def last_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sort the open windows by all their bytes; all but the earliest of equal ones repeat."""
+        """Group the open windows by a hash of all their bytes; all but the earliest of a group repeat."""
         held = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
         if held is None:
             return
