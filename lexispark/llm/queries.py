@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexispark.llm import chat, exact, language, mixing, packing, quality, repeats, similar, tokens, toxicity
+from lexispark.llm import (chat, divergence, exact, language, minhash, mixing, packing, quality, repeats, similar, tokens,
+                           toxicity)
 from lexispark.llm.common import labelled_sample
 from lexispark.session import ship_package, work_dir
 from lexispark.tables import read_table
@@ -97,3 +98,13 @@ def index_tokens(spark: SparkSession, root: str) -> DataFrame:
 def cut_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 100-byte passages that occur earlier."""
     return repeats.cut_repeats(documents(spark, root)).drop("kept")
+
+
+def compare_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far every source's words lie from the other sources of its language, and its typical terms."""
+    return divergence.source_divergence(documents(spark, root))
+
+
+def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The component of near-duplicate documents that every document belongs to."""
+    return minhash.near_duplicates(documents(spark, root))

@@ -218,7 +218,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
                 order = np.argsort(row, kind="stable")
                 starts = np.searchsorted(row[order], np.arange(part.num_rows + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], _set_keys(hashes, at),
+                    [part["doc_id"], set_keys(hashes, at),
                      pa.ListArray.from_arrays(pa.array(starts), pa.array(leaf[order].view(np.int64)))],
                     ["doc_id", "set_key", "leaves"])
 
@@ -243,7 +243,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
             for part in pieces(batch, "text"):
                 hashes, at = shingle_sets(*text_bytes(part["text"]))
                 shingles = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64)))
-                same = pa.compute.equal(_set_keys(hashes, at), part["set_key"])
+                same = pa.compute.equal(set_keys(hashes, at), part["set_key"])
                 columns = [part[c] for c in ("doc_id", "root", "blocks", "own", "copies")]
                 yield pa.RecordBatch.from_arrays([*columns, shingles], ["id", "root", "blocks", "own", "copies", "shingles"]).filter(same)
 
@@ -267,7 +267,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def _set_keys(hashes: np.ndarray, at: np.ndarray) -> pa.Array:
+def set_keys(hashes: np.ndarray, at: np.ndarray) -> pa.Array:
     """A 128-bit digest of every row's set; null for an empty set."""
     size = np.diff(at)
     total = lambda x: np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64)])[at])
