@@ -152,7 +152,7 @@ def test_components_are_whole_where_blocks_are_many(spark):
     cells = minhash.cells(spark.createDataFrame(rows, "group long, node long, root long")).collect()
     met = defaultdict(lambda: (set(), set()))
     for r in cells:
-        met[tuple(r.cell)][r.side].add(r.node)
+        met[r.cell][r.side].add(r.node)
     together = set()
     for left, right in met.values():
         together |= {(a, b) for a in left for b in (right or left)} | {(b, a) for a in left for b in right}
