@@ -10,17 +10,21 @@ column pruning does not reach through a Python stage.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 import re
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from html import unescape
+from unicodedata import normalize
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexispark.functions.headwords import good_headword
 from lexispark.operators.markup import Document, escape_text, splice
+from lexispark.operators.records import decode_lines
 from lexispark.profiles import LANGUAGE_HEADINGS
 
 Rule = tuple  # (project, lang, mode, action, tag, attr, op, value)
@@ -37,6 +41,9 @@ RULE_HIT = T.StructType([
     T.StructField("rule_id", T.LongType()), T.StructField("n_elements", T.IntegerType()),
     T.StructField("n_chars", T.LongType())])
 ANCHOR = T.StructType([T.StructField("id", T.StringType()), T.StructField("section_id", T.StringType())])
+DEFINITION = T.StructType([
+    T.StructField("pos", T.IntegerType()), T.StructField("heading", T.StringType()),
+    T.StructField("number", T.StringType()), T.StructField("definition", T.StringType())])
 
 FACT_FIELDS = {
     "modules": [T.StructField("base_url", T.StringType()), T.StructField("module_url", T.StringType())],
@@ -53,6 +60,8 @@ FACT_FIELDS = {
     "prune_drop_parent": [T.StructField("n_pruned", T.IntegerType()), T.StructField("pruned_html", T.StringType())],
     "retitled": [T.StructField("section_html", T.StringType())],
     "rule_hits": [T.StructField("rule_hits", T.ArrayType(RULE_HIT))],
+    "definitions": [T.StructField("definitions", T.ArrayType(DEFINITION))],
+    "terms": [T.StructField("terms", T.MapType(T.StringType(), T.LongType()))],
 }
 
 CLEAN_FIELDS = [
@@ -270,6 +279,68 @@ def headings_of(doc: Document) -> list[dict]:
     return out
 
 
+NOT_OWN_TEXT = frozenset(("ol", "ul", "dl", "script", "style"))
+
+
+def definitions_of(doc: Document, root: int) -> list[dict]:
+    """The numbered definitions inside element ``root``: list items directly in an ordered list.
+
+    A definition inside another one carries that one's number in front of its own.
+    """
+    out: list[dict] = []
+    heading, numbers, items = None, {}, {}
+    for j in doc.descendants(root):
+        if doc.tag[j] in ("h3", "h4", "h5", "h6"):
+            heading = doc.text(j, skip=_fallback_span(doc)).strip()
+        parent = doc.parent[j]
+        if doc.tag[j] != "li" or parent <= root or doc.tag[parent] != "ol":
+            continue
+        items[parent] = items.get(parent, 0) + 1
+        outer = doc.parent[parent]
+        while outer > root and outer not in numbers:
+            outer = doc.parent[outer]
+        numbers[j] = f"{numbers[outer]}.{items[parent]}" if outer in numbers else str(items[parent])
+        text = doc.text(j, skip=lambda k: doc.tag[k] in NOT_OWN_TEXT)
+        out.append({"pos": len(out), "heading": heading, "number": numbers[j], "definition": " ".join(text.split())})
+    return out
+
+
+_TERM = regex.compile(r"[\p{L}\p{M}\p{Nd}]+")
+_COMMENTS = re.compile(r"(?:<!--(?:(?!-->).)*-->|<[!?][^>]*>)*", re.S)
+
+
+def terms_of(doc: Document, root: int, name: str | None, heading: str | None, drop: Matcher, parent: Matcher) -> dict[str, int]:
+    """How often each term occurs in the text that readers see of element ``root``, or of the page.
+
+    The element's language heading counts as ``name``. Pruned elements, scripts, styles and a
+    page's head are left out. A tag always ends a term, a comment doesn't.
+    """
+    scope = doc.descendants(root) if root >= 0 else range(len(doc))
+    hidden = {j for gone in pruned_elements(doc, drop, parent, scope) for j in gone}
+    hidden.update(j for j in scope if doc.tag[j] in ("script", "style") or root < 0 and doc.tag[j] == "head")
+    texts: list[str] = []
+    if root >= 0:
+        title = next(j for j in scope if doc.parent[j] == root and doc.tag[j] == "h2" and doc.attrs[j].get("id") == heading)
+        if title not in hidden:
+            texts.append(name or "")
+        hidden.add(title)
+    seen: dict[int, bool] = {-1: True, root: True}
+    for j in scope:  # parents come before their children
+        seen[j] = seen[doc.parent[j]] and j not in hidden
+    end = -1
+    for t in range(len(doc.text_start)):
+        if not seen.get(doc.text_parent[t], False) or root >= 0 and doc.text_parent[t] < root:
+            continue
+        a, b = doc.text_start[t], doc.text_end[t]
+        piece = doc.html[a:b] if doc.text_raw[t] else unescape(doc.html[a:b])
+        if end >= 0 and _COMMENTS.fullmatch(doc.html, end, a):
+            texts[-1] += piece
+        else:
+            texts.append(piece)
+        end = b
+    return Counter(term for text in texts for term in _TERM.findall(normalize("NFC", text.lower())))
+
+
 def links_of(doc: Document) -> list[dict]:
     out = []
     for j, a in enumerate(doc.attrs):
@@ -331,7 +402,7 @@ def page_facts(pages: DataFrame, parts: Sequence[str], rules: Sequence[Rule] = (
         raise ValueError(f"unknown page facts: {sorted(unknown)}")
     fields = [f for p in parts for f in FACT_FIELDS[p]]
     rules = [tuple(r) for r in rules]
-    wanted = ("lang", "project", "name") if "retitled" in parts else ("lang", "project")
+    wanted = ("lang", "project", "name") if {"retitled", "terms"} & set(parts) else ("lang", "project")
     inputs = [*keep, "html"] + [c for c in wanted if c in pages.columns and c not in keep]
     passthrough = list(keep)
     headings = dict(LANGUAGE_HEADINGS)
@@ -377,6 +448,14 @@ def page_facts(pages: DataFrame, parts: Sequence[str], rules: Sequence[Rule] = (
             out["pruned_html"] = splice(html, 0, len(html), [(doc.start[j], doc.end[j]) for j in gone], {})
         if "retitled" in parts:
             out["section_html"] = retitled_section(doc, r.get("name"), headings.get(lang))
+        if "definitions" in parts:
+            section = doc.language_section(headings[lang]) if lang in headings else -1
+            out["definitions"] = definitions_of(doc, section) if section >= 0 else []
+        if "terms" in parts:
+            heading = headings.get(lang) if project == "wiktionary" else None
+            section = doc.language_section(heading) if heading is not None else -1
+            found = terms_of(doc, section, r.get("name"), heading, *profile_matchers(rules, project, lang, mode, matchers))
+            out["terms"] = list(found.items())
         if "rule_hits" in parts:
             drops, parents = rules_for(rules, project, lang, mode)
             out["rule_hits"] = rule_hits(doc, drops, parents)
@@ -484,8 +563,10 @@ def clean_pages(records: DataFrame, rules: Sequence[Rule], mode: str = "greedy",
     """
     rules = [tuple(r) for r in rules]
     skip = (F.col("project") == "wiktionary") & ~good_headword("name")
+    if "invalid" in keep:
+        skip |= F.col("invalid").isNotNull()
     # Rows the headword filter rejects never need their page, so it is not sent to Python.
-    inputs = [*keep] + [c for c in ("name", "lang", "project") if c not in keep]
+    inputs = [c for c in keep if c != "html"] + [c for c in ("name", "lang", "project") if c not in keep]
     inputs += [F.when(skip, F.lit(None)).otherwise(F.col("html")).alias("html"), skip.alias("_skip")]
     passthrough = list(keep)
     matchers: dict = {}
@@ -502,3 +583,19 @@ def clean_pages(records: DataFrame, rules: Sequence[Rule], mode: str = "greedy",
 
     out_schema = T.StructType([records.schema[c] for c in passthrough] + CLEAN_FIELDS)
     return records.select(*inputs).mapInArrow(run, out_schema)
+
+
+def clean_lines(lines: DataFrame, rules: Sequence[Rule], mode: str = "greedy", keep: Sequence[str] = (),
+                with_content: bool = True) -> DataFrame:
+    """Decode and clean dump lines in one pass; nothing needs to be read again for the failures.
+
+    Adds to the statuses of :func:`clean_pages` 'invalid' for lines that are not records. ``raw``,
+    the line itself, is kept where the status is 'invalid' or 'failed', and NULL elsewhere. ``keep``
+    names further columns of :func:`decode_lines`.
+    """
+    columns = ["archive", "shard", "line_no", "identifier", "name", "modified_at", "lang", "project", *keep]
+    decoded = decode_lines(lines).withColumnRenamed("error", "invalid")
+    cleaned = clean_pages(decoded, rules, mode, keep=[*columns, "raw", "invalid"], with_content=with_content)
+    status = F.when(F.col("invalid").isNotNull(), F.lit("invalid")).otherwise(F.col("status"))
+    return (cleaned.withColumn("error", F.coalesce("invalid", "error")).withColumn("status", status)
+            .withColumn("raw", F.when(F.col("status").isin("invalid", "failed"), F.col("raw"))).drop("invalid"))

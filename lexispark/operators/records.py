@@ -24,7 +24,8 @@ def with_value(lines: DataFrame, *columns: str) -> DataFrame:
     field can be pushed, so each line is parsed once instead of once per check.
     """
     code = F.xxhash64("raw")
-    pair = F.try_parse_json(F.concat(F.lit("["), "raw", F.lit(","), code.cast("string"), F.lit("]")))
+    pair = F.from_json(F.concat(F.lit("["), "raw", F.lit(","), code.cast("string"), F.lit("]")), "variant",
+                       {"maxStringLen": str(2**31 - 1)})  # a page may be longer than the parser's default limit
     parsed = lines.select(*columns, F.inline(F.array(F.struct(pair.alias("_pair")))))
     whole = F.try_variant_get("_pair", "$[1]", "bigint") == code
     value = F.when(whole, F.variant_get("_pair", "$[0]", "variant"))
@@ -84,23 +85,6 @@ def quarantine_records(lines: DataFrame) -> DataFrame:
             .select(*LINE_COLUMNS, "raw", "error"))
 
 
-def failed_lines(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Raw dump lines of records that cleaning marked 'failed', with the cleaning error.
-
-    ``outcomes`` holds (archive, shard, line_no, identifier, status, error) per record. Failed
-    records are few, so their positions are broadcast when a count proves them small; the
-    identifier is checked on the matched lines only, and every stored copy of a failed line
-    gives one row.
-    """
-    from lexispark.operators.skew import broadcast_if_small
-
-    failed = (outcomes.where(F.col("status") == "failed")
-              .groupBy(*LINE_COLUMNS, "identifier").agg(F.min("error").alias("error")))
-    at = lines.select(*LINE_COLUMNS, "raw").join(broadcast_if_small(failed), LINE_COLUMNS, "inner")
-    read = with_value(at, *at.columns)
-    return read.where(F.try_variant_get("_v", "$.identifier", "bigint") == F.col("identifier")).select(*LINE_COLUMNS, "raw", "error")
-
-
 def write_quarantine(failed: DataFrame, path: str, mode: str = "append") -> None:
     """Write quarantined lines in one folder per shard.
 

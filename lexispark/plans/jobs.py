@@ -28,8 +28,8 @@ from lexispark.operators import modules as md
 from lexispark.operators import outline as ol
 from lexispark.operators import quality as qa
 from lexispark.operators import revisions as rv
-from lexispark.operators.pages import clean_pages, page_facts
-from lexispark.operators.records import decode_lines, failed_lines
+from lexispark.operators.pages import clean_lines, clean_pages, page_facts
+from lexispark.operators.records import decode_lines
 from lexispark.operators.records import parse_articles as parse_records
 from lexispark.operators.records import quarantine_records as quarantine_lines
 from lexispark.operators.records import read_quarantine, with_value, write_quarantine
@@ -380,18 +380,17 @@ def _cleaned(b: Build, records: DataFrame, mode: str = "greedy", with_content: b
 def record_outcomes(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """What cleaning does with every valid record, for its archive's profile in greedy mode.
 
-    The outcomes are written once under ``output`` (a fresh folder in the checkpoint folder by
-    default); failed records are then sent to ``{output}/quarantine`` with their raw line, and
-    the written outcomes are returned, so pages are scanned only once.
+    The dump is read once. The outcomes are written under ``output`` (a fresh folder in the
+    checkpoint folder by default) with the raw line of failed records, which then go to
+    ``{output}/quarantine``.
     """
     b = Build(spark, root)
     work = output or b.out_dir("outcomes")
-    c = _cleaned(b, b.records, with_content=False)
-    (c.select("archive", "shard", "line_no", "identifier", "status", "error")
-     .write.mode("overwrite").partitionBy("status").parquet(f"{work}/outcomes"))
-    outcomes = spark.read.schema("archive string, shard string, line_no bigint, identifier bigint, error string, "
-                                 "status string").parquet(f"{work}/outcomes")
-    write_quarantine(failed_lines(b.lines, outcomes), f"{work}/quarantine", mode="overwrite")
+    c = clean_lines(b.lines, b.rules, with_content=False).where(F.col("status") != "invalid").select(
+        "archive", "shard", "line_no", "identifier", "raw", "error", "status")
+    c.write.mode("overwrite").partitionBy("status").parquet(f"{work}/outcomes")
+    outcomes = spark.read.schema(c.schema).parquet(f"{work}/outcomes")
+    write_quarantine(outcomes.where(F.col("status") == "failed"), f"{work}/quarantine", mode="overwrite")
     return outcomes.select("archive", "shard", "line_no", "identifier", "status")
 
 
@@ -626,21 +625,19 @@ def lookup_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
 def clean_and_stage_articles(spark: SparkSession, root: str, mode: str = "greedy") -> DataFrame:
     """Parse, clean and stage every record; failures and invalid lines go to quarantine.
 
-    The cleaned result is written once, partitioned by status, and every output is derived
-    from that copy so pages are parsed only once.
+    The dump is read once: the cleaned result is written partitioned by status, with the raw
+    line of what failed, and every output is derived from that copy.
     """
     b = Build(spark, root)
     work = b.out_dir("stage")
-    cleaned = _cleaned(b, b.records, mode)
+    cleaned = clean_lines(b.lines, b.rules, mode)
     cleaned.write.mode("overwrite").partitionBy("status").parquet(f"{work}/cleaned")
     staged = spark.read.schema(cleaned.schema).parquet(f"{work}/cleaned")
     ok = staged.where(F.col("status") == "ok")
     binned = bn.assign_bins(ok.withColumn("html", fold_lines_col("content")), b.members)
     bn.write_staged(binned, f"{work}/bins")
-    invalid = quarantine_lines(b.lines)
-    write_quarantine(invalid.unionByName(failed_lines(b.lines, staged)), f"{work}/quarantine",
-                     mode="overwrite")
-    return (staged.groupBy("archive", "status")
+    write_quarantine(staged.where(F.col("status").isin("invalid", "failed")), f"{work}/quarantine", mode="overwrite")
+    return (staged.where(F.col("status") != "invalid").groupBy("archive", "status")
             .agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct("identifier").alias("n_identifiers")))
 
 

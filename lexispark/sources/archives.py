@@ -1,22 +1,91 @@
 """Read dump archives (tar.gz of NDJSON members) without extracting them.
 
-Two Python data sources: ``dump_archive`` yields one row per line of every NDJSON member and
-``archive_listing`` one row per member. A gzip stream cannot be split, so each archive is one
-input partition read front to back in a single pass; many archives read in parallel. Paths
-must be readable from every executor (a shared file system).
+Archives come as files or as a table with their bytes. Files are read by two Python data sources:
+``dump_archive`` yields one row per line of every NDJSON member and ``archive_listing`` one row per
+member; paths must be readable from every executor (a shared file system). A gzip stream cannot be
+split, so each archive is read by one task, many archives in parallel.
+
+An archive is decompressed twice, first to see that it is whole: a broken download gives one row that
+says so, and none of its lines. Lines are streamed, so memory does not depend on a member's size.
 """
 
 from __future__ import annotations
 
+import gzip
 import os
 import tarfile
+import zlib
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-LINES_SCHEMA = "archive string, shard string, line_no bigint, raw string"
+from lexispark.operators.ledger import NDJSON
+
+LINES_SCHEMA = "archive string, shard string, line_no bigint, raw string, error string"
 LISTING_SCHEMA = "archive string, member string, ordinal bigint, size_bytes bigint, modified_at timestamp"
+# Text bytes of lines that are handed on together.
+BATCH_BYTES = 8 << 20
+
+
+def damage(open_archive: Callable[[], BinaryIO]) -> str | None:
+    """What keeps an archive from being a complete gzip-compressed tar, or None."""
+    try:
+        with open_archive() as file, gzip.open(file) as stream:
+            with tarfile.open(fileobj=stream, mode="r|") as tar:
+                for _ in tar:
+                    pass
+            while stream.read(1 << 20):  # the checksum stands at the very end
+                pass
+    except (OSError, EOFError, zlib.error, tarfile.TarError) as error:
+        return f"not a complete archive: {error}"
+    return None
+
+
+def archive_lines(open_archive: Callable[[], BinaryIO]) -> Iterator[tuple[str | None, int | None, str | None, str | None]]:
+    """(member, line number, text, error) of every line of an archive's NDJSON members.
+
+    Lines end at line feeds only. One that is not UTF-8 has an error, and its odd bytes are written as
+    escapes. A damaged archive gives a single row with nothing but the error.
+    """
+    broken = damage(open_archive)
+    if broken is not None:
+        yield None, None, None, broken
+        return
+    with open_archive() as file, gzip.open(file) as stream, tarfile.open(fileobj=stream, mode="r|") as tar:
+        for member in tar:
+            if not member.isfile() or NDJSON not in member.name:
+                continue
+            # A line feed never occurs inside a UTF-8 sequence, so lines are cut before decoding.
+            for i, line in enumerate(tar.extractfile(member)):
+                line = line.removesuffix(b"\n")
+                try:
+                    yield member.name, i, line.decode(), None
+                except UnicodeDecodeError:
+                    yield member.name, i, line.decode(errors="backslashreplace"), "line is not UTF-8"
+
+
+def lines_of_archives(archives: DataFrame) -> DataFrame:
+    """The lines of a table of archives (archive, content), as :func:`read_archives` gives them."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["archive", "shard", "line_no", "raw", "error"]
+        types = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.string()]
+        for batch in batches:
+            for name, content in zip(batch["archive"], batch["content"]):
+                rows, size = [], 0
+                for row in archive_lines(lambda: pa.BufferReader(content.as_buffer())):
+                    rows.append((name.as_py(), *row))
+                    size += len(row[2] or "")
+                    if size > BATCH_BYTES:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                        rows, size = [], 0
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    return archives.select("archive", "content").mapInArrow(read, LINES_SCHEMA)
 
 
 class _ArchivePartition(InputPartition):
@@ -39,20 +108,8 @@ class _LinesReader(DataSourceReader):
 
     def read(self, partition):
         name = os.path.basename(partition.path)
-        with tarfile.open(partition.path, mode="r|gz") as tar:
-            for member in tar:
-                if not member.isfile() or ".ndjson" not in member.name:
-                    continue
-                handle = tar.extractfile(member)
-                if handle is None:
-                    continue
-                # Lines are streamed, so a member of any size needs one line of memory. A
-                # newline byte never occurs inside a UTF-8 sequence, so splitting before
-                # decoding gives the same text.
-                for i, line in enumerate(handle):
-                    if line.endswith(b"\n"):
-                        line = line[:-1]
-                    yield (name, member.name, i, line.decode("utf-8", errors="replace"))
+        for row in archive_lines(lambda: open(partition.path, "rb")):
+            yield name, *row
 
 
 class _ListingReader(_LinesReader):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 DUMP_LINES = "dump_lines"
+DUMP_ARCHIVES = "dump_archives"
 ARCHIVE_MEMBERS = "archive_members"
 INGEST_LEDGER = "ingest_ledger"
 LOOKUP_REQUESTS = "lookup_requests"

@@ -18,7 +18,8 @@ from lexispark.operators import links as lk
 from lexispark.operators import lookups as lu
 from lexispark.operators import modules as md
 from lexispark.operators import outline as ol
-from lexispark.operators.records import decode_lines, failed_lines, parse_articles
+from lexispark.operators.pages import clean_lines
+from lexispark.operators.records import decode_lines, parse_articles
 from lexispark.operators.revisions import latest_revisions, newest_names, newest_per_key
 from lexispark.plans import jobs
 from lexispark.sources import archives
@@ -263,20 +264,17 @@ def test_ingest_restart_equals_single_run(spark, tmp_path):
     assert once == stopped and len(once) > 0
 
 
-def test_failed_lines_keep_every_stored_copy(spark):
-    good = json.dumps({"identifier": 5, "name": "x", "date_modified": "2024-01-01T00:00:00Z",
-                       "article_body": {"html": "<p>no head</p>"}})
-    other = json.dumps({"identifier": 6, "name": "y", "date_modified": "2024-01-01T00:00:00Z",
-                        "article_body": {"html": "<p>other</p>"}})
-    lines = spark.createDataFrame(
-        [("a", "s0", 0, good), ("a", "s0", 0, good), ("a", "s0", 0, other), ("a", "s1", 0, good)],
-        "archive string, shard string, line_no long, raw string")
-    outcomes = spark.createDataFrame(
-        [("a", "s0", 0, 5, "failed", "no head"), ("a", "s0", 0, 5, "failed", "no head"),
-         ("a", "s0", 0, 6, "ok", None), ("a", "s1", 0, 5, "ok", None)],
-        "archive string, shard string, line_no long, identifier long, status string, error string")
-    got = sorted(tuple(r) for r in failed_lines(lines, outcomes).collect())
-    assert got == [("a", "s0", 0, good, "no head")] * 2
+def test_failures_keep_their_line(spark):
+    """Every stored copy of a failed or invalid line keeps its text; accepted ones need it no more."""
+    page = lambda identifier, html: json.dumps({"identifier": identifier, "name": "x", "date_modified": "2024-01-01T00:00:00Z",
+                                                "article_body": {"html": html}})
+    bad = page(5, "<p>no head</p>")
+    good = page(6, '<base href="//e"><link rel="stylesheet" href="load.php?lang=en&amp;modules=a"><p>text</p>')
+    rows = [("s0", 0, bad), ("s0", 0, bad), ("s0", 1, good), ("s1", 0, "{}"), ("s1", 1, page(None, ""))]
+    lines = spark.createDataFrame([("enwiki_0", *r) for r in rows], "archive string, shard string, line_no long, raw string")
+    got = [(r.shard, r.line_no, r.status, r.raw) for r in clean_lines(lines, []).collect()]
+    assert sorted(got) == [("s0", 0, "failed", bad), ("s0", 0, "failed", bad), ("s0", 1, "ok", None),
+                           ("s1", 0, "invalid", "{}"), ("s1", 1, "invalid", page(None, ""))]
 
 
 def test_record_outcomes_quarantines_failed(spark, tmp_path):
