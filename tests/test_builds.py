@@ -87,7 +87,12 @@ def test_build_of_an_absent_project_is_empty(spark):
 
 
 def test_pending_shards_resume(spark, tmp_path):
-    root = data_dir("odd")
+    root = str(tmp_path / "tables")
+    os.mkdir(root)
+    for name in ("dump_lines", "archive_members", "prune_rules"):
+        os.symlink(f"{data_dir('odd')}/{name}.parquet", f"{root}/{name}.parquet")
+    # Only one shard is finished.
+    read_table(spark, data_dir("odd"), "ingest_ledger").where("done").limit(1).write.parquet(f"{root}/ingest_ledger.parquet")
     pending = jobs.pending_shards(spark, root).select("archive", "shard")
     rules = jobs.Build(spark, root).rules
     accepted = clean_lines(read_table(spark, root, "dump_lines"), rules).where("status = 'ok'").join(pending, ["archive", "shard"], "left_semi")
@@ -95,7 +100,7 @@ def test_pending_shards_resume(spark, tmp_path):
 
     work = str(tmp_path / "run")
     part = builds.clean_pending_shards(spark, root, output=work, batch_bytes=1, max_batches=1)
-    assert part.select("archive", "shard").distinct().count() <= 1
+    assert part.select("archive", "shard").distinct().count() <= 1 < pending.count()
     assert not os.path.exists(f"{work}/text") and not os.path.exists(f"{work}/quarantine")
     # A run that was stopped after it wrote its rows, but before the ledger named the batch.
     spark.read.parquet(f"{work}/cleaned/batch=1").write.partitionBy("status", "archive", "bin").parquet(f"{work}/cleaned/batch=2")
