@@ -24,8 +24,8 @@ from lexispark.llm.common import pieces
 
 # The split of byte-level BPE vocabularies: contractions, letters, digits, signs, white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# White space other than one space or line break between two words; such texts take SPLIT.
-IRREGULAR = re.compile(r"\s\s|[^\S \n]|^\s|\s\Z|\0")
+# Any white space but spaces and line breaks, and the mark that separates pieces below.
+OTHER_SPACE = re.compile(r"[^\S \n]|\0")
 # Pieces that one worker remembers, about 130 MB. The first ones seen are the frequent ones.
 REMEMBERED = 500_000
 # The letters that byte-level vocabularies write for the 256 bytes: printable ones for themselves,
@@ -61,17 +61,20 @@ class Pieces(dict[str, bytes]):
         self.merge = tokenizer.model.tokenize
 
     def __missing__(self, piece: str) -> bytes:
-        """Words of letters go straight to the merge model, and a full stop or comma after one is its own piece."""
-        word = piece[1:] if piece[0] == " " else piece
+        """Words of letters go straight to the merge model; others are cut into parts, looked up one by one."""
+        word, joined = piece[1:] if piece[0] == " " else piece, False
         if word.isalpha():
             letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
             found = self.merge(SPACE_LETTER + letters if word is not piece else letters)
             ids = array("I", [token.id for token in found]).tobytes()
         elif piece[-1] in ".," and word[:-1].isalpha():
-            ids = self[piece[:-1]] + self[piece[-1]]
+            ids, joined = self[piece[:-1]] + self[piece[-1]], True
+        elif len(parts := SPLIT.findall(piece)) > 1:
+            ids, joined = b"".join(map(self.__getitem__, parts)), True
         else:
             ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        if len(self) < REMEMBERED:
+        # Joined pieces are cheap to make again, so they leave half of the room to single ones.
+        if len(self) < (REMEMBERED // 2 if joined else REMEMBERED):
             self[piece] = ids
         return ids
 
@@ -93,8 +96,12 @@ class Encoder:
 
     @staticmethod
     def _cut(text: str) -> list[str]:
-        """Parts that the tokenizer encodes independently; a word keeps the space before it."""
-        if IRREGULAR.search(text):
+        """Parts that the tokenizer encodes independently; a word keeps the space before it.
+
+        Single spaces and line breaks between words are cut quickly, other white space takes SPLIT.
+        """
+        if (text[0].isspace() or text[-1].isspace() or "  " in text or " \n" in text or "\n " in text or "\n\n" in text
+                or not text.replace("\n", "").isprintable() and OTHER_SPACE.search(text)):
             return SPLIT.findall(text)
         return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
