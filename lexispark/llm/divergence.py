@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from lexispark.operators.skew import broadcast_if_small
 SCALE = 1_000_000_000
 # Different terms that a task counts before it hands its counts on.
 TERMS_AT_ONCE = 300_000
+# Different pairs of nodes that a task holds before it works them out.
+PAIRS_AT_ONCE = 1_000_000
 # Letters A-Z become small, all other ASCII characters but a-z become blanks. Bytes above 127
 # belong to letters outside ASCII and stay.
 LETTERS = bytes(c if c > 127 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
@@ -34,13 +37,13 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     every language and source."""
     counts, documents = defaultdict(Counter), defaultdict(Counter)
 
-    def rows() -> pa.RecordBatch:
-        out = [(*key, term, n, documents[key][term]) for key, terms in counts.items() for term, n in terms.items()]
-        out += [(*key, None, 0, 0) for key in counts]
-        types = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-        columns = zip(*out) if out else [[]] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                          ["lang", "source", "term", "n", "docs"])
+    def rows() -> Iterator[pa.RecordBatch]:
+        for (lang, source), terms in counts.items():
+            held = documents[lang, source]
+            columns = [pa.array([*terms, None], pa.binary()), pa.array([*terms.values(), 0], pa.int64()),
+                       pa.array([*map(held.__getitem__, terms), 0], pa.int64())]
+            group = [pa.repeat(pa.scalar(x, pa.string()), len(terms) + 1) for x in (lang, source)]
+            yield pa.RecordBatch.from_arrays([*group, *columns], ["lang", "source", "term", "n", "docs"])
 
     for batch in batches:
         for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text"))):
@@ -48,10 +51,10 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts[lang, source].update(terms)
             documents[lang, source].update(set(terms))
         if sum(map(len, counts.values())) > TERMS_AT_ONCE:
-            yield rows()
+            yield from rows()
             counts.clear()
             documents.clear()
-    yield rows()
+    yield from rows()
 
 
 def share(count: str, size: str, terms: str) -> Column:
@@ -64,8 +67,8 @@ def distance(p: str, q: str) -> str:
     return f"(({p} - {q}) * ({p} - {q}) div {q})"
 
 
-def _distance(p: int, q: int) -> int:
-    return (p - q) * (p - q) // q
+def _distances(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // q
 
 
 def _walk_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,32 +77,54 @@ def _walk_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Rows arrive sorted, which is the tree's depth-first order, so only the branch from the root to
     the current row is held. A node is closed when a row leaves it: its multiplicity is then known,
     and it is paired with each of its ancestors once. A tree cut between tasks only splits
-    multiplicities. Every node is [source, share, share of an absent term, multiplicity].
+    multiplicities. Equal pairs of nodes are worked out together.
     """
     sums: dict[tuple[str, str, str], int] = defaultdict(int)
-    branch: list[list] = []
+    numbers: dict[tuple[str, int, int], int] = {}  # of nodes: source, share, share of an absent term
+    pairs: dict[tuple[int, int], int] = defaultdict(int)
+    branch: list[int] = []
+    times: list[int] = []
     lang = None
 
     def close(depth: int) -> None:
         while len(branch) > depth:
-            s, p, p0, n = branch.pop()
-            for t, q, q0, _ in branch:
-                sums[lang, s, t] += n * (_distance(p, q) - _distance(p, q0) - _distance(p0, q) + _distance(p0, q0))
-                sums[lang, t, s] += n * (_distance(q, p) - _distance(q, p0) - _distance(q0, p) + _distance(q0, p0))
-            if branch:
-                branch[-1][3] += n
+            node, n = branch.pop(), times.pop()
+            for above in branch:
+                pairs[node, above] += n
+            if times:
+                times[-1] += n
+
+    def work_out() -> None:
+        if pairs:
+            nodes = list(numbers)
+            share, absent = (np.array([node[i] for node in nodes], np.int64) for i in (1, 2))
+            a, b = np.array(list(pairs), np.int64).T
+            for s, t in ((a, b), (b, a)):
+                p, p0, q, q0 = share[s], absent[s], share[t], absent[t]
+                value = _distances(p, q) - _distances(p, q0) - _distances(p0, q) + _distances(p0, q0)
+                for i, j, v, n in zip(s.tolist(), t.tolist(), value.tolist(), pairs.values()):
+                    sums[lang, nodes[i][0], nodes[j][0]] += v * n
+            pairs.clear()
 
     for batch in batches:
-        for row_lang, path, n in zip(*(batch[c].to_pylist() for c in ("lang", "path", "n"))):
+        at, items = batch["path"].offsets.to_pylist(), batch["path"].values
+        items = list(zip(*(items.field(c).to_pylist() for c in ("source", "p", "absent"))))
+        for row_lang, start, end, n in zip(batch["lang"].to_pylist(), at, at[1:], batch["n"].to_pylist()):
+            if row_lang != lang or len(pairs) > PAIRS_AT_ONCE:
+                close(0)
+                work_out()
+                numbers.clear()
+                lang = row_lang
+            path = [numbers.setdefault(item, len(numbers)) for item in items[start:end]]
             shared = 0
-            if row_lang == lang:
-                while shared < min(len(branch), len(path)) and branch[shared][:2] == [path[shared]["source"], path[shared]["p"]]:
-                    shared += 1
+            while shared < min(len(branch), len(path)) and branch[shared] == path[shared]:
+                shared += 1
             close(shared)
-            lang = row_lang
-            branch += [[item["source"], item["p"], item["absent"], 0] for item in path[shared:]]
-            branch[-1][3] += n
+            branch += path[shared:]
+            times += [0] * (len(path) - shared)
+            times[-1] += n
     close(0)
+    work_out()
     langs, sources, others = zip(*sums) if sums else ([], [], [])
     yield pa.RecordBatch.from_arrays(
         [pa.array(langs, pa.string()), pa.array(sources, pa.string()), pa.array(others, pa.string()),
@@ -120,21 +145,29 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     """
     plain = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")),
                         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    tallies = plain.mapInArrow(_tally, "lang string, source string, term binary, n long, docs long")
-    tallies = stored(tallies.withColumn("term", F.col("term").cast("string")).groupBy("lang", "source", "term").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs")), "source-terms")
-    kept = tallies.where("term IS NOT NULL").groupBy("lang", "term").agg(
-        F.sum("n").alias("total"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs")
-    uses = stored(tallies.drop("docs").join(kept, ["lang", "term"]), "kept-terms")
-
-    langs = uses.groupBy("lang").agg(F.sum("n").alias("lang_size"), F.countDistinct("term").alias("terms"))
-    sizes = uses.groupBy("lang", "source").agg(F.sum("n").alias("size"))
-    groups = tallies.where("term IS NULL").select("lang", "source").join(sizes, ["lang", "source"], "left").join(
+    # Both aggregations keep the partitioning by term: counts are shuffled once.
+    tallies = plain.mapInArrow(_tally, "lang string, source string, term binary, n long, docs long").withColumn(
+        "term", F.col("term").cast("string")).repartition("lang", "term")
+    tallies = tallies.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    terms = stored(tallies.groupBy("lang", "term").agg(
+        F.sum("n").alias("total"), F.sum("docs").alias("docs"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("uses")).where(
+        (F.col("docs") >= min_docs) | F.col("term").isNull()), "source-terms")
+    kept = terms.where("term IS NOT NULL")
+
+    langs = kept.groupBy("lang").agg(F.sum("total").alias("lang_size"), F.count(F.lit(1)).alias("terms"))
+    sizes = kept.select("lang", F.inline("uses")).groupBy("lang", "source").agg(F.sum("n").alias("size"))
+    groups = terms.where("term IS NULL").select("lang", F.inline("uses")).drop("n").join(sizes, ["lang", "source"], "left").join(
         langs, "lang", "left").na.fill(0, ["size", "terms"])
     absent = F.when(F.col("terms") > 0, share("0", "size", "terms"))
     groups = broadcast_if_small(stored(groups.withColumn("absent", absent), "source-sizes"))
-    uses = uses.join(groups, ["lang", "source"]).withColumn("p", share("n", "size", "terms")).withColumn(
-        "q", share("total", "lang_size", "terms"))
+    # One row per language, with the figures of all its sources.
+    figures = broadcast_if_small(groups.groupBy("lang").agg(
+        F.first("lang_size").alias("lang_size"), F.first("terms").alias("terms"),
+        F.map_from_entries(F.collect_list(F.struct("source", F.struct("size", "absent")))).alias("of")))
+    path = F.expr(f"""transform(uses, u -> struct(u.source,
+        1 + cast(u.n + 1 as decimal(27,0)) * {SCALE} div (of[u.source].size + terms) as p, of[u.source].absent as absent))""")
+    kept = kept.join(figures, "lang").select("lang", "term", path.alias("path"), share("total", "lang_size", "terms").alias("q"))
+    uses = kept.select("lang", "term", "q", F.inline("path"))
 
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     terms = uses.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
@@ -153,8 +186,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     back = alone.select("lang", F.col("other").alias("source"), F.col("source").alias("other"), exact(
         f"n * ({distance('other_absent', 'p')} - {distance('other_absent', 'absent')})"))
     # Terms that both use: what is missing from the two sums above.
-    rows = uses.groupBy("lang", "term").agg(F.sort_array(F.collect_list(F.struct("source", "p", "absent"))).alias("path"))
-    rows = rows.groupBy("lang", "path").agg(F.count(F.lit(1)).alias("n"))
+    rows = kept.groupBy("lang", "path").agg(F.count(F.lit(1)).alias("n"))
     both = rows.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path").mapInArrow(
         _walk_tree, "lang string, source string, other string, value decimal(38,0)")
     pairs = base.unionByName(there).unionByName(back).unionByName(both).groupBy("lang", "source", "other").agg(
