@@ -16,7 +16,7 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexispark.llm.common import stored
@@ -24,7 +24,7 @@ from lexispark.operators.skew import broadcast_if_small
 
 SCALE = 1_000_000_000
 # Different terms that a task counts before it hands its counts on.
-TERMS_AT_ONCE = 300_000
+TERMS_AT_ONCE = 600_000
 # Different pairs of nodes that a task holds before it works them out.
 PAIRS_AT_ONCE = 1_000_000
 # Letters A-Z become small, all other ASCII characters but a-z become blanks. Bytes above 127
@@ -57,9 +57,14 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows()
 
 
-def share(count: str, size: str, terms: str) -> Column:
-    """A term's smoothed share of ``size`` occurrences of ``terms`` different terms, times SCALE."""
-    return F.expr(f"1 + cast({count} + 1 as decimal(27,0)) * {SCALE} div ({size} + {terms})")
+def share(count: str, size: str, terms: str) -> str:
+    """SQL for a term's smoothed share of ``size`` occurrences of ``terms`` different terms, times SCALE.
+
+    Only counts too large for 64 bits take decimals, which are slow.
+    """
+    whole = f"({size} + {terms})"
+    return (f"(1 + if({count} < {2**63 // SCALE - 1}, {SCALE} * ({count} + 1) div {whole}, "
+            f"cast({count} + 1 as decimal(27,0)) * {SCALE} div {whole}))")
 
 
 def distance(p: str, q: str) -> str:
@@ -158,15 +163,15 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     sizes = kept.select("lang", F.inline("uses")).groupBy("lang", "source").agg(F.sum("n").alias("size"))
     groups = terms.where("term IS NULL").select("lang", F.inline("uses")).drop("n").join(sizes, ["lang", "source"], "left").join(
         langs, "lang", "left").na.fill(0, ["size", "terms"])
-    absent = F.when(F.col("terms") > 0, share("0", "size", "terms"))
+    absent = F.when(F.col("terms") > 0, F.expr(share("0", "size", "terms")))
     groups = broadcast_if_small(stored(groups.withColumn("absent", absent), "source-sizes"))
     # One row per language, with the figures of all its sources.
     figures = broadcast_if_small(groups.groupBy("lang").agg(
         F.first("lang_size").alias("lang_size"), F.first("terms").alias("terms"),
         F.map_from_entries(F.collect_list(F.struct("source", F.struct("size", "absent")))).alias("of")))
-    path = F.expr(f"""transform(uses, u -> struct(u.source,
-        1 + cast(u.n + 1 as decimal(27,0)) * {SCALE} div (of[u.source].size + terms) as p, of[u.source].absent as absent))""")
-    kept = kept.join(figures, "lang").select("lang", "term", path.alias("path"), share("total", "lang_size", "terms").alias("q"))
+    path = F.expr(f"""transform(uses, u -> struct(
+        u.source, {share("u.n", "of[u.source].size", "terms")} as p, of[u.source].absent as absent))""")
+    kept = kept.join(figures, "lang").select("lang", "term", path.alias("path"), F.expr(share("total", "lang_size", "terms")).alias("q"))
     uses = kept.select("lang", "term", "q", F.inline("path"))
 
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
