@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexispark.session import stored
+from lexispark.session import stored, work_dir
 
 # A run of ASCII white space, and a word between such runs. bytes.split() cuts the same words.
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -47,6 +47,21 @@ def blocks(docs: DataFrame, key: Column, per_partition: int = 4) -> tuple[DataFr
     return docs.withColumn("block", block).repartition(n, "block"), n * per_partition
 
 
+def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` in the shared folder as a table bucketed by ``key``, and read it back.
+
+    Later groupings by ``key`` read the buckets in place instead of shuffling the rows. The catalog
+    holds the table only until it has been looked up; its files stay.
+    """
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(n, key).option("path", path).saveAsTable(table)
+    found = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return found
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column end to end, and where each row starts (one more at
     the end). Nulls are empty."""

@@ -1,40 +1,39 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The model predicts the next symbol from the longest suffix of the preceding text that is a state of
-the tree. A context becomes a state when it is frequent and its next-symbol distribution diverges
-from that of its own suffix. Frequent words are symbols of their own; each other word belongs to
-one of a fixed number of word-ending classes, within which its corpus count tells its share. So the
-tree stays bounded while the counts cover every word of the corpus.
+The model predicts the next word from the longest suffix of the preceding text that is a state of
+the tree. A context becomes a state when it occurs often enough and its own next-word distribution
+predicts left-out words better than that of its suffix. All thresholds are fixed counts, so the tree
+grows with the corpus. It is never gathered in one place: documents are dealt over blocks, and each
+block is told the corpus counts of the word sequences that it holds itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexispark.llm.common import blocks, in_words, mix64, pieces, runs, stored, text_bytes
+from lexispark.llm.common import STEP, blocks, bucketed, in_words, mix64, runs, stored, text_bytes
 
+# Words with fewer training occurrences are predicted through the class of their ending.
+MIN_WORD = 8
 CLASSES = 256
-# A word or a context with this share of all tokens is frequent; at most 1/share are.
-WORD_SHARE = 1 / 15_000
-CONTEXT_SHARE = 1 / 15_000
-# A next symbol is tracked in a context from this share of all tokens on.
-PAIR_SHARE = 1e-6
+# Training occurrences from which on a context can be a state.
+MIN_CONTEXT = 16
+# Longest context in words.
 DEPTH = 3
-SYMBOLS = 1 << 14
-# In place of a next symbol: all occurrences of the context.
-ANY = SYMBOLS - 1
+# How many observations the suffix's distribution counts for in that of a state.
+PRIOR = 16.0
 # The token that ends every text.
 END = np.uint64(0x5BF0363546290F00)
 
 
-def tokens(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of all texts, each followed by END; their place in the text; where texts start.
+def tokens(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts, each text followed by END, and where texts start.
 
     A to Z are lower-cased. The low bits of a hash are the class of the word's last three bytes.
     """
@@ -48,72 +47,38 @@ def tokens(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     first = np.concatenate([[0], np.cumsum(size)])
     out = np.full(first[-1], END, np.uint64)
     out[np.arange(len(word)) + row] = (word & ~low) | (mix64(tail) & low)
-    return out, np.arange(first[-1]) - np.repeat(first[:-1], size), first
+    return out, first
 
 
-@dataclass
-class SuffixTree:
-    """States by depth, with the log10 probabilities of their symbols. Built level by level."""
-
-    words: np.ndarray  # hashes of the frequent words, ascending; word i is symbol CLASSES + i
-    total: int  # training tokens
-    distinct: int  # different training tokens
-    root: np.ndarray  # log10 probability of every symbol without context
-    states: list[np.ndarray] = field(default_factory=list)
-    backoff: list[np.ndarray] = field(default_factory=list)
-    pairs: list[np.ndarray] = field(default_factory=list)
-    scores: list[np.ndarray] = field(default_factory=list)
-
-    def symbols(self, word: np.ndarray) -> np.ndarray:
-        at, found = find(self.words, word)
-        return np.where(found, CLASSES + at, (word & np.uint64(CLASSES - 1)).astype(np.int64))
-
-    @property
-    def end(self) -> int:
-        """The symbol of END."""
-        return int(self.symbols(np.array([END]))[0])
-
-    def log_probability(self, contexts: list[np.ndarray], symbol: np.ndarray) -> np.ndarray:
-        """Of each symbol after its contexts, given by depth from 1; -1 where there is none."""
-        result, left = np.zeros(len(symbol)), np.arange(len(symbol))
-        for depth in range(min(len(contexts), len(self.states)), 0, -1):
-            context = contexts[depth - 1][left]
-            at, known = find(self.states[depth - 1], context)
-            some, context, at = left[known], context[known], at[known]
-            pair, seen = find(self.pairs[depth - 1], context * SYMBOLS + symbol[some])
-            result[some[seen]] += self.scores[depth - 1][pair[seen]]
-            result[some[~seen]] += self.backoff[depth - 1][at[~seen]]
-            done = np.zeros(len(symbol), bool)
-            done[some[seen]] = True
-            left = left[~done[left]]
-        result[left] += self.root[symbol[left]]
-        return result
-
-    def add_level(self, context: np.ndarray, symbol: np.ndarray, n: np.ndarray) -> None:
-        """Keep the contexts, one word longer than the last level's, whose symbols diverge.
-
-        A context's distribution is smoothed with its suffix's, which stands in for the symbols
-        too rare to track and for as many more as there are tracked ones. It becomes a state if
-        the log-likelihood that it adds over its suffix exceeds the number of tracked symbols, the
-        price of its parameters. ``n`` counts each context also with the symbol ANY.
-        """
-        order = np.lexsort((symbol, context))
-        context, symbol, n = context[order], symbol[order], n[order].astype(float)
-        whole = symbol == ANY
-        codes, seen = context[whole], n[whole]
-        context, symbol, n = context[~whole], symbol[~whole], n[~whole]
-        which = np.searchsorted(codes, context)
-        kinds = np.bincount(which, minlength=len(codes))
-        other = seen - np.bincount(which, n, len(codes)) + kinds
-        parent = 10 ** self.log_probability([context % SYMBOLS ** d for d in range(1, len(self.states) + 1)], symbol)
-        p = (n + other[which] * parent) / (seen + kinds)[which]
-        rest = other - kinds
-        gain = np.bincount(which, n * np.log(p / parent), len(codes)) + rest * np.log(np.maximum(other, 1) / (seen + kinds))
-        state = gain > kinds
-        self.states.append(codes[state])
-        self.backoff.append(np.log10(other[state] / (seen + kinds)[state]))
-        self.pairs.append((context * SYMBOLS + symbol)[state[which]])
-        self.scores.append(np.log10(p)[state[which]])
+ITEMS = "item long, block int, n double"
+
+
+def _items(item: np.ndarray, block: int | np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    block = np.broadcast_to(np.asarray(block, np.int32), len(item))
+    return pa.RecordBatch.from_arrays([pa.array(item.view(np.int64)), pa.array(block), pa.array(n.astype(float))],
+                                      ["item", "block", "n"])
+
+
+NOTHING = pa.Table.from_batches([_items(np.zeros(0, np.uint64), 0, np.zeros(0))])
+
+
+def told_sums(items: DataFrame, only_positive: bool, name: str) -> DataFrame:
+    """Corpus sums of ``items``, one row for each block that holds the item.
+
+    Left out are sums that are not positive if ``only_positive``, else those that a block knows
+    itself, since no other block holds the item. An item has at most one row a block, so none is hot.
+    """
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[batch[c].to_numpy() for c in ("item", "block", "n")] for batch in batches]
+        if held:
+            item, block, n = (np.concatenate(x) for x in zip(*held))
+            _, which, times = np.unique(item, return_inverse=True, return_counts=True)
+            total = np.bincount(which, n)[which]
+            wanted = total > 0 if only_positive else times[which] > 1
+            yield _items(item[wanted], block[wanted], total[wanted])
+
+    n = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored(items.repartition(n, "item").mapInArrow(add_up, ITEMS), name)
 
 
 def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,99 +89,148 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
-def contexts_of(symbol: np.ndarray, place: np.ndarray, depth: int, end: int) -> list[np.ndarray]:
-    """Codes of the 1 to ``depth`` symbols before each token. A text starts after an END."""
-    found, code = [], np.zeros(len(symbol), np.int64)
-    for d in range(1, depth + 1):
-        before = np.concatenate([np.full(min(d, len(symbol)), end), symbol[:-d]])
-        code = code + before * SYMBOLS ** (d - 1)
-        found.append(np.where(place >= d - 1, code, -1))
-    return found
+def by_item(told: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    item = told["item"].to_numpy().view(np.uint64)
+    order = np.argsort(item)
+    return item[order], told["n"].to_numpy()[order]
+
+
+def corpus_sums(item: np.ndarray, n: np.ndarray, told: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The corpus sum of every item: what its block was told, else the sum over the block itself."""
+    different, which = np.unique(item, return_inverse=True)
+    total = np.bincount(which, n, len(different)).astype(float)
+    at, found = find(told[0], different)
+    total[found] = told[1][at[found]]
+    return total[which]
+
+
+@dataclass
+class Level:
+    """Sequences of one length whose context, all but the last symbol, is frequent."""
+
+    at: np.ndarray  # the token that ends each sequence
+    context: np.ndarray  # hash of the context
+    before: np.ndarray  # training occurrences of the context
+    code: np.ndarray  # hash of the sequence
+
+
+class Block:
+    """The symbols of a block's texts. A text starts after an END; one stands before the first text."""
+
+    def __init__(self, table: pa.Table, told: pa.Table):
+        lists = table["symbols"].combine_chunks()
+        size = np.diff(lists.offsets.to_numpy())
+        symbol = lists.flatten().to_numpy().view(np.uint64)
+        unseen = (symbol >= CLASSES) & (symbol < 2 * CLASSES)
+        symbol = np.where(unseen, symbol - np.uint64(CLASSES), symbol)
+        self.number = table["block"][0].as_py()
+        self.symbol = np.concatenate([symbol[-1:], symbol])
+        self.known = np.concatenate([[False], ~unseen])
+        self.learn = np.concatenate([[False], np.repeat(table["learned"].to_numpy(), size)])
+        self.first = np.cumsum(size) - size + 1
+        self.place = np.arange(len(self.symbol)) - np.repeat(np.append(0, self.first), np.append(1, size))
+        self.told = by_item(told)
+
+    def counts(self, level: Level) -> np.ndarray:
+        return corpus_sums(level.code, self.learn[level.at], self.told)
+
+    def shortest(self) -> Level:
+        none = np.zeros(0, np.uint64)
+        return Level(np.arange(len(self.symbol)), none, none, self.symbol)
+
+    def longer(self, level: Level, n: np.ndarray, length: int) -> Level:
+        """The sequences of ``length`` symbols that go on where those of ``level``, seen ``n`` times, end."""
+        at = level.at + 1
+        often = (n >= MIN_CONTEXT) & (at < len(self.symbol))
+        often[often] = self.place[at[often]] >= length - 2
+        at, context = at[often], level.code[often]
+        return Level(at, context, n[often], mix64(context * STEP + self.symbol[at]))
+
+
+def _count(length: int):
+    """Counts the sequences of ``length`` symbols in a block's training texts."""
+    def run(table: pa.Table, told: pa.Table) -> pa.Table:
+        if not len(table):
+            return NOTHING
+        block = Block(table, told)
+        level = block.shortest()
+        for longer in range(2, length + 1):
+            level = block.longer(level, block.counts(level), longer)
+        item, which = np.unique(level.code, return_inverse=True)
+        return pa.Table.from_batches([_items(item, block.number, np.bincount(which, block.learn[level.at], len(item)))])
+    return run
+
+
+def _gains(total: int):
+    """How much better each context predicts a block's training words than its suffix does, in nats.
+    Every word is left out of the counts that predict it."""
+    def run(table: pa.Table, told: pa.Table) -> pa.Table:
+        if not len(table):
+            return NOTHING
+        block, found = Block(table, told), []
+        level = block.shortest()
+        n = block.counts(level)
+        p = np.maximum(n, 1) / total
+        for length in range(2, DEPTH + 2):
+            level = block.longer(level, n, length)
+            n, learn = block.counts(level), block.learn[level.at]
+            better = (np.maximum(n - 1, 0) + PRIOR * p[level.at]) / (level.before - 1 + PRIOR)
+            item, which = np.unique(level.context, return_inverse=True)
+            gain = np.where(learn, np.log(better / p[level.at]), 0)
+            found.append(_items(item, block.number, np.bincount(which, gain, len(item))))
+            p[level.at] = better
+        return pa.Table.from_batches(found)
+    return run
+
+
+def _score(total: int):
+    """Adds to each text's score without context what the states of the tree know better."""
+    def run(table: pa.Table, told: pa.Table) -> pa.Table:
+        gain = np.zeros(0)
+        if len(table):
+            states = by_item(told.filter(told["is_state"]))[0]
+            block = Block(table, told.filter(pa.compute.invert(told["is_state"])))
+            level = block.shortest()
+            n = block.counts(level)
+            root = np.maximum(n, 1) / total
+            p = root.copy()
+            for length in range(2, DEPTH + 2):
+                level = block.longer(level, n, length)
+                n = block.counts(level)
+                state = find(states, level.context)[1]
+                at = level.at[state]
+                p[at] = (n[state] + PRIOR * p[at]) / (level.before[state] + PRIOR)
+            gain = np.add.reduceat(np.where(block.known, np.log10(p / root), 0), block.first)
+        columns = table.select(["doc_id", "learned", "n_tokens", "n_known", "base_score"])
+        return columns.append_column("score", pa.array(table["base_score"].to_numpy() + gain))
+    return run
 
 
 def _count_words(table: pa.Table) -> pa.Table:
     """Every different word of a block with its count in the training texts."""
-    word, _, first = tokens(*text_bytes(table["text"]))
-    learn = np.repeat(table["learn"].to_numpy(), np.diff(first))
+    if not len(table):
+        return NOTHING
+    word, first = tokens(*text_bytes(table["text"]))
+    learn = np.repeat(table["learned"].to_numpy(), np.diff(first))
     word, which = np.unique(word, return_inverse=True)
-    return pa.table({"word": pa.array(word.view(np.int64)), "block": pa.array(np.full(len(word), table["block"][0].as_py()), pa.int32()),
-                     "n": pa.array(np.bincount(which, learn, len(word)).astype(np.int64))})
-
-
-# Kinds of rows that the word counts lead to.
-SHARED, CLASS_SUM, DISTINCT, FREQUENT = range(4)
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Totals of one partition's words: for every block that shares a word with another, per class,
-    and for the words that may be frequent in the whole corpus."""
-    held = [[batch[c].to_numpy() for c in ("word", "block", "n")] for batch in batches]
-    if not held:
-        return
-    word, block, n = (np.concatenate(x) for x in zip(*held))
-    words, which, times = np.unique(word.view(np.uint64), return_inverse=True, return_counts=True)
-    total = np.bincount(which, n, len(words)).astype(np.int64)
-    shared, known = times[which] > 1, total > 0
-    sums = np.bincount((words & np.uint64(CLASSES - 1)).astype(np.int64)[known], total[known] + 1, CLASSES).astype(np.int64)
-    top = np.argsort(-total, kind="stable")[:round(1 / WORD_SHARE)]
-    top = top[total[top] > 0]
-    kinds = [(SHARED, word[shared], block[shared], total[which[shared]]),
-             (CLASS_SUM, np.arange(CLASSES), np.zeros(CLASSES), sums), (DISTINCT, [0], [0], [known.sum()]),
-             (FREQUENT, words[top].view(np.int64), np.zeros(len(top)), total[top])]
-    for kind, *columns in kinds:
-        w, b, t = (np.asarray(c) for c in columns)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(w), kind, np.int32)), pa.array(w.astype(np.int64)),
-                                          pa.array(b.astype(np.int32)), pa.array(t.astype(np.int64))], ["kind", "word", "block", "total"])
-
-
-def _root(counts: DataFrame) -> SuffixTree:
-    """The tree without states: frequent words, totals and the distribution without context."""
-    sums = np.zeros(CLASSES, np.int64)
-    for row in counts.where(F.col("kind") == CLASS_SUM).groupBy("word").agg(F.sum("total").alias("total")).collect():
-        sums[row["word"]] = row["total"]
-    distinct = counts.where(F.col("kind") == DISTINCT).agg(F.sum("total")).first()[0] or 0
-    total = int(sums.sum()) - distinct
-    often = counts.where((F.col("kind") == FREQUENT) & (F.col("total") >= max(total * WORD_SHARE, 2))).select("word", "total").toPandas()
-    words, n = often["word"].to_numpy(np.int64).view(np.uint64), often["total"].to_numpy(np.int64)
-    order = np.argsort(words)
-    words, n = words[order], n[order]
-    np.subtract.at(sums, (words & np.uint64(CLASSES - 1)).astype(np.int64), n + 1)
-    root = np.log10(np.maximum(np.concatenate([sums, n + 1]) / max(total + distinct, 1), 1e-300))
-    return SuffixTree(words, total, distinct, root)
-
-
-def learn_tree(training: DataFrame, tree: SuffixTree) -> SuffixTree:
-    """Add states to ``tree``, one pass over the training texts (column text) per depth."""
-    if not tree.total:
-        return tree
-    candidates = np.arange(CLASSES + len(tree.words), dtype=np.int64)
-    for depth in range(1, DEPTH + 1):
-        shared = training.sparkSession.sparkContext.broadcast((tree, candidates))
-
-        def count(batches: Iterator[pa.RecordBatch], depth: int = depth, shared=shared) -> Iterator[pa.RecordBatch]:
-            tree, candidates = shared.value
-            for batch in batches:
-                for part in pieces(batch, "text"):
-                    word, place, _ = tokens(*text_bytes(part["text"]))
-                    symbol = tree.symbols(word)
-                    context = contexts_of(symbol, place, depth, tree.end)[-1]
-                    _, some = find(candidates, context)
-                    pair, n = np.unique(np.concatenate([context[some] * SYMBOLS + symbol[some], context[some] * SYMBOLS + ANY]),
-                                        return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
-
-        least = max(2, tree.total * PAIR_SHARE)
-        counted = training.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(
-            F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
-        pair, n = counted["pair"].to_numpy(np.int64), counted["n"].to_numpy(np.int64)
-        tree.add_level(pair // SYMBOLS, pair % SYMBOLS, n)
-        pair, n = pair[pair % SYMBOLS != ANY], n[pair % SYMBOLS != ANY]
-        # A frequent pair is a context of the next depth if its own suffix is one of this depth.
-        longer = np.sort(pair[n >= max(tree.total * CONTEXT_SHARE, 2)])
-        candidates = longer[find(candidates, longer % SYMBOLS ** depth)[1]]
-        if not len(candidates):
-            break
-    return tree
+    return pa.Table.from_batches([_items(word, table["block"][0].as_py(), np.bincount(which, learn, len(word)))])
+
+
+def _encode(total: int, distinct: int):
+    """Symbols and score without context of a block's texts. A frequent word is its own symbol; a
+    rare one has its class, or its class plus CLASSES if training lacks the word."""
+    def run(table: pa.Table, told: pa.Table) -> pa.Table:
+        word, first = tokens(*text_bytes(table["text"]))
+        count = corpus_sums(word, np.repeat(table["learned"].to_numpy(), np.diff(first)), by_item(told))
+        group = (word & np.uint64(CLASSES - 1)) + np.where(count > 0, 0, CLASSES).astype(np.uint64)
+        symbol = np.where(count >= MIN_WORD, word, group)
+        add = lambda x: np.add.reduceat(x, first[:-1]) if len(x) else x
+        return pa.table({
+            "block": table["block"], "doc_id": table["doc_id"], "learned": table["learned"],
+            "n_tokens": pa.array(np.diff(first)), "n_known": pa.array(add((count > 0).astype(np.int64))),
+            "base_score": pa.array(add(np.log10((count + 1) / (total + distinct + 1)))),
+            "symbols": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(symbol.view(np.int64)))})
+    return run
 
 
 def score_language(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -228,33 +242,24 @@ def score_language(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_
     in base_score. Null and empty texts have the end alone; a null ``learn`` means no; repeated rows
     count each. Without training rows both scores are 0.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text_col).alias("text"))
     dealt, _ = blocks(rows, F.col("doc_id"))
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = stored(dealt.groupBy("block").applyInArrow(_count_words, "word long, block int, n long").repartition(
-        n, "word").mapInArrow(_add_up, "kind int, word long, block int, total long"), "word-counts")
-    tree = docs.sparkSession.sparkContext.broadcast(learn_tree(rows.where("learn"), _root(counts)))
-
-    def score(table: pa.Table, shared: pa.Table) -> pa.Table:
-        model = tree.value
-        word, place, first = tokens(*text_bytes(table["text"]))
-        words, which = np.unique(word, return_inverse=True)
-        # Words of this block alone have their whole count here; the others' totals were sent.
-        count = np.bincount(which, np.repeat(table["learn"].to_numpy(), np.diff(first)), len(words)).astype(np.int64)
-        told = shared["word"].to_numpy().view(np.uint64)
-        count[np.searchsorted(words, told)] = shared["total"].to_numpy()
-        count = count[which]
-        base = np.log10((count + 1) / (model.total + model.distinct + 1))
-        symbol = model.symbols(word)
-        gain = model.log_probability(contexts_of(symbol, place, DEPTH, model.end), symbol) - model.root[symbol]
-        full = base + np.where(count > 0, gain, 0)
-        add = lambda x: np.add.reduceat(x, first[:-1]) if len(x) else x
-        return pa.table({"doc_id": table["doc_id"], "learned": table["learn"], "n_tokens": pa.array(np.diff(first)),
-                         "n_known": pa.array(add((count > 0).astype(np.int64))),
-                         "train_tokens": pa.array(np.full(len(table), model.total, np.int64)),
-                         "base_score": pa.array(add(base)), "score": pa.array(add(full))})
-
+    words = stored(dealt.groupBy("block").applyInArrow(_count_words, ITEMS), "word-counts")
+    seen = words.where("n > 0").groupBy("item").agg(F.sum("n").alias("n"))
+    total, distinct = (int(x or 0) for x in seen.agg(F.sum("n"), F.count("n")).first())
     kind = rows.schema["doc_id"].dataType.simpleString()
-    shared = counts.where(F.col("kind") == SHARED).select("block", "word", "total")
-    return dealt.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        score, f"doc_id {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    encoded = bucketed(dealt.groupBy("block").cogroup(told_sums(words, False, "shared-words").groupBy("block")).applyInArrow(
+        _encode(total, distinct), f"block int, doc_id {kind}, learned boolean, n_tokens long, n_known long, "
+        "base_score double, symbols array<long>"), "block", "word-symbols")
+
+    texts = encoded.groupBy("block")
+    told = docs.sparkSession.createDataFrame([], ITEMS)
+    for length in range(1, DEPTH + 2):
+        counted = texts.cogroup(told.groupBy("block")).applyInArrow(_count(length), ITEMS)
+        told = told.union(told_sums(counted, False, "sequence-counts"))
+    gains = texts.cogroup(told.groupBy("block")).applyInArrow(_gains(max(total, 1)), ITEMS)
+    states = told_sums(gains, True, "tree-states")
+    model = told.withColumn("is_state", F.lit(False)).union(states.withColumn("is_state", F.lit(True)))
+    return texts.cogroup(model.groupBy("block")).applyInArrow(
+        _score(max(total, 1)), f"doc_id {kind}, learned boolean, n_tokens long, n_known long, base_score double, score double"
+    ).withColumn("train_tokens", F.lit(total).cast("long"))

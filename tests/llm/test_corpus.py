@@ -313,16 +313,64 @@ def test_language_scores(spark, docs, empty):
     assert total[0] > 0.3 * total[1]
 
 
-def test_tree_gives_a_distribution():
-    rng = np.random.default_rng(0)
-    tree = language.SuffixTree(np.arange(1, 5, dtype=np.uint64) << np.uint64(40), 1000, 4,
-                               np.log10(np.concatenate([np.full(256, 0.5 / 256), np.full(4, 0.125)])))
-    symbol = rng.integers(256, 260, 400)
-    pairs, n = np.unique(symbol[:-1] * language.SYMBOLS + symbol[1:], return_counts=True)
-    tree.add_level(np.concatenate([pairs // language.SYMBOLS, np.arange(256, 260)]),
-                   np.concatenate([pairs % language.SYMBOLS, np.full(4, language.ANY)]),
-                   np.concatenate([n, np.bincount(symbol[:-1] - 256)]))
-    every = np.arange(260)
-    assert len(tree.states[0])
-    for state in tree.states[0]:
-        assert (10 ** tree.log_probability([np.full(260, state)], every)).sum() == pytest.approx(1)
+def brute_tree_score(texts: list[tuple[str, bool]]) -> list[float]:
+    """Log10 probability of each text by a suffix tree in plain dictionaries; True marks training texts."""
+    count = Counter(w for t, learn in texts if learn for w in [*t.split(), None])
+    total, distinct, end = sum(count.values()), len(count), int(language.END)
+
+    def symbol(word):
+        code = end if word is None else int(language.tokens(np.frombuffer(word.encode(), np.uint8), np.array([0, len(word.encode())]))[0][0])
+        return code if count[word] >= language.MIN_WORD else code % language.CLASSES
+
+    rows = [([symbol(None), *map(symbol, [*t.split(), None])], learn) for t, learn in texts]
+    seen = Counter(tuple(s[i - k:i + 1]) for s, learn in rows if learn for i in range(1, len(s)) for k in range(min(language.DEPTH, i) + 1))
+
+    def steps(s, i):
+        """The frequent contexts before place i, shortest first, with their counts and the next symbol's."""
+        for k in range(1, min(language.DEPTH, i) + 1):
+            if seen[tuple(s[i - k:i])] < language.MIN_CONTEXT:
+                return
+            yield tuple(s[i - k:i]), seen[tuple(s[i - k:i])], seen[tuple(s[i - k:i + 1])]
+
+    gain = Counter()
+    for s, learn in rows:
+        for i in range(1, len(s) if learn else 0):
+            p = seen[(s[i],)] / total
+            for context, before, n in steps(s, i):
+                better = (n - 1 + language.PRIOR * p) / (before - 1 + language.PRIOR)
+                gain[context] += math.log(better / p)
+                p = better
+    scores = []
+    for (s, _), (t, _) in zip(rows, texts):
+        score = 0.0
+        for i, word in enumerate([*t.split(), None], 1):
+            root = p = max(seen[(s[i],)], 1) / total
+            for context, before, n in steps(s, i):
+                if gain[context] > 0:
+                    p = (n + language.PRIOR * p) / (before + language.PRIOR)
+            score += math.log10((count[word] + 1) / (total + distinct + 1)) + (math.log10(p / root) if count[word] else 0)
+        scores.append(score)
+    return scores
+
+
+def test_suffix_tree_equals_brute_force(spark):
+    rng, texts = random.Random(5), []
+    for k in range(240):
+        at, words = rng.randrange(12), []
+        for _ in range(rng.randrange(50)):
+            at = (at + rng.choice([1, 1, 1, 4])) % 12 if rng.random() < 0.9 else rng.randrange(12)
+            words.append(f"w{at}" if rng.random() < 0.97 else f"rare{rng.randrange(60)}")
+        texts.append((" ".join(words), k % 4 > 0))
+    table = spark.createDataFrame([(k, t, learn) for k, (t, learn) in enumerate(texts)], "doc_id long, text string, learn boolean")
+    got = {r.doc_id: r.score for r in language.score_language(table, F.col("learn")).collect()}
+    assert [got[k] for k in range(240)] == pytest.approx(brute_tree_score(texts))
+
+
+def test_tree_has_no_bound(spark):
+    """Ten times as many frequent words lead to ten times as many words with a context of their own."""
+    better = []
+    for kinds in (300, 3000):
+        rows = [(k, f"a{k % kinds} b{k % kinds}") for k in range(kinds * 20)]
+        scores = language.score_language(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True))
+        better.append(scores.where("score > base_score + 1").count())
+    assert better == [6_000, 60_000]
