@@ -9,7 +9,6 @@ block is told the corpus counts of the word sequences that it holds itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,35 +49,52 @@ def tokens(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-ITEMS = "item long, block int, n double"
+# Sums travel in bulk: one row holds all items of one block that belong to one part of all hashes.
+ITEMS = "part int, block int, item array<long>, n array<double>"
 
 
-def _items(item: np.ndarray, block: int | np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    block = np.broadcast_to(np.asarray(block, np.int32), len(item))
-    return pa.RecordBatch.from_arrays([pa.array(item.view(np.int64)), pa.array(block), pa.array(n.astype(float))],
-                                      ["item", "block", "n"])
+def pack(item: np.ndarray, n: np.ndarray, part: int | np.ndarray, block: int | np.ndarray) -> pa.Table:
+    part, block = (np.broadcast_to(np.asarray(x, np.int32), len(item)) for x in (part, block))
+    order = np.lexsort((part, block))
+    part, block = part[order], block[order]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(part) != 0) | (np.diff(block) != 0)])) if len(item) else order
+    ends = pa.array(np.append(first, len(item)), pa.int32())
+    return pa.table({"part": part[first], "block": block[first],
+                     "item": pa.ListArray.from_arrays(ends, pa.array(item[order].view(np.int64))),
+                     "n": pa.ListArray.from_arrays(ends, pa.array(n[order].astype(float)))})
 
 
-NOTHING = pa.Table.from_batches([_items(np.zeros(0, np.uint64), 0, np.zeros(0))])
+def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All items of a packed table, with their blocks and sums."""
+    item, n = (table[c].combine_chunks() for c in ("item", "n"))
+    return item.flatten().to_numpy().view(np.uint64), np.repeat(table["block"].to_numpy(), np.diff(item.offsets)), n.flatten().to_numpy()
+
+
+def part_of(item: np.ndarray, parts: int) -> np.ndarray:
+    return (mix64(item) % np.uint64(parts)).astype(np.int32)
+
+
+NOTHING = pack(np.zeros(0, np.uint64), np.zeros(0), 0, 0)
+# In place of a block: the number of a part's different items and their sum.
+WHOLE = -1
 
 
 def told_sums(items: DataFrame, only_positive: bool, name: str) -> DataFrame:
-    """Corpus sums of ``items``, one row for each block that holds the item.
+    """Corpus sums of ``items`` for the blocks that hold them, and each part's own sums under WHOLE.
 
-    Left out are sums that are not positive if ``only_positive``, else those that a block knows
-    itself, since no other block holds the item. An item has at most one row a block, so none is hot.
+    Left out are sums that are not positive if ``only_positive``, else those that equal the
+    block's own. An item has at most one entry a block, so none is hot.
     """
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [[batch[c].to_numpy() for c in ("item", "block", "n")] for batch in batches]
-        if held:
-            item, block, n = (np.concatenate(x) for x in zip(*held))
-            _, which, times = np.unique(item, return_inverse=True, return_counts=True)
-            total = np.bincount(which, n)[which]
-            wanted = total > 0 if only_positive else times[which] > 1
-            yield _items(item[wanted], block[wanted], total[wanted])
+    def add_up(table: pa.Table) -> pa.Table:
+        item, block, n = unpack(table)
+        _, which = np.unique(item, return_inverse=True)
+        total = np.bincount(which, n)
+        whole = pack(np.array([(total > 0).sum()], np.uint64), np.array([total.sum()]), table["part"][0].as_py(), WHOLE)
+        total = total[which]
+        wanted = total > 0 if only_positive else total != n
+        return pa.concat_tables([whole, pack(item[wanted], total[wanted], table["part"][0].as_py(), block[wanted])])
 
-    n = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return stored(items.repartition(n, "item").mapInArrow(add_up, ITEMS), name)
+    return stored(items.groupBy("part").applyInArrow(add_up, ITEMS), name)
 
 
 def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,9 +106,9 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def by_item(told: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    item = told["item"].to_numpy().view(np.uint64)
+    item, _, n = unpack(told)
     order = np.argsort(item)
-    return item[order], told["n"].to_numpy()[order]
+    return item[order], n[order]
 
 
 def corpus_sums(item: np.ndarray, n: np.ndarray, told: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -147,7 +163,7 @@ class Block:
         return Level(at, context, n[often], mix64(context * STEP + self.symbol[at]))
 
 
-def _count(length: int):
+def _count(length: int, parts: int):
     """Counts the sequences of ``length`` symbols in a block's training texts."""
     def run(table: pa.Table, told: pa.Table) -> pa.Table:
         if not len(table):
@@ -157,11 +173,11 @@ def _count(length: int):
         for longer in range(2, length + 1):
             level = block.longer(level, block.counts(level), longer)
         item, which = np.unique(level.code, return_inverse=True)
-        return pa.Table.from_batches([_items(item, block.number, np.bincount(which, block.learn[level.at], len(item)))])
+        return pack(item, np.bincount(which, block.learn[level.at], len(item)), part_of(item, parts), block.number)
     return run
 
 
-def _gains(total: int):
+def _gains(total: int, parts: int):
     """How much better each context predicts a block's training words than its suffix does, in nats.
     Every word is left out of the counts that predict it."""
     def run(table: pa.Table, told: pa.Table) -> pa.Table:
@@ -177,9 +193,9 @@ def _gains(total: int):
             better = (np.maximum(n - 1, 0) + PRIOR * p[level.at]) / (level.before - 1 + PRIOR)
             item, which = np.unique(level.context, return_inverse=True)
             gain = np.where(learn, np.log(better / p[level.at]), 0)
-            found.append(_items(item, block.number, np.bincount(which, gain, len(item))))
+            found.append(pack(item, np.bincount(which, gain, len(item)), part_of(item, parts), block.number))
             p[level.at] = better
-        return pa.Table.from_batches(found)
+        return pa.concat_tables(found)
     return run
 
 
@@ -206,14 +222,14 @@ def _score(total: int):
     return run
 
 
-def _count_words(table: pa.Table) -> pa.Table:
-    """Every different word of a block with its count in the training texts."""
-    if not len(table):
-        return NOTHING
-    word, first = tokens(*text_bytes(table["text"]))
-    learn = np.repeat(table["learned"].to_numpy(), np.diff(first))
-    word, which = np.unique(word, return_inverse=True)
-    return pa.Table.from_batches([_items(word, table["block"][0].as_py(), np.bincount(which, learn, len(word)))])
+def _count_words(parts: int):
+    """Counts every different word of a block in its training texts."""
+    def run(table: pa.Table) -> pa.Table:
+        word, first = tokens(*text_bytes(table["text"]))
+        learn = np.repeat(table["learned"].to_numpy(), np.diff(first))
+        word, which = np.unique(word, return_inverse=True)
+        return pack(word, np.bincount(which, learn, len(word)), part_of(word, parts), table["block"][0].as_py())
+    return run
 
 
 def _encode(total: int, distinct: int):
@@ -243,22 +259,22 @@ def score_language(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_
     count each. Without training rows both scores are 0.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text_col).alias("text"))
-    dealt, _ = blocks(rows, F.col("doc_id"))
-    words = stored(dealt.groupBy("block").applyInArrow(_count_words, ITEMS), "word-counts")
-    seen = words.where("n > 0").groupBy("item").agg(F.sum("n").alias("n"))
-    total, distinct = (int(x or 0) for x in seen.agg(F.sum("n"), F.count("n")).first())
+    dealt, parts = blocks(rows, F.col("doc_id"))
+    words = told_sums(dealt.groupBy("block").applyInArrow(_count_words(parts), ITEMS), False, "word-counts")
+    sizes = words.where(F.col("block") == WHOLE).select(F.sum(F.col("n")[0]), F.sum(F.col("item")[0])).first()
+    total, distinct = (int(x or 0) for x in sizes)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    encoded = bucketed(dealt.groupBy("block").cogroup(told_sums(words, False, "shared-words").groupBy("block")).applyInArrow(
+    encoded = bucketed(dealt.groupBy("block").cogroup(words.where(F.col("block") != WHOLE).groupBy("block")).applyInArrow(
         _encode(total, distinct), f"block int, doc_id {kind}, learned boolean, n_tokens long, n_known long, "
         "base_score double, symbols array<long>"), "block", "word-symbols")
 
     texts = encoded.groupBy("block")
     told = docs.sparkSession.createDataFrame([], ITEMS)
     for length in range(1, DEPTH + 2):
-        counted = texts.cogroup(told.groupBy("block")).applyInArrow(_count(length), ITEMS)
-        told = told.union(told_sums(counted, False, "sequence-counts"))
-    gains = texts.cogroup(told.groupBy("block")).applyInArrow(_gains(max(total, 1)), ITEMS)
-    states = told_sums(gains, True, "tree-states")
+        counted = texts.cogroup(told.groupBy("block")).applyInArrow(_count(length, parts), ITEMS)
+        told = told.union(told_sums(counted, False, "sequence-counts").where(F.col("block") != WHOLE))
+    gains = texts.cogroup(told.groupBy("block")).applyInArrow(_gains(max(total, 1), parts), ITEMS)
+    states = told_sums(gains, True, "tree-states").where(F.col("block") != WHOLE)
     model = told.withColumn("is_state", F.lit(False)).union(states.withColumn("is_state", F.lit(True)))
     return texts.cogroup(model.groupBy("block")).applyInArrow(
         _score(max(total, 1)), f"doc_id {kind}, learned boolean, n_tokens long, n_known long, base_score double, score double"
