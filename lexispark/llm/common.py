@@ -47,6 +47,25 @@ def blocks(docs: DataFrame, key: Column, per_partition: int = 4) -> tuple[DataFr
     return docs.withColumn("block", block).repartition(n, "block"), n * per_partition
 
 
+def blocks_by_size(docs: DataFrame, key: Column, text: str, block_bytes: int = 4 << 20) -> tuple[DataFrame, int]:
+    """Deal ``docs`` over blocks of about ``block_bytes`` bytes of ``text`` by the hash of ``key``.
+
+    A block needs the same memory at every size of the corpus and of the session's partitions.
+    """
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    n_blocks = size // block_bytes + 1
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")).repartition(n, "block"), n_blocks
+
+
+def free_name(docs: DataFrame, wanted: str) -> str:
+    """``wanted``, made longer until no column of ``docs`` has that name."""
+    taken = {c.lower() for c in docs.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
     """Write ``df`` in the shared folder as a table bucketed by ``key``, and read it back.
 

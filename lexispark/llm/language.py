@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexispark.llm.common import STEP, blocks, bucketed, in_words, mix64, runs, stored, text_bytes
+from lexispark.llm.common import STEP, blocks_by_size, bucketed, in_words, mix64, runs, stored, text_bytes
 
 # Words with fewer training occurrences are predicted through the class of their ending.
 MIN_WORD = 8
@@ -259,7 +259,7 @@ def score_language(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_
     count each. Without training rows both scores are 0.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text_col).alias("text"))
-    dealt, parts = blocks(rows, F.col("doc_id"))
+    dealt, parts = blocks_by_size(rows, F.col("doc_id"), "text")
     words = told_sums(dealt.groupBy("block").applyInArrow(_count_words(parts), ITEMS), False, "word-counts")
     sizes = words.where(F.col("block") == WHOLE).select(F.sum(F.col("n")[0]), F.sum(F.col("item")[0])).first()
     total, distinct = (int(x or 0) for x in sizes)
