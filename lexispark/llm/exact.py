@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexispark.llm.common import SALTS, SPACE_RUN, attach, stored
+from lexispark.llm.common import SALTS, SPACE_RUN, attach, free_name, stored
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str, *others: str) -> DataFrame:
@@ -48,9 +48,10 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     The row with the smallest id stays, and one of them if several have it or none has an id. Ids
     may be missing or repeat, so rows are told apart by a key that is stored with them.
     """
-    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    copies = stored(_members(_texts(keyed, id_col, text_col, "_row")).where("group_size > 1").select(
-        "_row", "text_sha256", "kept"), "copies")
-    winners = copies.where("kept").groupBy("text_sha256").agg(F.min("_row").alias("_row"))
-    lost = copies.join(winners, "_row", "left_anti").select("_row")
-    return keyed.join(lost, "_row", "left_anti").drop("_row")
+    row = free_name(docs, "_row")
+    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    copies = stored(_members(_texts(keyed, id_col, text_col, row)).where("group_size > 1").select(
+        row, "text_sha256", "kept"), "copies")
+    winners = copies.where("kept").groupBy("text_sha256").agg(F.min(row).alias(row))
+    lost = copies.join(winners, row, "left_anti").select(row)
+    return keyed.join(lost, row, "left_anti").select(docs.columns)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexispark.llm.common import WORD, stored
+from lexispark.llm.common import WORD, free_name, stored
 
 # Newton steps on a source's dual. A step shrinks the rate by at most a factor of e until the
 # last few, which converge quadratically, so this reaches every rate above exp(-90).
@@ -108,5 +108,6 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", *
     plan = mix(docs, id_col, source_col=source_col, **options).groupBy("doc_id", "source").agg(
         F.max("copies").alias("_copies")).where("_copies > 0").toDF("_id", "_source", "_copies")
     both = docs[id_col].eqNullSafe(plan["_id"]) & docs[source_col].eqNullSafe(plan["_source"])
-    return docs.join(plan, both).withColumn(
-        "_copies", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    turn = free_name(docs, "_turn")
+    return docs.join(plan, both).select(
+        *[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), plan["_copies"])).alias(turn)).drop(turn)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexispark.llm.common import attach, in_words, mix64, pieces, runs, stored, text_bytes, windows
+from lexispark.llm.common import attach, free_name, in_words, mix64, pieces, runs, stored, text_bytes, windows
 
 SHINGLE = 5
 # Sets compared by one call; larger groups are cut into pairs of such blocks.
@@ -277,7 +277,19 @@ def set_keys(hashes: np.ndarray, at: np.ndarray) -> pa.Array:
 
 
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with only the smallest id of every class of similar documents; columns unchanged."""
-    lost = similar_documents(docs, id_col=id_col, text_col=text_col, **options).where(
-        "doc_id <> class_id").select(F.col("doc_id").alias("_lost"))
-    return docs.join(lost, docs[id_col] == lost["_lost"], "left_anti")
+    """``docs`` with one row of every class of similar documents; columns unchanged.
+
+    The row with the smallest id stays, and one of them if several have it or none has an id. Ids
+    may be missing or repeat, so rows are told apart by a key that is stored with them. Of repeated
+    rows one stays. Rows without words, null texts included, all stay.
+    """
+    row = free_name(docs, "_row")
+    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    linked = similar_documents(keyed, id_col=row, text_col=text_col, **options).where("n_links > 0").select(
+        F.col("doc_id").alias("row"), "class_id")
+    ids = keyed.select(F.col(row).alias("row"), F.col(id_col).alias("id"))
+    members = stored(linked.join(ids, "row"), "similar-rows")
+    first = F.min(F.struct(F.isnull("id").alias("missing"), "id", "row"))
+    winners = members.groupBy("class_id").agg(first.alias("first")).select("first.row")
+    lost = members.join(winners, "row", "left_anti").select(F.col("row").alias(row))
+    return keyed.join(lost, row, "left_anti").select(docs.columns)

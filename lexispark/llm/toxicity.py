@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -30,6 +31,9 @@ LOOKALIKES = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s",
 }
 FOLD = str.maketrans(LOOKALIKES)
+# Accents that stand as characters of their own, and characters that take up no room.
+UNSEEN = re.compile("[\\u0300-\\u036f\\u1ab0-\\u1aff\\u1dc0-\\u1dff\\u20d0-\\u20ff\\ufe20-\\ufe2f"
+                    "\\u00ad\\u200b-\\u200f\\u202a-\\u202e\\u2060-\\u2064\\ufe00-\\ufe0f\\ufeff]+")
 NOT_LETTERS = re.compile(r"[\W_]+")
 # Lengths of the word beginnings that are tried as lexicon entries.
 STEM_LENGTHS = range(3, 10)
@@ -38,7 +42,12 @@ SMOOTHING_WORDS = 50
 
 
 def fold(text: str) -> str:
-    """Lower-case words of plain letters with one space around each."""
+    """Lower-case words of plain letters with one space around each.
+
+    Full-width, mathematical and accented letters become plain ones, invisible characters vanish.
+    """
+    if not text.isascii():
+        text = UNSEEN.sub("", unicodedata.normalize("NFKD", text))
     return " " + NOT_LETTERS.sub(" ", text.lower().translate(FOLD)).strip() + " "
 
 
@@ -186,7 +195,10 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", te
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that score ``threshold`` or more; columns and order of columns stay."""
+    """``docs`` without the rows that score ``threshold`` or more; columns and order of columns stay.
+
+    Null and empty texts score as texts without any match. Repeated rows share one verdict.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
         for batch in batches:

@@ -77,6 +77,28 @@ def test_drop_copies_with_missing_and_repeated_ids(spark):
     assert sorted(map(tuple, left), key=lambda r: r[1]) == [(1, "a"), (None, "b"), (None, "c"), (2, "d"), (3, "e")]
 
 
+def test_drop_similar_with_missing_and_repeated_ids(spark):
+    words = [f"w{k}" for k in range(60)]
+    near = [" ".join(words), " ".join([*words[:-1], "changed"]), " ".join(["changed", *words[1:]])]
+    rows = [(5, near[0], 1), (None, near[1], 2), (3, near[2], 3), (5, "a text of its own that only shares an id", 4),
+            (None, "another text of its own without an id", 5), (None, None, 6), (None, "", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int").repartition(3)
+    left = similar.drop_similar(docs)
+    assert left.columns == docs.columns and sorted(r._row for r in left.collect()) == [3, 4, 5, 6, 7]
+    assert exact.drop_copies(docs).columns == docs.columns
+
+
+def test_mixed_keeps_columns_with_inner_names(spark):
+    docs = spark.createDataFrame([(k, "some words here", "web", k) for k in range(9)],
+                                 "doc_id long, text string, source string, _copies long")
+    assert sorted(r._copies for r in mixing.mixed(docs).collect()) == list(range(9))
+
+
+@pytest.mark.parametrize("written", ["ｂａｄｗｏｒｄ", "𝐛𝐚𝐝𝐰𝐨𝐫𝐝", "bádwörd", "bad\u200bwo\u00adrd", "B4DW0RD", "bаdwоrd"])
+def test_disguised_letters_fold_to_plain_ones(written):
+    assert toxicity.fold(written) == " badword "
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mixing.mix(docs).collect()
     assert len(rows) == len(corpus())
