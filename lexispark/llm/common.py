@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexispark.session import stored, work_dir
+from lexispark.session import shuffles_freed, stored, work_dir
 
 # A run of ASCII white space, and a word between such runs. bytes.split() cuts the same words.
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -75,7 +75,8 @@ def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
     spark, path = df.sparkSession, work_dir(df.sparkSession, name)
     table = path.rsplit("/", 1)[1].replace("-", "_")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(n, key).option("path", path).saveAsTable(table)
+    with shuffles_freed(spark):
+        df.write.bucketBy(n, key).option("path", path).option("compression", "zstd").saveAsTable(table)
     found = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
     return found

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,74 +51,82 @@ def tokens(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 # Sums travel in bulk: one row holds all items of one block that belong to one part of all hashes.
-ITEMS = "part int, block int, item array<long>, n array<double>"
+ITEMS = "part int, block int, item array<long>, n array<float>"
+# The answer to such a row: the corpus sum of each of its items, in their order. The items are not
+# sent back or stored, as the block finds them again in its texts. Word counts are exact at any size;
+# the tree needs no more than the seven digits of a float.
+SUMS = "part int, block int, n array<{}>"
 
 
-def pack(item: np.ndarray, n: np.ndarray, part: int | np.ndarray, block: int | np.ndarray) -> pa.Table:
-    part, block = (np.broadcast_to(np.asarray(x, np.int32), len(item)) for x in (part, block))
-    order = np.lexsort((part, block))
-    part, block = part[order], block[order]
-    first = np.flatnonzero(np.concatenate([[True], (np.diff(part) != 0) | (np.diff(block) != 0)])) if len(item) else order
-    ends = pa.array(np.append(first, len(item)), pa.int32())
-    return pa.table({"part": part[first], "block": block[first],
-                     "item": pa.ListArray.from_arrays(ends, pa.array(item[order].view(np.int64))),
-                     "n": pa.ListArray.from_arrays(ends, pa.array(n[order].astype(float)))})
-
+def distinct(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes in ascending order, and the place of every code among them.
 
-def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All items of a packed table, with their blocks and sums."""
-    item, n = (table[c].combine_chunks() for c in ("item", "n"))
-    return item.flatten().to_numpy().view(np.uint64), np.repeat(table["block"].to_numpy(), np.diff(item.offsets)), n.flatten().to_numpy()
+    The same as np.unique, but faster. Where codes repeat much, they are looked up in a hash table.
+    Else plain numbers are sorted instead of places: the low bits of each code make room for its
+    place. Codes that differ in those bits alone are rare among hashes, and left to np.unique.
+    """
+    if not len(code):
+        return code, np.zeros(0, np.int64)
+    some = code[::len(code) // 4096 + 1]
+    if 4 * len(np.unique(some)) < 3 * len(some):
+        table = pa.array(code).dictionary_encode()
+        item, at = np.unique(table.dictionary.to_numpy(), return_inverse=True)
+        return item, at[table.indices.to_numpy()]
+    low = np.uint64((1 << len(code).bit_length()) - 1)
+    key = np.sort((code & ~low) | np.arange(len(code), dtype=np.uint64))
+    order = (key & low).astype(np.int64)
+    ascending = code[order]
+    new = np.concatenate([[True], ascending[1:] != ascending[:-1]])
+    if (new[1:] & ((key[1:] ^ key[:-1]) <= low)).any():
+        return np.unique(code, return_inverse=True)
+    which = np.empty(len(code), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return ascending[new], which
+
+
+def pack(code: np.ndarray, n: np.ndarray, parts: int, block: int) -> pa.Table:
+    """The sum of ``n`` over each different code of a block. A part is a range of codes."""
+    item, which = distinct(code)
+    part = ((item >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    first = np.flatnonzero(np.concatenate([[True], np.diff(part) != 0])) if len(item) else np.zeros(0, np.int64)
+    ends = pa.array(np.append(first, len(item)), pa.int32())
+    return pa.table({"part": part[first], "block": np.full(len(first), block, np.int32),
+                     "item": pa.ListArray.from_arrays(ends, pa.array(item.view(np.int64))),
+                     "n": pa.ListArray.from_arrays(ends, pa.array(np.bincount(which, n, len(item)).astype(np.float32)))})
 
 
-def part_of(item: np.ndarray, parts: int) -> np.ndarray:
-    return (mix64(item) % np.uint64(parts)).astype(np.int32)
+def corpus_sums(code: np.ndarray, told: pa.Table) -> np.ndarray:
+    """The corpus sum of every code, from the answers to what ``pack`` made of the same codes."""
+    return told.sort_by("part")["n"].combine_chunks().flatten().to_numpy().astype(float)[distinct(code)[1]]
 
 
-NOTHING = pack(np.zeros(0, np.uint64), np.zeros(0), 0, 0)
-# In place of a block: the number of a part's different items and their sum.
+NOTHING = pack(np.zeros(0, np.uint64), np.zeros(0), 1, 0)
+# In place of a block: the number of a part's different items with a positive sum, and all its sums.
 WHOLE = -1
+# In place of a sequence's length: which contexts are states.
+STATES = 0
 
 
-def told_sums(items: DataFrame, only_positive: bool, name: str) -> DataFrame:
+def told_sums(items: DataFrame, name: str, kind: str = "float", signs: bool = False) -> DataFrame:
     """Corpus sums of ``items`` for the blocks that hold them, and each part's own sums under WHOLE.
 
-    Left out are sums that are not positive if ``only_positive``, else those that equal the
-    block's own. An item has at most one entry a block, so none is hot.
+    With ``signs``, the blocks are told 1 for a positive sum, else 0. An item has at most one entry a block, so none is hot.
     """
-    def add_up(table: pa.Table) -> pa.Table:
-        item, block, n = unpack(table)
-        _, which = np.unique(item, return_inverse=True)
-        total = np.bincount(which, n)
-        whole = pack(np.array([(total > 0).sum()], np.uint64), np.array([total.sum()]), table["part"][0].as_py(), WHOLE)
-        total = total[which]
-        wanted = total > 0 if only_positive else total != n
-        return pa.concat_tables([whole, pack(item[wanted], total[wanted], table["part"][0].as_py(), block[wanted])])
-
-    return stored(items.groupBy("part").applyInArrow(add_up, ITEMS), name)
-
-
-def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key stands in an ascending table, and whether it is there."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
-
-
-def by_item(told: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    item, _, n = unpack(told)
-    order = np.argsort(item)
-    return item[order], n[order]
+    number = {"float": np.float32, "double": np.float64}[kind]
 
+    def add_up(table: pa.Table) -> pa.Table:
+        item, n = (table[c].combine_chunks() for c in ("item", "n"))
+        # Codes of one part share their high bits.
+        _, which = distinct(mix64(item.flatten().to_numpy().view(np.uint64)))
+        total = np.bincount(which, n.flatten().to_numpy())
+        ends = np.concatenate([[0], np.cumsum(item.value_lengths().to_numpy())])
+        each = (total > 0 if signs else total)[which].astype(number)
+        sums = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(each))
+        whole = pa.table({"part": table["part"][:1], "block": pa.array([WHOLE], pa.int32()),
+                          "n": pa.array([[(total > 0).sum(), total.sum()]], pa.list_(pa.from_numpy_dtype(number)))})
+        return pa.concat_tables([whole, table.select(["part", "block"]).append_column("n", sums)])
 
-def corpus_sums(item: np.ndarray, n: np.ndarray, told: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The corpus sum of every item: what its block was told, else the sum over the block itself."""
-    different, which = np.unique(item, return_inverse=True)
-    total = np.bincount(which, n, len(different)).astype(float)
-    at, found = find(told[0], different)
-    total[found] = told[1][at[found]]
-    return total[which]
+    return stored(items.groupBy("part").applyInArrow(add_up, SUMS.format(kind)), name)
 
 
 @dataclass
@@ -145,14 +154,17 @@ class Block:
         self.learn = np.concatenate([[False], np.repeat(table["learned"].to_numpy(), size)])
         self.first = np.cumsum(size) - size + 1
         self.place = np.arange(len(self.symbol)) - np.repeat(np.append(0, self.first), np.append(1, size))
-        self.told = by_item(told)
+        self.told = told
+
+    def counts(self, level: Level, length: int) -> np.ndarray:
+        return self.sums(level.code, length)
 
-    def counts(self, level: Level) -> np.ndarray:
-        return corpus_sums(level.code, self.learn[level.at], self.told)
+    def sums(self, code: np.ndarray, length: int) -> np.ndarray:
+        return corpus_sums(code, self.told.filter(pa.compute.equal(self.told["length"], length)))
 
     def shortest(self) -> Level:
         none = np.zeros(0, np.uint64)
-        return Level(np.arange(len(self.symbol)), none, none, self.symbol)
+        return Level(np.arange(len(self.symbol)), none, none, mix64(self.symbol))
 
     def longer(self, level: Level, n: np.ndarray, length: int) -> Level:
         """The sequences of ``length`` symbols that go on where those of ``level``, seen ``n`` times, end."""
@@ -171,9 +183,8 @@ def _count(length: int, parts: int):
         block = Block(table, told)
         level = block.shortest()
         for longer in range(2, length + 1):
-            level = block.longer(level, block.counts(level), longer)
-        item, which = np.unique(level.code, return_inverse=True)
-        return pack(item, np.bincount(which, block.learn[level.at], len(item)), part_of(item, parts), block.number)
+            level = block.longer(level, block.counts(level, longer - 1), longer)
+        return pack(level.code, block.learn[level.at], parts, block.number)
     return run
 
 
@@ -183,19 +194,18 @@ def _gains(total: int, parts: int):
     def run(table: pa.Table, told: pa.Table) -> pa.Table:
         if not len(table):
             return NOTHING
-        block, found = Block(table, told), []
+        block, contexts, gains = Block(table, told), [], []
         level = block.shortest()
-        n = block.counts(level)
+        n = block.counts(level, 1)
         p = np.maximum(n, 1) / total
         for length in range(2, DEPTH + 2):
             level = block.longer(level, n, length)
-            n, learn = block.counts(level), block.learn[level.at]
+            n, learn = block.counts(level, length), block.learn[level.at]
             better = (np.maximum(n - 1, 0) + PRIOR * p[level.at]) / (level.before - 1 + PRIOR)
-            item, which = np.unique(level.context, return_inverse=True)
-            gain = np.where(learn, np.log(better / p[level.at]), 0)
-            found.append(pack(item, np.bincount(which, gain, len(item)), part_of(item, parts), block.number))
+            contexts.append(level.context)
+            gains.append(np.where(learn, np.log(better / p[level.at]), 0))
             p[level.at] = better
-        return pa.concat_tables(found)
+        return pack(np.concatenate(contexts), np.concatenate(gains), parts, block.number)
     return run
 
 
@@ -204,18 +214,20 @@ def _score(total: int):
     def run(table: pa.Table, told: pa.Table) -> pa.Table:
         gain = np.zeros(0)
         if len(table):
-            states = by_item(told.filter(told["is_state"]))[0]
-            block = Block(table, told.filter(pa.compute.invert(told["is_state"])))
+            block = Block(table, told)
             level = block.shortest()
-            n = block.counts(level)
+            n = block.counts(level, 1)
             root = np.maximum(n, 1) / total
-            p = root.copy()
+            p, found = root.copy(), []
             for length in range(2, DEPTH + 2):
                 level = block.longer(level, n, length)
-                n = block.counts(level)
-                state = find(states, level.context)[1]
-                at = level.at[state]
-                p[at] = (n[state] + PRIOR * p[at]) / (level.before[state] + PRIOR)
+                n = block.counts(level, length)
+                found.append((level, n))
+            state = block.sums(np.concatenate([level.context for level, _ in found]), STATES) > 0
+            for level, n in found:
+                here, state = state[:len(n)], state[len(n):]
+                at = level.at[here]
+                p[at] = (n[here] + PRIOR * p[at]) / (level.before[here] + PRIOR)
             gain = np.add.reduceat(np.where(block.known, np.log10(p / root), 0), block.first)
         columns = table.select(["doc_id", "learned", "n_tokens", "n_known", "base_score"])
         return columns.append_column("score", pa.array(table["base_score"].to_numpy() + gain))
@@ -227,24 +239,23 @@ def _count_words(parts: int):
     def run(table: pa.Table) -> pa.Table:
         word, first = tokens(*text_bytes(table["text"]))
         learn = np.repeat(table["learned"].to_numpy(), np.diff(first))
-        word, which = np.unique(word, return_inverse=True)
-        return pack(word, np.bincount(which, learn, len(word)), part_of(word, parts), table["block"][0].as_py())
+        return pack(word, learn, parts, table["block"][0].as_py())
     return run
 
 
-def _encode(total: int, distinct: int):
+def _encode(total: int, vocabulary: int):
     """Symbols and score without context of a block's texts. A frequent word is its own symbol; a
     rare one has its class, or its class plus CLASSES if training lacks the word."""
     def run(table: pa.Table, told: pa.Table) -> pa.Table:
         word, first = tokens(*text_bytes(table["text"]))
-        count = corpus_sums(word, np.repeat(table["learned"].to_numpy(), np.diff(first)), by_item(told))
+        count = corpus_sums(word, told)
         group = (word & np.uint64(CLASSES - 1)) + np.where(count > 0, 0, CLASSES).astype(np.uint64)
         symbol = np.where(count >= MIN_WORD, word, group)
         add = lambda x: np.add.reduceat(x, first[:-1]) if len(x) else x
         return pa.table({
             "block": table["block"], "doc_id": table["doc_id"], "learned": table["learned"],
             "n_tokens": pa.array(np.diff(first)), "n_known": pa.array(add((count > 0).astype(np.int64))),
-            "base_score": pa.array(add(np.log10((count + 1) / (total + distinct + 1)))),
+            "base_score": pa.array(add(np.log10((count + 1) / (total + vocabulary + 1)))),
             "symbols": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(symbol.view(np.int64)))})
     return run
 
@@ -260,22 +271,22 @@ def score_language(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text_col).alias("text"))
     dealt, parts = blocks_by_size(rows, F.col("doc_id"), "text")
-    words = told_sums(dealt.groupBy("block").applyInArrow(_count_words(parts), ITEMS), False, "word-counts")
-    sizes = words.where(F.col("block") == WHOLE).select(F.sum(F.col("n")[0]), F.sum(F.col("item")[0])).first()
-    total, distinct = (int(x or 0) for x in sizes)
+    words = told_sums(dealt.groupBy("block").applyInArrow(_count_words(parts), ITEMS), "word-counts", "double")
+    sizes = words.where(F.col("block") == WHOLE).select(F.sum(F.col("n")[1]), F.sum(F.col("n")[0])).first()
+    total, vocabulary = (int(x or 0) for x in sizes)
     kind = rows.schema["doc_id"].dataType.simpleString()
     encoded = bucketed(dealt.groupBy("block").cogroup(words.where(F.col("block") != WHOLE).groupBy("block")).applyInArrow(
-        _encode(total, distinct), f"block int, doc_id {kind}, learned boolean, n_tokens long, n_known long, "
+        _encode(total, vocabulary), f"block int, doc_id {kind}, learned boolean, n_tokens long, n_known long, "
         "base_score double, symbols array<long>"), "block", "word-symbols")
 
     texts = encoded.groupBy("block")
-    told = docs.sparkSession.createDataFrame([], ITEMS)
+    told = docs.sparkSession.createDataFrame([], SUMS.format("float") + ", length int")
     for length in range(1, DEPTH + 2):
         counted = texts.cogroup(told.groupBy("block")).applyInArrow(_count(length, parts), ITEMS)
-        told = told.union(told_sums(counted, False, "sequence-counts").where(F.col("block") != WHOLE))
+        told = told.union(told_sums(counted, "sequence-counts").where(F.col("block") != WHOLE).withColumn("length", F.lit(length)))
     gains = texts.cogroup(told.groupBy("block")).applyInArrow(_gains(max(total, 1), parts), ITEMS)
-    states = told_sums(gains, True, "tree-states").where(F.col("block") != WHOLE)
-    model = told.withColumn("is_state", F.lit(False)).union(states.withColumn("is_state", F.lit(True)))
+    states = told_sums(gains, "tree-states", signs=True).where(F.col("block") != WHOLE)
+    model = told.union(states.withColumn("length", F.lit(STATES)))
     return texts.cogroup(model.groupBy("block")).applyInArrow(
         _score(max(total, 1)), f"doc_id {kind}, learned boolean, n_tokens long, n_known long, base_score double, score double"
     ).withColumn("train_tokens", F.lit(total).cast("long"))

@@ -6,6 +6,7 @@ import datetime as dt
 import io
 import json
 import tarfile
+import time
 from collections import Counter
 
 import numpy as np
@@ -22,6 +23,7 @@ from lexispark.operators.pages import clean_lines
 from lexispark.operators.records import decode_lines, parse_articles
 from lexispark.operators.revisions import latest_revisions, newest_names, newest_per_key
 from lexispark.plans import jobs
+from lexispark.session import stored
 from lexispark.sources import archives
 from lexispark.sources import tables as out
 
@@ -479,3 +481,13 @@ def test_history_of_a_hot_article_spans_files(spark):
     assert [r.is_current for r in hot] == [False] * 399 + [True]
     assert (hot[5].name, hot[5].n_copies) == ("set", 2) and (hot[6].name, hot[6].n_copies) == ("a set", 1)
     assert found[-1].is_current and found[-1].valid_to is None
+
+
+def test_stored_steps_free_their_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    stored(spark.range(1000).repartition(7, "id"), "numbers")
+    end = time.monotonic() + 20
+    while disk.getAllFiles().size() > before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert disk.getAllFiles().size() <= before
