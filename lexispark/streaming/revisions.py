@@ -19,26 +19,29 @@ from lexispark.sources.tables import DEFAULT_BUCKETS, upsert_entries
 
 
 def stream_latest_revisions(spark: SparkSession, source: str, table: str, quarantine: str,
-                            checkpoint: str, files_per_trigger: int = 1,
+                            checkpoint: str, files_per_trigger: int | None = 1,
                             n_buckets: int = DEFAULT_BUCKETS, available_now: bool = True,
                             max_batches: int | None = None, file_glob: str = "*.parquet") -> None:
     """Run the stream over the dump line Parquet files under ``source`` until caught up.
 
-    ``source`` is a folder; ``file_glob`` selects its files, which arrive in any order.
+    ``source`` is a folder; ``file_glob`` selects its files, which arrive in any order. A micro-batch
+    takes at most ``files_per_trigger`` of them, or with None all that have arrived. Each batch
+    rewrites the buckets it touches, so a backlog is best taken in one.
 
     ``max_batches`` stops the query after that many micro-batches (to test restarts).
     """
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source).schema
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    limit = {} if files_per_trigger is None else {"maxFilesPerTrigger": files_per_trigger}
+    stream = (spark.readStream.schema(schema).options(**limit)
               .option("pathGlobFilter", file_glob).parquet(source))
     done = {"n": 0}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_lines(batch).persist()
+        # The raw line is kept only for quarantine.
+        decoded = decode_lines(batch).withColumn("raw", F.when(F.col("error").isNotNull(), F.col("raw"))).persist()
         write_quarantine(decoded.where(F.col("error").isNotNull()), f"{quarantine}/batch_id={batch_id}", mode="overwrite")
         valid = decoded.where(F.col("error").isNull())
-        newest = newest_per_key(valid)
-        upsert_entries(spark, newest, table, f"{checkpoint}/_staging", n_buckets)
+        upsert_entries(spark, newest_per_key(valid), table, f"{checkpoint}/_staging", n_buckets)
         decoded.unpersist()
         done["n"] += 1
 
