@@ -26,7 +26,7 @@ def hourly_counts(word_counts: DataFrame) -> DataFrame:
 
 
 def lookup_counts_hourly(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         files_per_trigger: int = 1, max_batches: int | None = None,
+                         files_per_trigger: int | None = 1, max_batches: int | None = None,
                          file_glob: str = "*.parquet") -> None:
     """Count look-ups per hour and language as request files arrive.
 
@@ -34,10 +34,12 @@ def lookup_counts_hourly(spark: SparkSession, source: str, table: str, checkpoin
     a restarted query resumes without counting a row twice. No watermark: late requests of
     any age still count, so state keeps every distinct word of every hour, which exact
     distinct counts need. Every trigger folds the state into the hourly table with a
-    partially aggregated group-by and rewrites that small table.
+    partially aggregated group-by and rewrites that small table. A trigger takes at most
+    ``files_per_trigger`` files, or with None all that have arrived, so a backlog costs one rewrite.
     """
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source).schema
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    limit = {} if files_per_trigger is None else {"maxFilesPerTrigger": files_per_trigger}
+    stream = (spark.readStream.schema(schema).options(**limit)
               .option("pathGlobFilter", file_glob).parquet(source))
     done = {"n": 0}
 

@@ -483,7 +483,8 @@ def test_history_of_a_hot_article_spans_files(spark):
     assert found[-1].is_current and found[-1].valid_to is None
 
 
-@pytest.mark.parametrize("job, table, offsets", [("stream_latest_revisions", "dump_lines", "checkpoint/stream")])
+@pytest.mark.parametrize("job, table, offsets", [("stream_latest_revisions", "dump_lines", "checkpoint/stream"),
+                                                 ("lookup_counts_hourly", "lookup_requests", "checkpoint")])
 def test_streams_take_a_backlog_in_one_batch(spark, tmp_path, monkeypatch, job, table, offsets):
     split_table(spark, f"{data_dir('sf0.001')}/{table}.parquet", str(tmp_path / f"{table}.parquet"), 3)
     monkeypatch.setattr(jobs.sess, "work_dir", lambda spark, name: str(tmp_path / "work"))
