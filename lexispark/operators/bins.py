@@ -2,37 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexispark.operators.ledger import NDJSON
 from lexispark.operators.skew import broadcast_if_small
+from lexispark.session import stored
 
 BINS_PER_SHARD = 3
 # Times are staged to the microsecond, so revisions keep their order.
 STAGED_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def bin_counts(members: DataFrame, archives: DataFrame) -> DataFrame:
-    """n_bins per archive: 3 times its distinct NDJSON member names, or 3 when it lists none."""
-    listed = (members.where(F.col("member").contains(NDJSON)).groupBy("archive")
-              .agg(F.count_distinct("member").alias("_n")))
-    return (archives.select("archive").distinct().join(listed, "archive", "left")
-            .select("archive", (F.lit(BINS_PER_SHARD) * F.greatest(F.coalesce("_n", F.lit(0)), F.lit(1)))
-                    .cast("int").alias("n_bins")))
+def bin_counts(members: DataFrame) -> DataFrame:
+    """n_bins of each archive that lists NDJSON members: 3 times their distinct names."""
+    return (members.where(F.col("member").contains(NDJSON)).groupBy("archive")
+            .agg((F.lit(BINS_PER_SHARD) * F.count_distinct("member")).cast("int").alias("n_bins")))
 
 
 def assign_bins(records: DataFrame, members: DataFrame) -> DataFrame:
-    """Attach n_bins and bin = identifier modulo n_bins, never negative."""
-    bins = broadcast_if_small(bin_counts(members, records))
+    """Attach n_bins and bin = identifier modulo n_bins, never negative.
+
+    An archive that lists no NDJSON members has 3 bins. Only the listing is read ahead, not the records.
+    """
+    bins = broadcast_if_small(bin_counts(members))
     return (records.join(bins, "archive", "left")
+            .withColumn("n_bins", F.coalesce("n_bins", F.lit(BINS_PER_SHARD)))
             .withColumn("bin", F.pmod(F.col("identifier"), F.col("n_bins").cast("bigint")).cast("int")))
 
 
-def staged_bin_report(binned: DataFrame) -> DataFrame:
-    """Records and distinct identifiers received by every used bin."""
+def staged_bin_report(binned: DataFrame, records: Column | None = None) -> DataFrame:
+    """Records and distinct identifiers received by every used bin.
+
+    ``records`` is the number of records that a row stands for, by default one.
+    """
     return (binned.groupBy("archive", "bin")
-            .agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct("identifier").alias("n_identifiers")))
+            .agg(F.sum(F.lit(1) if records is None else records).alias("n_records"), F.count_distinct("identifier").alias("n_identifiers")))
 
 
 def write_staged(binned: DataFrame, path: str) -> None:
@@ -58,14 +63,17 @@ def read_staged(spark, path: str) -> DataFrame:
 
 
 def bin_balance(binned: DataFrame) -> DataFrame:
-    """How evenly bins share the records of each archive, and its hottest identifier."""
-    report = staged_bin_report(binned).join(binned.select("archive", "n_bins").distinct(), "archive")
+    """How evenly bins share the records of each archive, and its hottest identifier.
+
+    The records are read once, to count them by article; all else comes from these counts.
+    """
+    articles = stored(binned.groupBy("archive", "n_bins", "bin", "identifier").agg(F.count(F.lit(1)).alias("n")), "article-counts")
+    report = staged_bin_report(articles, F.col("n")).join(articles.select("archive", "n_bins").distinct(), "archive")
     per_archive = (report.groupBy("archive")
                    .agg(F.first("n_bins").alias("n_bins"), F.count(F.lit(1)).cast("int").alias("n_used"),
                         F.max("n_records").alias("max_records"), F.min("n_records").alias("min_records"),
                         F.sum("n_records").alias("_total")))
-    top = (binned.groupBy("archive", "identifier").agg(F.count(F.lit(1)).alias("n"))
-           .groupBy("archive").agg(F.max(F.struct(F.col("n"), F.bitwise_not("identifier").alias("not_id"))).alias("_t"))
+    top = (articles.groupBy("archive").agg(F.max(F.struct(F.col("n"), F.bitwise_not("identifier").alias("not_id"))).alias("_t"))
            .select("archive", F.bitwise_not("_t.not_id").alias("top_identifier"), F.col("_t.n").alias("top_records")))
     return (per_archive.join(top, "archive")
             .select("archive", "n_bins", "n_used", "max_records", "min_records",

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
+from lexispark.operators import bins as bn
 from lexispark.operators import ledger as lg
 from lexispark.operators import links as lk
 from lexispark.operators import lookups as lu
@@ -492,6 +493,21 @@ def test_streams_take_a_backlog_in_one_batch(spark, tmp_path, monkeypatch, job,
     assert [p.name for p in (tmp_path / "work" / offsets / "commits").glob("[0-9]*")] == ["0"]
 
 
+def test_bin_balance_reads_records_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([("a", i % 5) for i in range(20)], "archive string, identifier long")
+    members = spark.createDataFrame([("a", "a_0.ndjson")], "archive string, member string")
+    got = bn.bin_balance(bn.assign_bins(rows.mapInArrow(count, rows.schema), members)).collect()
+    assert [tuple(r) for r in got] == [("a", 3, 3, 8, 4, 8 / (20 / 3), 0, 4)]
+    assert read.value == 20
+
+
 def test_stored_steps_free_their_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     before = disk.getAllFiles().size()
