@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lexispark.functions.urls import ENTRY_SCHEME, entry_href
 from lexispark.operators.skew import broadcast_if_small, skew_join
+from lexispark.session import stored
 
 KEY = ("archive", "identifier")
 
@@ -51,22 +52,17 @@ def broken_targets(links: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("archive", "target", "n_pages", "n_links"))
 
 
-def link_graph(nodes: DataFrame, links: DataFrame, share: float = 0.001) -> DataFrame:
-    """Edges (archive, src, dst): page src links to an entry dst whose name equals the target.
+def orphans(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Entries (archive, identifier and more) that no other entry of their archive links to.
 
-    Many pages link to a few popular headwords, so targets holding ``share`` of the links
-    join by broadcast and the rest by shuffle (``skew_join``).
+    The first and the last page linking to a headword tell whether any page but the entry itself
+    does, so an entry is never paired with all the pages that link to it.
     """
-    targets = link_targets(links).select("archive", F.col("identifier").alias("src"), "target").distinct()
-    names = nodes.select("archive", F.col("name").alias("target"), F.col("identifier").alias("dst"))
-    edges = skew_join(targets, names, ["archive", "target"], "inner", share)
-    return edges.where(F.col("src") != F.col("dst")).select("archive", "src", "dst").distinct()
-
-
-def orphans(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """Entries (archive, identifier and more) that no other entry of their archive links to."""
-    linked = link_graph(entries, links).select("archive", F.col("dst").alias("identifier")).distinct()
-    return entries.join(linked, ["archive", "identifier"], "left_anti")
+    pages = (link_targets(links).groupBy("archive", F.col("target").alias("name"))
+             .agg(F.min("identifier").alias("_first"), F.max("identifier").alias("_last")))
+    linked = (entries.select(*KEY, "name").join(pages, ["archive", "name"])
+              .where("_first <> identifier or _last <> identifier").select(*KEY).distinct())
+    return entries.join(linked, list(KEY), "left_anti")
 
 
 def link_rank(spark, nodes: DataFrame, links: DataFrame, damping: float = 0.85,
@@ -76,53 +72,67 @@ def link_rank(spark, nodes: DataFrame, links: DataFrame, damping: float = 0.85,
     Uniform teleport over the archive's N entries; entries without out-links spread their
     score evenly over all N. Both terms are multiples of the all-ones vector, so the scores
     are proportional to the solution y of y = damping * P^T y + 1 (P the link matrix, rows of
-    entries without out-links zero), normalised to sum 1 per archive at the end. Iterating y
-    needs no per-iteration total, so ``check_every`` iterations run as one job of chained
-    shuffles. Each iteration is one ``explode`` and ``groupBy``: every entry sends its share
-    along each out-link and a copy of itself (carrying its out-link list, bounded by the
-    links written on the page); partial aggregation folds the links to a popular entry
-    before the shuffle. At every check the state is cut by a reliable checkpoint (in the
-    session's checkpoint folder), and iteration stops once each archive's L1 change,
-    relative to its total, is below ``tol``; the error in L1 is then at most
-    damping / (1 - damping) times that change.
+    entries without out-links zero), normalised to sum 1 per archive at the end.
+
+    A link names a headword and leads to every entry under it. Those entries all receive the same,
+    except that an entry linking to its own headword sends itself nothing. So the iteration runs
+    over headwords: the graph has no more links than the pages, however many entries share a
+    headword. With x(h) = 1 + damping * (what linking pages send to each entry under h), an entry
+    under h has y = x(h), or x(h) * n / (n + damping) if it links to h and to n other entries.
+
+    Each iteration sends x along the links and sums what arrives; ``check_every`` iterations run
+    as one job, whose result is stored. Iteration stops once no x changes by more than ``tol`` / 4
+    of itself; the error in L1, relative to an archive's total, is then at most
+    damping / (1 - damping) * ``tol``.
     """
-    from lexispark.session import checkpoint_root
-
-    checkpoint_root(spark)
-    v = nodes.select("archive", "identifier").distinct()
-    edges = link_graph(nodes, links).checkpoint()
-    adjacency = edges.groupBy("archive", F.col("src").alias("identifier")).agg(
-        F.array_sort(F.collect_list("dst")).alias("out"))
-    state = (v.join(adjacency, ["archive", "identifier"], "left")
-             .select("archive", "identifier", "out", F.lit(None).cast("double").alias("old"),
-                     F.lit(1.0).alias("y"))
-             .checkpoint())
-    part = "struct<id:bigint,share:double,old:double,out:array<bigint>>"
-    while True:  # each iteration shrinks the change by the damping factor at least
+    entries = nodes.groupBy(*KEY).agg(F.array_sort(F.collect_set("name")).alias("names"))
+    # A headword is known by the smallest identifier under it.
+    headwords = stored(entries.groupBy("archive", "names").agg(
+        F.min("identifier").alias("headword"), F.count("identifier").alias("n_entries")), "headwords")
+    entries = stored(entries.join(headwords, ["archive", "names"]).select(*KEY, "headword"), "headword-entries")
+    found = stored(_headword_links(entries, headwords, links), "headword-links")
+
+    weight = F.lit(1.0) / (F.col("n_out") + damping * F.col("to_own"))
+    # A link of no weight from each headword to itself keeps its last x beside the new one.
+    unchanged = headwords.select("archive", "headword", F.col("headword").alias("to"), F.lit(0.0).alias("weight"))
+    graph = stored(found.where("n_out > 0").select("archive", "headword", "to", weight.alias("weight"))
+                   .unionByName(unchanged).groupBy("archive", "headword", "to").agg(F.sum("weight").alias("weight")),
+                   "headword-graph")
+    state = headwords.select("archive", "headword", F.lit(1.0).alias("x"))
+    change = 1.0
+    while change > tol / 4:
         for _ in range(check_every):
-            me = F.struct(F.col("identifier").alias("id"), F.lit(0.0).alias("share"),
-                          F.col("y").alias("old"), F.col("out").alias("out"))
-            sends = F.transform(F.coalesce(F.col("out"), F.array().cast("array<bigint>")),
-                                lambda d: F.struct(d.alias("id"), (F.col("y") / F.size("out")).alias("share"),
-                                                   F.lit(None).cast("double").alias("old"),
-                                                   F.lit(None).cast("array<bigint>").alias("out")))
-            parts = state.select("archive", F.explode(F.concat(F.array(me.cast(part)), sends.cast(f"array<{part}>")))
-                                 .alias("p"))
-            state = (parts.groupBy("archive", F.col("p.id").alias("identifier"))
-                     .agg(F.sum("p.share").alias("inflow"), F.max("p.old").alias("old"),
-                          F.max("p.out").alias("out"))
-                     .select("archive", "identifier", "out", "old",
-                             (F.lit(1.0) + damping * F.col("inflow")).alias("y")))
-        state = state.checkpoint()
-        stats = (state.groupBy("archive")
-                 .agg((F.sum(F.abs(F.col("y") - F.col("old"))) / F.sum("y")).alias("d"))
-                 .collect())
-        if not stats or max(r.d for r in stats) < tol:
-            break
+            sent = graph.join(state.select("archive", "headword", "x").hint("shuffle_hash"), ["archive", "headword"])
+            state = (sent.groupBy("archive", F.col("to").alias("headword"))
+                     .agg((F.lit(1.0) + damping * F.sum(F.col("x") * F.col("weight"))).alias("x"),
+                          F.max(F.when(F.col("headword") == F.col("to"), F.col("x"))).alias("old")))
+        state = stored(state, "headword-scores")
+        change = state.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0] or 0.0
+
+    pages = found.groupBy("archive", F.col("to").alias("headword")).agg(F.count(F.lit(1)).alias("n_pages"))
+    to_own = found.where("headword = to").select(*KEY, "n_out")
+    scores = stored(entries.join(state, ["archive", "headword"]).join(pages, ["archive", "headword"], "left")
+                    .join(to_own, list(KEY), "left")
+                    .select(*KEY, F.when(F.col("n_out") > 0, F.col("x") * F.col("n_out") / (F.col("n_out") + damping))
+                            .otherwise(F.col("x")).alias("y"),
+                            (F.coalesce("n_pages", F.lit(0)) - F.col("n_out").isNotNull().cast("bigint"))
+                            .alias("in_degree")), "link-scores")
     # One row per archive: the number of archives bounds it.
-    totals = broadcast_if_small(state.groupBy("archive").agg(F.sum("y").alias("_total")))
-    in_deg = edges.groupBy("archive", F.col("dst").alias("identifier")).agg(
-        F.count(F.lit(1)).alias("in_degree"))
-    return (state.join(totals, "archive").join(in_deg, ["archive", "identifier"], "left")
-            .select("archive", "identifier", (F.col("y") / F.col("_total")).alias("score"),
-                    F.coalesce(F.col("in_degree"), F.lit(0)).cast("bigint").alias("in_degree")))
+    totals = broadcast_if_small(scores.groupBy("archive").agg(F.sum("y").alias("_total")))
+    return scores.join(totals, "archive").select(*KEY, (F.col("y") / F.col("_total")).alias("score"), "in_degree")
+
+
+def _headword_links(entries: DataFrame, headwords: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per page and headword ``to`` it links to, with the page's own ``headword``.
+
+    ``to_own`` is 1 if the page links to its own headword; ``n_out`` counts the other entries that
+    the page leads to. Many pages link to a few popular headwords, hence ``skew_join``.
+    """
+    targets = stored(link_targets(links).distinct(), "link-targets")
+    names = headwords.select("archive", F.explode("names").alias("target"), F.col("headword").alias("to"), "n_entries")
+    page = Window.partitionBy(*KEY)
+    return (skew_join(targets, names, ["archive", "target"], "inner").select(*KEY, "to", "n_entries").distinct()
+            .join(entries, list(KEY), "left")
+            .withColumn("to_own", F.max((F.col("to") == F.col("headword")).cast("int")).over(page))
+            .withColumn("n_out", F.sum("n_entries").over(page) - F.col("to_own"))
+            .drop("n_entries"))

@@ -173,6 +173,50 @@ def test_link_rank_matches_power_iteration(spark):
     assert max(abs(got[i] - p[i]) for i in range(n)) < 1e-8
 
 
+def test_entries_that_share_a_headword(spark, monkeypatch):
+    """Ranks and orphans equal those of the entry graph, which is never written out pair by pair."""
+    rng = np.random.default_rng(5)
+    n = 90
+    names = ["set"] * 60 + [f"w{i % 12}" for i in range(n - 62)] + ["alone", "unlinked"]
+    node_rows = [("a", i, names[i]) for i in range(n)] + [("a", 70, "second name"), ("b", 1, "set"), ("b", 2, "run")]
+    targets = {i: {"set"} | {f"w{t}" for t in rng.choice(12, size=i % 3)} for i in range(n - 2) if i % 7}
+    targets[n - 2] = {"alone"}
+    targets[3] |= {names[70], "second name", "missing"}
+    link_rows = [("a", i, k, "entry://" + t) for i, found in targets.items() for k, t in enumerate(sorted(found))]
+    link_rows += [("b", 1, 0, "entry://run"), ("b", 1, 1, "entry://run"), ("b", 1, 2, "https://set")]
+    nodes = spark.createDataFrame(node_rows * 2, "archive string, identifier long, name string")
+    links = spark.createDataFrame(link_rows, "archive string, identifier long, pos int, href string")
+    rows = []
+
+    def counted(df, name):
+        kept = stored(df, name)
+        rows.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(lk, "stored", counted)
+    got = {(r.archive, r.identifier): (r.score, r.in_degree) for r in lk.link_rank(spark, nodes, links).collect()}
+    under = {}
+    for archive, i, name in node_rows:
+        under.setdefault((archive, name), set()).add(i)
+    edges = {(a, i, j) for a, i, _, href in link_rows for j in under.get((a, href.removeprefix("entry://")), ()) if i != j}
+    assert max(rows) <= len(link_rows) + len(node_rows) < len(edges) / 10
+    linked = {(a, j) for a, _, j in edges}
+    assert len(got) == n + 2
+    for archive, ids in (("a", range(n)), ("b", (1, 2))):
+        place = {i: k for k, i in enumerate(ids)}
+        m = np.zeros((len(ids), len(ids)))
+        for a, i, j in edges:
+            if a == archive:
+                m[place[j], place[i]] = 1
+        in_degree, out = m.sum(axis=1), m.sum(axis=0)
+        m = np.where(out > 0, m / np.maximum(out, 1), 1 / len(ids))
+        p = np.linalg.solve(np.eye(len(ids)) - 0.85 * m, np.full(len(ids), 0.15 / len(ids)))
+        assert max(abs(got[archive, i][0] - p[place[i]]) for i in ids) < 1e-9
+        assert [got[archive, i][1] for i in ids] == list(in_degree)
+    lonely = {(r.archive, r.identifier) for r in lk.orphans(nodes, links).collect()}
+    assert lonely == set(got) - linked and ("a", n - 2) in lonely
+
+
 def test_heavy_hitters(spark):
     words = ["set"] * 300 + ["run"] * 60 + ["odd"] * 11 + [f"w{i}" for i in range(2000)] + [None] * 50
     req = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "request_id long, word string").repartition(4)
