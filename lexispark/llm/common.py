op3_score_language: shuffle texts and corpus sums once

Symptom: Scoring texts with the suffix tree shuffled about nine times as many bytes as it read.
Evidence: Texts were shuffled twice, and every pass shuffled the sums of all shorter sequences again: 953 MB over 0.10 GB of documents.
Fix: Texts are stored as word hashes by block, all sums go to one table bucketed by block, and counts of single symbols come from the word counts, which saves a pass.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1503 -> 1094 s, shuffle 6.67 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 5.63 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 10404 -> 8901 s, shuffle 80.75 -> 53.88 GB, spill 0.00 -> 0.00 GB, read 67.73 -> 61.89 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 321 -> 455 MB; with hot keys, at 0.6 GB of input CPU 693 -> 624 s, shuffle 1.64 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.51 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.session import shuffles_freed, stored, work_dir
@@ -66,20 +69,34 @@ def free_name(docs: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Write ``df`` in the shared folder as a table bucketed by ``key``, and read it back.
+@contextmanager
+def bucket_table(spark: SparkSession, key: str, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A new table in the shared folder, bucketed by ``key``. Yields a function that adds rows to it
+    and returns the whole table.
 
-    Later groupings by ``key`` read the buckets in place instead of shuffling the rows. The catalog
-    holds the table only until it has been looked up; its files stay.
+    Groupings by ``key`` read the buckets in place instead of shuffling the rows. The catalog holds
+    the table only inside the context; its files stay.
     """
-    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    path = work_dir(spark, name)
     table = path.rsplit("/", 1)[1].replace("-", "_")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with shuffles_freed(spark):
-        df.write.bucketBy(n, key).option("path", path).option("compression", "zstd").saveAsTable(table)
-    found = spark.table(table)
-    spark.sql(f"DROP TABLE {table}")
-    return found
+
+    def add(df: DataFrame) -> DataFrame:
+        with shuffles_freed(spark):
+            (df.write.mode("append").bucketBy(n, key).option("path", path).option("compression", "zstd")
+             .saveAsTable(table))
+        return spark.table(table)
+
+    try:
+        yield add
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` as a table bucketed by ``key``, and read it back."""
+    with bucket_table(df.sparkSession, key, name) as add:
+        return add(df)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

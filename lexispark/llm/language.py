@@ -17,7 +17,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexispark.llm.common import STEP, blocks_by_size, bucketed, in_words, mix64, runs, stored, text_bytes
+from lexispark.llm.common import STEP, blocks_by_size, bucket_table, bucketed, in_words, mix64, runs, text_bytes
 
 # Words with fewer training occurrences are predicted through the class of their ending.
 MIN_WORD = 8
@@ -53,9 +53,8 @@ def tokens(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 # Sums travel in bulk: one row holds all items of one block that belong to one part of all hashes.
 ITEMS = "part int, block int, item array<long>, n array<float>"
 # The answer to such a row: the corpus sum of each of its items, in their order. The items are not
-# sent back or stored, as the block finds them again in its texts. Word counts are exact at any size;
-# the tree needs no more than the seven digits of a float.
-SUMS = "part int, block int, n array<{}>"
+# sent back or stored, as the block finds them again in its texts.
+SUMS = "part int, block int, length int, n array<double>"
 
 
 def distinct(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,38 +94,36 @@ def pack(code: np.ndarray, n: np.ndarray, parts: int, block: int) -> pa.Table:
                      "n": pa.ListArray.from_arrays(ends, pa.array(np.bincount(which, n, len(item)).astype(np.float32)))})
 
 
-def corpus_sums(code: np.ndarray, told: pa.Table) -> np.ndarray:
-    """The corpus sum of every code, from the answers to what ``pack`` made of the same codes."""
-    return told.sort_by("part")["n"].combine_chunks().flatten().to_numpy().astype(float)[distinct(code)[1]]
+# In place of a sequence's length: which contexts are states, and the totals of a part's words. These are
+# the number of different words in training, that of all words, and for each class that of its rare words.
+STATES, TOTALS = 0, -1
 
 
-NOTHING = pack(np.zeros(0, np.uint64), np.zeros(0), 1, 0)
-# In place of a block: the number of a part's different items with a positive sum, and all its sums.
-WHOLE = -1
-# In place of a sequence's length: which contexts are states.
-STATES = 0
+def told_sums(items: DataFrame, length: int) -> DataFrame:
+    """Corpus sums of ``items`` for the blocks that hold them.
 
-
-def told_sums(items: DataFrame, name: str, kind: str = "float", signs: bool = False) -> DataFrame:
-    """Corpus sums of ``items`` for the blocks that hold them, and each part's own sums under WHOLE.
-
-    With ``signs``, the blocks are told 1 for a positive sum, else 0. An item has at most one entry a block, so none is hot.
+    ``length`` is the number of words of each item; for single words, TOTALS are added. For STATES, the
+    blocks are told 1 for a positive sum, else 0. An item has at most one entry a block, so none is hot.
     """
-    number = {"float": np.float32, "double": np.float64}[kind]
-
     def add_up(table: pa.Table) -> pa.Table:
         item, n = (table[c].combine_chunks() for c in ("item", "n"))
+        code, count = item.flatten().to_numpy().view(np.uint64), n.flatten().to_numpy()
         # Codes of one part share their high bits.
-        _, which = distinct(mix64(item.flatten().to_numpy().view(np.uint64)))
-        total = np.bincount(which, n.flatten().to_numpy())
+        _, which = distinct(mix64(code))
+        total = np.bincount(which, count)
+        each = (total > 0 if length == STATES else total)[which].astype(float)
         ends = np.concatenate([[0], np.cumsum(item.value_lengths().to_numpy())])
-        each = (total > 0 if signs else total)[which].astype(number)
-        sums = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(each))
-        whole = pa.table({"part": table["part"][:1], "block": pa.array([WHOLE], pa.int32()),
-                          "n": pa.array([[(total > 0).sum(), total.sum()]], pa.list_(pa.from_numpy_dtype(number)))})
-        return pa.concat_tables([whole, table.select(["part", "block"]).append_column("n", sums)])
+        told = pa.table({"part": table["part"], "block": table["block"], "length": np.full(len(table), length, np.int32),
+                         "n": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(each))})
+        if length != 1:
+            return told
+        group = (code & np.uint64(CLASSES - 1)).astype(np.int64)
+        rare = np.bincount(group, np.where(each < MIN_WORD, count, 0), CLASSES)
+        totals = pa.array([[(total > 0).sum(), total.sum(), *rare]], pa.list_(pa.float64()))
+        return pa.concat_tables([told, pa.table({"part": table["part"][:1], "block": table["block"][:1],
+                                                 "length": np.full(1, TOTALS, np.int32), "n": totals})])
 
-    return stored(items.groupBy("part").applyInArrow(add_up, SUMS.format(kind)), name)
+    return items.groupBy("part").applyInArrow(add_up, SUMS).repartition("block")
 
 
 @dataclass
@@ -140,27 +137,33 @@ class Level:
 
 
 class Block:
-    """The symbols of a block's texts. A text starts after an END; one stands before the first text."""
+    """The symbols of a block's texts. A text starts after an END; one stands before the first text.
 
-    def __init__(self, table: pa.Table, told: pa.Table):
-        lists = table["symbols"].combine_chunks()
+    A frequent word is its own symbol; a rare one has its class, which was seen ``classes`` times.
+    """
+
+    def __init__(self, table: pa.Table, told: pa.Table, classes: np.ndarray):
+        self.number, self.told = table["block"][0].as_py(), told
+        lists = table["words"].combine_chunks()
         size = np.diff(lists.offsets.to_numpy())
-        symbol = lists.flatten().to_numpy().view(np.uint64)
-        unseen = (symbol >= CLASSES) & (symbol < 2 * CLASSES)
-        symbol = np.where(unseen, symbol - np.uint64(CLASSES), symbol)
-        self.number = table["block"][0].as_py()
-        self.symbol = np.concatenate([symbol[-1:], symbol])
-        self.known = np.concatenate([[False], ~unseen])
+        word, which = distinct(lists.flatten().to_numpy().view(np.uint64))
+        count, group = self.answers(1), word & np.uint64(CLASSES - 1)
+        which = np.concatenate([which[-1:], which])
+        self.symbol = np.where(count >= MIN_WORD, word, group)[which]
+        self.seen = np.where(count >= MIN_WORD, count, classes[group.astype(np.int64)])[which]
+        self.word_count = count[which]
         self.learn = np.concatenate([[False], np.repeat(table["learned"].to_numpy(), size)])
         self.first = np.cumsum(size) - size + 1
         self.place = np.arange(len(self.symbol)) - np.repeat(np.append(0, self.first), np.append(1, size))
-        self.told = told
 
-    def counts(self, level: Level, length: int) -> np.ndarray:
-        return self.sums(level.code, length)
+    def answers(self, length: int) -> np.ndarray:
+        """The corpus sums of the block's different items of ``length``, in the order of their codes."""
+        told = self.told.filter(pa.compute.equal(self.told["length"], length))
+        return told.sort_by("part")["n"].combine_chunks().flatten().to_numpy()
 
     def sums(self, code: np.ndarray, length: int) -> np.ndarray:
-        return corpus_sums(code, self.told.filter(pa.compute.equal(self.told["length"], length)))
+        """The corpus sum of every code."""
+        return self.answers(length)[distinct(code)[1]]
 
     def shortest(self) -> Level:
         none = np.zeros(0, np.uint64)
@@ -175,32 +178,42 @@ class Block:
         return Level(at, context, n[often], mix64(context * STEP + self.symbol[at]))
 
 
-def _count(length: int, parts: int):
+def _hash_words(table: pa.Table) -> pa.Table:
+    word, first = tokens(*text_bytes(table["text"]))
+    words = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(word.view(np.int64)))
+    return table.select(["block", "doc_id", "learned"]).append_column("words", words)
+
+
+def _count_words(parts: int):
+    """Counts every different word of a block in its training texts."""
+    def run(table: pa.Table) -> pa.Table:
+        words = table["words"].combine_chunks()
+        learn = np.repeat(table["learned"].to_numpy(), words.value_lengths().to_numpy())
+        return pack(words.flatten().to_numpy().view(np.uint64), learn, parts, table["block"][0].as_py())
+    return run
+
+
+def _count(length: int, parts: int, classes: np.ndarray):
     """Counts the sequences of ``length`` symbols in a block's training texts."""
     def run(table: pa.Table, told: pa.Table) -> pa.Table:
-        if not len(table):
-            return NOTHING
-        block = Block(table, told)
-        level = block.shortest()
-        for longer in range(2, length + 1):
-            level = block.longer(level, block.counts(level, longer - 1), longer)
+        block = Block(table, told, classes)
+        level = block.longer(block.shortest(), block.seen, 2)
+        for longer in range(3, length + 1):
+            level = block.longer(level, block.sums(level.code, longer - 1), longer)
         return pack(level.code, block.learn[level.at], parts, block.number)
     return run
 
 
-def _gains(total: int, parts: int):
+def _gains(total: int, parts: int, classes: np.ndarray):
     """How much better each context predicts a block's training words than its suffix does, in nats.
     Every word is left out of the counts that predict it."""
     def run(table: pa.Table, told: pa.Table) -> pa.Table:
-        if not len(table):
-            return NOTHING
-        block, contexts, gains = Block(table, told), [], []
-        level = block.shortest()
-        n = block.counts(level, 1)
+        block, contexts, gains = Block(table, told, classes), [], []
+        level, n = block.shortest(), block.seen
         p = np.maximum(n, 1) / total
         for length in range(2, DEPTH + 2):
             level = block.longer(level, n, length)
-            n, learn = block.counts(level, length), block.learn[level.at]
+            n, learn = block.sums(level.code, length), block.learn[level.at]
             better = (np.maximum(n - 1, 0) + PRIOR * p[level.at]) / (level.before - 1 + PRIOR)
             contexts.append(level.context)
             gains.append(np.where(learn, np.log(better / p[level.at]), 0))
@@ -209,54 +222,29 @@ def _gains(total: int, parts: int):
     return run
 
 
-def _score(total: int):
-    """Adds to each text's score without context what the states of the tree know better."""
+def _score(total: int, vocabulary: int, classes: np.ndarray):
+    """Scores each text without context, and adds what the states of the tree know better."""
     def run(table: pa.Table, told: pa.Table) -> pa.Table:
-        gain = np.zeros(0)
-        if len(table):
-            block = Block(table, told)
-            level = block.shortest()
-            n = block.counts(level, 1)
-            root = np.maximum(n, 1) / total
-            p, found = root.copy(), []
-            for length in range(2, DEPTH + 2):
-                level = block.longer(level, n, length)
-                n = block.counts(level, length)
-                found.append((level, n))
-            state = block.sums(np.concatenate([level.context for level, _ in found]), STATES) > 0
-            for level, n in found:
-                here, state = state[:len(n)], state[len(n):]
-                at = level.at[here]
-                p[at] = (n[here] + PRIOR * p[at]) / (level.before[here] + PRIOR)
-            gain = np.add.reduceat(np.where(block.known, np.log10(p / root), 0), block.first)
-        columns = table.select(["doc_id", "learned", "n_tokens", "n_known", "base_score"])
-        return columns.append_column("score", pa.array(table["base_score"].to_numpy() + gain))
-    return run
-
-
-def _count_words(parts: int):
-    """Counts every different word of a block in its training texts."""
-    def run(table: pa.Table) -> pa.Table:
-        word, first = tokens(*text_bytes(table["text"]))
-        learn = np.repeat(table["learned"].to_numpy(), np.diff(first))
-        return pack(word, learn, parts, table["block"][0].as_py())
-    return run
-
-
-def _encode(total: int, vocabulary: int):
-    """Symbols and score without context of a block's texts. A frequent word is its own symbol; a
-    rare one has its class, or its class plus CLASSES if training lacks the word."""
-    def run(table: pa.Table, told: pa.Table) -> pa.Table:
-        word, first = tokens(*text_bytes(table["text"]))
-        count = corpus_sums(word, told)
-        group = (word & np.uint64(CLASSES - 1)) + np.where(count > 0, 0, CLASSES).astype(np.uint64)
-        symbol = np.where(count >= MIN_WORD, word, group)
-        add = lambda x: np.add.reduceat(x, first[:-1]) if len(x) else x
+        block = Block(table, told, classes)
+        level, n = block.shortest(), block.seen
+        root = np.maximum(n, 1) / max(total, 1)
+        p, found = root.copy(), []
+        for length in range(2, DEPTH + 2):
+            level = block.longer(level, n, length)
+            n = block.sums(level.code, length)
+            found.append((level, n))
+        state = block.sums(np.concatenate([level.context for level, _ in found]), STATES) > 0
+        for level, n in found:
+            here, state = state[:len(n)], state[len(n):]
+            at = level.at[here]
+            p[at] = (n[here] + PRIOR * p[at]) / (level.before[here] + PRIOR)
+        known = block.word_count > 0
+        add = lambda x: np.add.reduceat(x, block.first)
+        base = add(np.log10((block.word_count + 1) / (total + vocabulary + 1)))
         return pa.table({
-            "block": table["block"], "doc_id": table["doc_id"], "learned": table["learned"],
-            "n_tokens": pa.array(np.diff(first)), "n_known": pa.array(add((count > 0).astype(np.int64))),
-            "base_score": pa.array(add(np.log10((count + 1) / (total + vocabulary + 1)))),
-            "symbols": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(symbol.view(np.int64)))})
+            "doc_id": table["doc_id"], "learned": table["learned"], "n_tokens": add(np.ones(len(known), np.int64)),
+            "n_known": add(known.astype(np.int64)), "base_score": base,
+            "score": base + add(np.where(known, np.log10(p / root), 0))})
     return run
 
 
@@ -271,22 +259,23 @@ def score_language(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text_col).alias("text"))
     dealt, parts = blocks_by_size(rows, F.col("doc_id"), "text")
-    words = told_sums(dealt.groupBy("block").applyInArrow(_count_words(parts), ITEMS), "word-counts", "double")
-    sizes = words.where(F.col("block") == WHOLE).select(F.sum(F.col("n")[1]), F.sum(F.col("n")[0])).first()
-    total, vocabulary = (int(x or 0) for x in sizes)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    encoded = bucketed(dealt.groupBy("block").cogroup(words.where(F.col("block") != WHOLE).groupBy("block")).applyInArrow(
-        _encode(total, vocabulary), f"block int, doc_id {kind}, learned boolean, n_tokens long, n_known long, "
-        "base_score double, symbols array<long>"), "block", "word-symbols")
-
-    texts = encoded.groupBy("block")
-    told = docs.sparkSession.createDataFrame([], SUMS.format("float") + ", length int")
-    for length in range(1, DEPTH + 2):
-        counted = texts.cogroup(told.groupBy("block")).applyInArrow(_count(length, parts), ITEMS)
-        told = told.union(told_sums(counted, "sequence-counts").where(F.col("block") != WHOLE).withColumn("length", F.lit(length)))
-    gains = texts.cogroup(told.groupBy("block")).applyInArrow(_gains(max(total, 1), parts), ITEMS)
-    states = told_sums(gains, "tree-states", signs=True).where(F.col("block") != WHOLE)
-    model = told.union(states.withColumn("length", F.lit(STATES)))
-    return texts.cogroup(model.groupBy("block")).applyInArrow(
-        _score(max(total, 1)), f"doc_id {kind}, learned boolean, n_tokens long, n_known long, base_score double, score double"
+    texts = bucketed(dealt.groupBy("block").applyInArrow(
+        _hash_words, f"block int, doc_id {kind}, learned boolean, words array<long>"), "block", "word-hashes").groupBy("block")
+
+    # All sums are kept in one table by block, so no later step shuffles them again.
+    with bucket_table(docs.sparkSession, "block", "corpus-sums") as add:
+        told = add(told_sums(texts.applyInArrow(_count_words(parts), ITEMS), 1))
+        totals = (told.where(F.col("length") == TOTALS).select(F.posexplode("n"))
+                  .groupBy("pos").agg(F.sum("col")).orderBy("pos").collect())
+        vocabulary, total, *rare = (int(n) for _, n in totals or [(0, 0)] * (CLASSES + 2))
+        classes = np.array(rare, float)
+        for length in range(2, DEPTH + 2):
+            counted = texts.cogroup(told.groupBy("block")).applyInArrow(_count(length, parts, classes), ITEMS)
+            told = add(told_sums(counted, length))
+        gains = texts.cogroup(told.groupBy("block")).applyInArrow(_gains(max(total, 1), parts, classes), ITEMS)
+        told = add(told_sums(gains, STATES))
+    return texts.cogroup(told.groupBy("block")).applyInArrow(
+        _score(total, vocabulary, classes),
+        f"doc_id {kind}, learned boolean, n_tokens long, n_known long, base_score double, score double"
     ).withColumn("train_tokens", F.lit(total).cast("long"))

@@ -388,6 +388,15 @@ def test_suffix_tree_equals_brute_force(spark):
     assert [got[k] for k in range(240)] == pytest.approx(brute_tree_score(texts))
 
 
+def test_scores_read_stored_sums_in_place(spark):
+    """The last step shuffles nothing. Null and empty texts, null ids and repeated rows keep their scores."""
+    rows = [(None, "a b"), (1, None), (2, ""), (3, "a b"), (3, "a b"), (4, "never seen")]
+    scores = language.score_language(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 4)
+    assert "Exchange" not in scores._jdf.queryExecution().executedPlan().toString()
+    got = Counter((r.doc_id, r.learned, r.n_tokens, r.n_known) for r in scores.collect())
+    assert got == {(None, False, 3, 3): 1, (1, True, 1, 1): 1, (2, True, 1, 1): 1, (3, True, 3, 3): 2, (4, False, 3, 1): 1}
+
+
 def test_tree_has_no_bound(spark):
     """Ten times as many frequent words lead to ten times as many words with a context of their own."""
     better = []
