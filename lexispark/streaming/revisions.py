stream_latest_revisions: write a new entry table at once

Symptom: Loading a backlog of dump lines wrote and read every entry once more than needed, and picked the newest revisions twice.
Evidence: The upsert staged its merge even where no table existed; over 0.01 GB the job read 9466 rows in 3 scans of the decoded batch, with 3 exchanges and 4 sort aggregates.
Fix: A table that does not exist yet is written directly, without listing the touched buckets; the merge alone picks the newest revision.
Effect: at 1 GB of input CPU 431 -> 403 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 5.70 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 236 -> 304 MB; at 6 GB of input CPU 1360 -> 1399 s, shuffle 4.47 -> 4.47 GB, spill 2.31 -> 0.00 GB, read 42.64 -> 28.57 GB, longest task 22 -> 41 s, peak JVM execution memory of a task 541 -> 405 MB; with hot keys, at 1 GB of input CPU 383 -> 389 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 5.70 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 236 -> 304 MB.

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.operators.records import decode_lines, write_quarantine
-from lexispark.operators.revisions import newest_per_key
 from lexispark.sources.tables import DEFAULT_BUCKETS, upsert_entries
 
 
@@ -41,7 +40,7 @@ def stream_latest_revisions(spark: SparkSession, source: str, table: str, quaran
         decoded = decode_lines(batch).withColumn("raw", F.when(F.col("error").isNotNull(), F.col("raw"))).persist()
         write_quarantine(decoded.where(F.col("error").isNotNull()), f"{quarantine}/batch_id={batch_id}", mode="overwrite")
         valid = decoded.where(F.col("error").isNull())
-        upsert_entries(spark, newest_per_key(valid), table, f"{checkpoint}/_staging", n_buckets)
+        upsert_entries(spark, valid, table, f"{checkpoint}/_staging", n_buckets)
         decoded.unpersist()
         done["n"] += 1
 

@@ -281,6 +281,21 @@ def test_stream_restart_equals_batch(spark, tmp_path):
     assert spark.read.parquet(q).count() == n_bad
 
 
+def test_first_upsert_writes_the_table_once(spark, tmp_path):
+    """Without an older table nothing is staged. Repeated rows count once and null keys are kept."""
+    table, staging = str(tmp_path / "t"), tmp_path / "staging"
+    schema = "archive string, identifier long, name string, modified_at timestamp, html string"
+    day = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    rows = [("a", 1, "old", day[0], "x"), ("a", 1, "new", day[1], "y"), ("a", 1, "new", day[1], "y"), (None, None, "n", day[0], None)]
+    first = out.upsert_entries(spark, spark.createDataFrame(rows, schema), table, str(staging))
+    assert {(r.archive, r.name, r.source) for r in first.collect()} == {("a", "new", "new"), (None, "n", "new")}
+    assert first.count() == 2 and not staging.exists()
+    late = [("a", 1, "late", day[0], "z"), ("a", 2, "b", day[2], "w")]
+    out.upsert_entries(spark, spark.createDataFrame(late, schema), table, str(staging))
+    got = out.read_entry_table(spark, table).select("archive", "identifier", "name").collect()
+    assert {tuple(r) for r in got} == {("a", 1, "new"), ("a", 2, "b"), (None, None, "n")} and len(got) == 3
+
+
 def test_hourly_counts_restart(spark, tmp_path):
     from lexispark.streaming.lookups import lookup_counts_hourly
 
