op2_format_conversations: keep the tokenizer, read ids and masks as arrays

Symptom: Formatting conversations and reading them back took far more Python time than encoding and decoding need.
Evidence: In a profile, every task loaded the tokenizer again, encoding started threads of its own beside Spark's tasks, and offsets and masks were copied through Python lists.
Fix: A worker process keeps its tokenizer and encodes in one thread; masks are found by binary search in the offsets themselves, and stored ids and masks are read as arrays.
Effect: at 0.6 GB of input CPU 305 -> 267 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2212 -> 1452 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 89 -> 85 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 323 -> 228 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,7 +7,10 @@ tokens, so no token reaches across the border of a text, and texts that contain
 
 from __future__ import annotations
 
+import functools
+import os
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,7 +46,10 @@ def render(turns: list[tuple[str, str]], trained_role: str) -> tuple[str, list[t
     return "".join(parts), spans
 
 
+@functools.lru_cache(maxsize=1)
 def _with_controls(tokenizer: str) -> Tokenizer:
+    """The tokenizer with the control strings, which a worker process keeps from one task to the next."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     loaded = Tokenizer.from_str(tokenizer)
     loaded.add_special_tokens([START, MESSAGE, END])
     return loaded
@@ -52,14 +58,18 @@ def _with_controls(tokenizer: str) -> Tokenizer:
 def mask(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
     """Marks the tokens whose characters meet a span. Both lists are in ascending order."""
     marked = np.zeros(len(offsets), bool)
-    if len(offsets) and spans:
-        starts, ends = np.array(offsets).T
-        first, last = np.array(spans).T
-        for a, b in zip(np.searchsorted(ends, first, "right"), np.searchsorted(starts, last, "left")):
-            marked[a:b] = True
+    for first, last in spans:
+        a = bisect_right(offsets, first, key=lambda token: token[1])
+        marked[a:bisect_left(offsets, last, key=lambda token: token[0])] = True
     return marked
 
 
+def _rows(lists: pa.ListArray) -> list[np.ndarray]:
+    """The rows of a list column as arrays."""
+    at, values = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
+    return [values[a:b] for a, b in zip(at[:-1], at[1:])]
+
+
 def format_conversations(messages: DataFrame, tokenizer: str, trained_role: str = "assistant") -> DataFrame:
     """One row per conversation: conv_id, formatted (text), ids and loss_mask (one per id).
 
@@ -97,10 +107,11 @@ def read_conversations(formatted: DataFrame, tokenizer: str) -> DataFrame:
         decoder = _with_controls(tokenizer)
         for batch in batches:
             turns, learned, size = [], [], []
-            for ids, marks in zip(batch["ids"].to_pylist(), batch["loss_mask"].to_pylist()):
+            for row, marks in zip(_rows(batch["ids"]), _rows(batch["loss_mask"])):
+                ids = row.tolist()
                 text = decoder.decode(ids, skip_special_tokens=False)
                 turns.append([{"role": unescape(r), "text": unescape(t)} for r, t in TURN.findall(text)])
-                edges = np.flatnonzero(np.diff(np.array([False, *marks, False], np.int8))).reshape(-1, 2)
+                edges = np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2)
                 learned.append("".join(unescape(decoder.decode(ids[a:b], skip_special_tokens=False)) for a, b in edges))
                 size.append(len(text))
             kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))

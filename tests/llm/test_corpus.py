@@ -245,6 +245,22 @@ def test_chat_round_trip(spark):
         assert r.loss_text == "".join(text for _, role, text in wanted if role == "assistant")
 
 
+def test_chat_keeps_odd_rows_and_its_tokenizer(spark):
+    # Made-up turns: repeated rows, no conversation id, no role, no text.
+    turns = [(None, 0, "assistant", "a b"), (None, 0, "assistant", "a b"), (1, 0, None, "x"), (1, 1, "assistant", None)]
+    messages = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    tokenizer = tokens.default_tokenizer()
+    read = chat.read_conversations(chat.format_conversations(messages, tokenizer), tokenizer)
+    got = {r.conv_id: ([tuple(t) for t in r.turns], r.loss_text) for r in read.collect()}
+    assert got == {None: ([("assistant", "a b")] * 2, "a ba b"), 1: ([("", "x"), ("assistant", "")], "")}
+    none = chat.format_conversations(messages.where("turn > 9"), tokenizer)
+    assert chat.read_conversations(none, tokenizer).count() == 0
+    # A worker process loads the tokenizer once, not for every task.
+    assert chat._with_controls(tokenizer) is chat._with_controls(tokenizer)
+    # The second and third token share a character.
+    assert chat.mask([(0, 1), (1, 2), (1, 2), (2, 5)], [(1, 2)]).tolist() == [False, True, True, False]
+
+
 def test_similar_documents(docs, empty):
     sets = {}
     for i, t, _ in corpus():
